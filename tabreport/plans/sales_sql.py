@@ -190,3 +190,37 @@ SELECT order_id, order_date, category, region, unit_price, quantity, discount,
        unit_price * quantity * (1 - discount) AS revenue
 FROM d
 """
+
+SALES_REPORT_SQL = f"""
+WITH r AS ({_BACKFILL}), t AS (SELECT count(*) AS n FROM order_lines)
+SELECT (SELECT n FROM t)::BIGINT AS rows_original, ((SELECT n FROM t) - count(*))::BIGINT AS nat_before,
+       CASE WHEN (SELECT n FROM t) - count(*) > 0 THEN 'DROP' ELSE 'NONE' END AS policy,
+       NULL::TIMESTAMP AS impute_value_used, count_if(backfilled)::BIGINT AS revenue_recalc,
+       count(*)::BIGINT AS rows_final
+FROM r
+"""
+
+_PER_FILE = f"""
+flag AS ({day_first_flag('order_lines', 'order_date', by='source_file')}),
+lines AS (
+  SELECT o.source_file,
+         {parse_date(clean('o.order_date'), 'flag.day_first')} AS d,
+         {amount('o.unit_price')} AS unit_price, {amount('o.quantity')} AS quantity,
+         {amount('o.discount')} AS discount, {amount('o.revenue')} AS revenue
+  FROM order_lines o JOIN flag ON o.source_file IS NOT DISTINCT FROM flag.source_file)
+"""
+
+SALES_REPORT_PER_FILE_SQL = f"""
+WITH {_PER_FILE}
+SELECT source_file, count(*)::BIGINT AS rows_original, count_if(d IS NULL)::BIGINT AS nat_before,
+       count_if(d IS NOT NULL)::BIGINT AS rows_final,
+       count_if(d IS NOT NULL AND revenue IS NULL)::BIGINT AS revenue_recalc,
+       coalesce(sum(CASE WHEN d IS NOT NULL
+                    THEN coalesce(revenue, unit_price * quantity * (1 - discount)) END), 0)::DOUBLE
+         AS revenue_total
+FROM lines GROUP BY source_file
+"""
+
+CLEAN_ORDERS_CSV_EXPORT_SQL = f"""
+WITH r AS ({_BACKFILL}) SELECT count(*)::BIGINT AS rows_written FROM r
+"""
