@@ -211,3 +211,12 @@ def revenue_derived(spark: SparkSession, tables_dir: str) -> DataFrame:
     return derive_revenue(dated).select(
         "order_id", "order_date", "category", "region", "unit_price", "quantity",
         "discount", "revenue")
+
+
+def order_lines_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One profile row per column of the typed sales lines (numeric, text, timestamp)."""
+    import datetime as dt
+
+    from tabreport.operators.profile import profile_table
+
+    return profile_table(order_lines_typed(spark, tables_dir), dt.datetime(2026, 1, 1))
