@@ -15,17 +15,15 @@ from pyspark.sql import functions as F
 MANIFEST = "_manifest"
 
 
-def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (),
-                spread: int = 8) -> DataFrame:
+def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write ``df`` as Parquet at ``path`` (replacing it) and return the written table.
 
-    With ``partition_by`` the rows are first clustered by the partition values
-    plus a hash spread of ``spread`` buckets, so each folder gets a few files
-    and a very large group is still written by several tasks.
+    With ``partition_by`` the rows are rebalanced by the partition values first:
+    each group goes to one task (one file per folder), and adaptive execution
+    splits a group that is far larger than the rest across several tasks.
     """
     if partition_by:
-        salt = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(spread))
-        df = df.repartition(*[F.col(c) for c in partition_by], salt)
+        df = df.hint("rebalance", *partition_by)
     writer = df.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)

@@ -91,11 +91,21 @@ def _top_products_per(kept: DataFrame, by: list[str], k: int = 50) -> DataFrame:
     return ranked.filter(F.col("rank") <= k)
 
 
+PER_FILE_TABLES = ("clean_data", "invalid_dates", "by_category", "by_region", "overall",
+                   "top_products", "metrics")
+
+
 def sales_report_per_file(spark: SparkSession, tables_dir: str,
                           out_dir: str | None = None) -> DataFrame:
     """The sales job run separately for each delivered file, as if the command ran
-    once per file: the date reading is decided within the file, and every table is
-    written under a ``source_file=<file>`` folder. Returns one metrics row per file."""
+    once per file: the date reading is decided within the file.
+
+    Every file's report tables go to one folder named after the file
+    (``reports/source_file=<file>``), as a single dataset of ``(table, row)`` pairs
+    with each row as JSON, so a file costs one output file however many tables
+    it has. ``metrics`` (one row per file) is also written as an ordinary table
+    and returned.
+    """
     out_dir = out_dir or work_dir(spark, "sales_report_per_file")
     raw = read_table(spark, tables_dir, "order_lines")
     by = ["source_file"]
@@ -103,20 +113,40 @@ def sales_report_per_file(spark: SparkSession, tables_dir: str,
     clean = backfill_revenue(typed.filter(F.col("order_date").isNotNull()))
     flagged = add_parsed_dates(raw, {"order_date": "__parsed"}, by=by)
     invalid = flagged.filter(F.col("__parsed").isNull()).select(*raw.columns)
-    first = write_tables(out_dir, [("clean_data", clean), ("invalid_dates", invalid)],
-                         partition_by=by)
+    first = write_tables(f"{out_dir}/_staging", [("clean_data", clean),
+                                                 ("invalid_dates", invalid)])
     kept, quarantined = first["clean_data"], first["invalid_dates"]
     metrics = _sales_metrics(kept, quarantined, by)
-    rest = write_tables(out_dir, [
-        ("by_category", revenue_by(kept, [*by, "category"])),
-        ("by_region", revenue_by(kept, [*by, "region"])),
-        ("overall", revenue_by(kept, by)),
-        ("top_products", _top_products_per(kept, by)),
-        ("metrics", metrics),
-    ], partition_by=by)
-    write_manifest(spark, out_dir, [*first.items(), *rest.items()])
-    return rest["metrics"].select("source_file", "rows_original", "nat_before", "rows_final",
-                                  "revenue_recalc", "revenue_total")
+    tables = {
+        "clean_data": kept, "invalid_dates": quarantined,
+        "by_category": revenue_by(kept, [*by, "category"]),
+        "by_region": revenue_by(kept, [*by, "region"]),
+        "overall": revenue_by(kept, by),
+        "top_products": _top_products_per(kept, by),
+        "metrics": metrics,
+    }
+    parts = [t.select("source_file", F.lit(name).alias("table"),
+                      F.to_json(F.struct(*[c for c in t.columns if c != "source_file"]))
+                      .alias("row"))
+             for name, t in tables.items()]
+    combined = parts[0]
+    for part in parts[1:]:
+        combined = combined.unionByName(part)
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    (combined.repartition(n, "source_file").write.mode("overwrite")
+     .partitionBy("source_file").parquet(f"{out_dir}/reports"))
+    written = write_tables(out_dir, [("metrics", metrics)])
+    write_manifest(spark, out_dir, [*first.items(), *written.items()])
+    return written["metrics"].select("source_file", "rows_original", "nat_before", "rows_final",
+                                     "revenue_recalc", "revenue_total")
+
+
+def read_file_report(spark: SparkSession, out_dir: str, source_file: str, table: str,
+                     schema) -> DataFrame:
+    """One report table of one delivered file, parsed back with ``schema``."""
+    rows = spark.read.parquet(f"{out_dir}/reports").filter(
+        (F.col("source_file") == source_file) & (F.col("table") == table))
+    return rows.select(F.from_json("row", schema).alias("r")).select("r.*")
 
 
 def profile_report(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:

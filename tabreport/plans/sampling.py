@@ -127,8 +127,11 @@ def imputation_error(typed: DataFrame, p: float = BLANK_SHARE, seed: int = DEFAU
         from_micros(median_micros(to_micros(F.col(date_col)))).alias("median"),
         from_micros(mean_micros(to_micros(F.col(date_col)))).alias("mean"))
     sample = masked.filter(F.col("masked")).crossJoin(F.broadcast(fills))
-    err = lambda mode: F.avg(F.abs(to_micros(F.col("__true")) - to_micros(F.col(mode)))
-                             / F.lit(float(MICROS_PER_DAY)))
+
+    def err(mode: str) -> Column:
+        gap = F.abs(to_micros(F.col("__true")) - to_micros(F.col(mode)))
+        return F.avg(gap / F.lit(float(MICROS_PER_DAY)))
+
     stats = sample.agg(F.count(F.lit(1)).alias("masked"), err("median").alias("median_mae"),
                        err("mean").alias("mean_mae"))
     out = stats.crossJoin(fills)

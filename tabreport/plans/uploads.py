@@ -94,7 +94,9 @@ def upload_column_roles(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def header_kind(names: Column) -> Column:
-    has = lambda n: F.coalesce(F.array_contains(names, F.lit(n)), F.lit(False))
+    def has(n: str) -> Column:
+        return F.coalesce(F.array_contains(names, F.lit(n)), F.lit(False))
+
     return (F.when(has("order_id") & has("order_date"), F.lit("sales"))
             .when(has("Nombre") & has("Edad"), F.lit("subscribers"))
             .when(has("Registration_Date") | has("Estado"), F.lit("registrations"))
@@ -210,7 +212,9 @@ def kpi_per_file(rows: DataFrame, roles: DataFrame, names: DataFrame) -> DataFra
     column parsed with the file's own day-first decision, strict amounts (decimal
     commas count as 0)."""
     j = rows.join(roles, "file_id").join(names, "file_id")
-    pos = lambda role: F.array_position(F.col("names"), F.col(role)).cast("int")
+    def pos(role: str) -> Column:
+        return F.array_position(F.col("names"), F.col(role)).cast("int")
+
     picked = j.select(
         "file_id",
         F.when(F.col("date_col").isNotNull(), F.element_at("fields", pos("date_col"))).alias("d"),
