@@ -22,6 +22,7 @@ from tabreport.functions.numbers import parse_amount, parse_whole
 from tabreport.functions.text import null_if_token
 
 DAY_FIRST_THRESHOLD = 0.4
+AMBIGUOUS_START = r"^[0-9]{1,2}[-/.]"
 
 ORDER_LINE_COLUMNS = (
     "order_id", "order_date", "customer_id", "region", "product_id", "product_name",
@@ -41,17 +42,26 @@ REGISTRATION_COLUMNS = (
 _DAY_FIRST = "__day_first"
 
 
-def _stats_from_parts(df: DataFrame, parts: Sequence[str], by: Sequence[str],
+def _stats_from_texts(df: DataFrame, texts: Sequence[str], by: Sequence[str],
                       threshold: float, weight: str | None) -> DataFrame:
     w = F.col(weight) if weight else F.lit(1)
 
-    def failed(p: str, day_first: bool) -> Column:
-        miss = parse_date_text(F.col(p), day_first).isNull()
+    def count(miss: Column) -> Column:
         return F.coalesce(F.sum(F.when(miss, w).otherwise(F.lit(0))), F.lit(0))
 
-    cells = F.coalesce(F.sum(w), F.lit(0)) * F.lit(len(parts))
-    mf = sum((failed(p, False) for p in parts), F.lit(0))
-    dfirst = sum((failed(p, True) for p in parts), F.lit(0))
+    def misses(t: str) -> tuple[Column, Column]:
+        # ISO and compact forms read the same either way; only texts that start
+        # with a one- or two-digit number need the second reading.
+        c = F.col(t)
+        month_first = parse_date_text(c, False).isNull()
+        ambiguous = c.rlike(AMBIGUOUS_START)
+        day_first = F.when(ambiguous, parse_date_text(c, True).isNull()).otherwise(month_first)
+        return month_first, day_first
+
+    cells = F.coalesce(F.sum(w), F.lit(0)) * F.lit(len(texts))
+    pairs = [misses(t) for t in texts]
+    mf = sum((count(m) for m, _ in pairs), F.lit(0))
+    dfirst = sum((count(d) for _, d in pairs), F.lit(0))
     grouped = df.groupBy(*by) if by else df.groupBy()
     stats = grouped.agg(
         cells.cast("long").alias("cells"),
@@ -79,7 +89,7 @@ def date_order_stats(df: DataFrame, columns: Sequence[str], by: Sequence[str] =
     parts = {c: f"__datetext{i}" for i, c in enumerate(columns)}
     staged = df.select(*by, *([weight] if weight else []),
                        *[date_text(F.col(c)).alias(p) for c, p in parts.items()])
-    return _stats_from_parts(staged, list(parts.values()), by, threshold, weight)
+    return _stats_from_texts(staged, list(parts.values()), by, threshold, weight)
 
 
 def add_parsed_dates(df: DataFrame, columns: dict[str, str], by: Sequence[str] = (),
@@ -100,13 +110,13 @@ def add_parsed_dates(df: DataFrame, columns: dict[str, str], by: Sequence[str] =
     if day_first is not None:
         flag = day_first
     elif by:
-        decision = _stats_from_parts(staged, list(parts.values()), by, threshold, weight)
+        decision = _stats_from_texts(staged, list(parts.values()), by, threshold, weight)
         # One row per group; adaptive execution broadcasts it when it is small.
         staged = staged.join(decision.select(*by, F.col("day_first").alias(_DAY_FIRST)),
                              on=list(by), how="left")
         flag = F.coalesce(F.col(_DAY_FIRST), F.lit(False))
     else:
-        decision = _stats_from_parts(staged, list(parts.values()), (), threshold, weight)
+        decision = _stats_from_texts(staged, list(parts.values()), (), threshold, weight)
         flag = F.coalesce(decision.select("day_first").scalar(), F.lit(False))
     out = staged.withColumns({
         dst: parse_date_text(F.col(parts[src]), flag) for src, dst in columns.items()})

@@ -144,8 +144,19 @@ def profile_temporal(df: DataFrame, as_of: dt.datetime, columns: Sequence[str] |
     return one.select(F.stack(*args).alias("column_name", *TEMPORAL_FIELDS))
 
 
-def profile_table(df: DataFrame, as_of: dt.datetime, accuracy: int | None = None) -> DataFrame:
-    """One row per column in table order: kind and every statistic that applies."""
+def profile_table(df: DataFrame, as_of: dt.datetime, accuracy: int | None = None,
+                  materialize: bool = True) -> DataFrame:
+    """One row per column in table order: kind and every statistic that applies.
+
+    The numeric, categorical and temporal statistics are three passes over the
+    input; with ``materialize`` the input is checkpointed to the shared folder
+    first, so an expensive input (parsed text) is computed once, not three times.
+    """
+    if materialize:
+        from tabreport.session import checkpoint_dir
+
+        checkpoint_dir(df.sparkSession)
+        df = df.checkpoint(eager=True)
     kind = kinds(df)
     numeric = [c for c in df.columns if kind[c] == "numeric"]
     categorical = [c for c in df.columns if kind[c] in ("text", "boolean")]

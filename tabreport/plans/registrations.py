@@ -42,6 +42,9 @@ def kpi_frame(typed: DataFrame, date: str, category: str, revenue: str) -> DataF
     """The three mapped roles as ``Date``, ``Category`` and ``Revenue``."""
     if not typed.columns:
         raise ValueError("the input has no columns")
+    missing = [c for c in (date, category, revenue) if c not in typed.columns]
+    if missing:
+        raise ValueError(f"columns not in the input: {missing}")
     return typed.select(F.col(date).alias("Date"), F.col(category).alias("Category"),
                         F.col(revenue).alias("Revenue"))
 
@@ -105,11 +108,10 @@ def kpi_report(spark: SparkSession, tables_dir: str, out_dir: str | None = None)
     frame = registration_frame(spark, tables_dir)
     metrics = kpi_metrics(frame).filter(F.col("policy") == "median")
     clean = apply_date_policy(frame, "Date", "median")
-    written = write_report(spark, out_dir, [
+    write_report(spark, out_dir, [
         ("clean_data", clean),
         ("metrics", as_name_value(metrics, KPI_METRIC_NAMES)),
     ])
-    del written
     return metrics
 
 

@@ -7,7 +7,6 @@ normalized and its kind (sales, subscribers, registrations) recognized.
 
 from __future__ import annotations
 
-import datetime as dt
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +18,12 @@ from tabreport.operators.coerce import add_parsed_dates
 from tabreport.operators.repair import median_micros
 from tabreport.session import work_dir
 from tabreport.sources.tables import read_table
-from tabreport.sources.uploads import UploadFolder, is_workbook, normalized_headers
+from tabreport.sources.uploads import (
+    UploadFolder,
+    encoding,
+    normalized_headers,
+    text_uploads,
+)
 
 # Role name lists, tried in order; the first name present in the header wins.
 ROLE_NAMES = {
@@ -42,7 +46,12 @@ def folder(spark: SparkSession, tables_dir: str) -> UploadFolder:
 
 
 def upload_encodings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return folder(spark, tables_dir).texts.select("file_id", "encoding")
+    return with_text_encoding(uploads_table(spark, tables_dir))
+
+
+def with_text_encoding(uploads: DataFrame) -> DataFrame:
+    """``file_id`` and detected ``encoding`` of every text upload (bytes only, no decoding)."""
+    return text_uploads(uploads).select("file_id", encoding(F.col("content")).alias("encoding"))
 
 
 def upload_delimiters(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -126,14 +135,27 @@ def ingest_summary(f: UploadFolder) -> DataFrame:
         F.coalesce(F.col("bad_lines"), F.lit(0)).cast("long").alias("bad_lines"))
 
 
+def output_names(columns: list[str]) -> list[str]:
+    """Column names for a table: Spark compares names ignoring case, so a name equal
+    to an earlier one ignoring case gets a ``__2``, ``__3``... suffix."""
+    seen: dict[str, int] = {"file_id": 1, "row": 1}
+    out = []
+    for c in columns:
+        key = c.lower()
+        seen[key] = seen.get(key, 0) + 1
+        out.append(c if seen[key] == 1 else f"{c}__{seen[key]}")
+    return out
+
+
 def aligned_rows(rows: DataFrame, names: DataFrame, columns: list[str]) -> DataFrame:
     """Rows with one text column per header name: the field under that name, by the
     first position the name takes in the file's header; null when absent."""
     j = rows.join(names, "file_id")
-    cols = [F.element_at(F.col("fields"), F.array_position(F.col("names"), F.lit(c)).cast("int"))
-            .alias(c) for c in columns]
-    return j.select("file_id", "row", *[F.when(F.array_contains(F.col("names"), F.lit(c)), x)
-                                        .alias(c) for c, x in zip(columns, cols)])
+    cols = []
+    for c, out in zip(columns, output_names(columns)):
+        pos = F.array_position(F.col("names"), F.lit(c)).cast("int")
+        cols.append(F.when(pos > 0, F.element_at(F.col("fields"), pos)).alias(out))
+    return j.select("file_id", "row", *cols)
 
 
 def _ordered_names(names: DataFrame) -> list[str]:
@@ -179,7 +201,7 @@ def ingest_folder(spark: SparkSession, uploads: DataFrame, out_dir: str) -> Data
     if stats["n"] == 0:
         return done.select(*SUMMARY_COLUMNS)
     batch = f"{stats['lo']}-{stats['hi']}-{stats['n']}-{stats['h'] & 0xFFFFFFFF:08x}"
-    f = UploadFolder(pending)
+    f = UploadFolder(pending).stage(f"{out_dir}/_staging/batch={batch}")
     summary = ingest_summary(f)
     names = header_names(f)
     kinds = names.select("file_id", header_kind(F.col("names")).alias("kind"))

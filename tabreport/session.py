@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -68,7 +67,4 @@ def checkpoint_dir(spark: SparkSession) -> str:
 def work_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder for one run's outputs, under the shared folder."""
     base = checkpoint_dir(spark)
-    path = f"{base}/tabreport/{name}/{uuid.uuid4().hex}"
-    if path.startswith("/") or path.startswith("file:"):
-        os.makedirs(path.replace("file:", "", 1), exist_ok=True)
-    return path
+    return f"{base}/tabreport/{name}/{uuid.uuid4().hex}"

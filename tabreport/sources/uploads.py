@@ -126,18 +126,40 @@ def null_tokens_array(fields: Column) -> Column:
 
 
 class UploadFolder:
-    """Views over one read of an upload table, shared by the upload jobs."""
+    """Views over one read of an upload table, shared by the upload jobs.
 
-    def __init__(self, uploads: DataFrame):
+    The decoded pieces (dialects, text records, workbook rows) are computed
+    lazily; :meth:`stage` writes them once so that a job with many outputs reads
+    them back instead of decoding every upload again for each output.
+    """
+
+    def __init__(self, uploads: DataFrame, dialects: DataFrame | None = None,
+                 records: DataFrame | None = None, workbook: DataFrame | None = None):
         self.uploads = uploads
-        self.texts = with_text(uploads)
-        self.delimiters = detect_delimiters(self.texts)
-        self._records = None
-        self._workbook = None
+        self._texts: DataFrame | None = None
+        self._delimiters: DataFrame | None = None
+        self._dialects = dialects
+        self._records = records
+        self._workbook = workbook
+
+    @property
+    def texts(self) -> DataFrame:
+        if self._texts is None:
+            self._texts = with_text(self.uploads)
+        return self._texts
+
+    @property
+    def delimiters(self) -> DataFrame:
+        if self._delimiters is None:
+            self._delimiters = detect_delimiters(self.texts)
+        return self._delimiters
 
     def dialects(self) -> DataFrame:
         """``file_id``, ``encoding`` and ``delimiter`` per text upload."""
-        return self.texts.select("file_id", "encoding").join(self.delimiters, "file_id")
+        if self._dialects is None:
+            self._dialects = self.texts.select("file_id", "encoding").join(
+                self.delimiters, "file_id")
+        return self._dialects
 
     def records(self) -> DataFrame:
         if self._records is None:
@@ -150,6 +172,20 @@ class UploadFolder:
             self._workbook = workbook_records(workbook_uploads(self.uploads))
         return self._workbook
 
+    def stage(self, path: str) -> "UploadFolder":
+        """Write the decoded pieces under ``path`` and return a folder that reads them."""
+        spark = self.uploads.sparkSession
+        parts = {
+            "uploads": self.uploads.select("file_id", "file_name"),
+            "dialects": self.dialects(),
+            "records": self.records(),
+            "workbook": self.workbook(),
+        }
+        for name, df in parts.items():
+            df.write.mode("overwrite").parquet(f"{path}/{name}")
+        back = {name: spark.read.parquet(f"{path}/{name}") for name in parts}
+        return UploadFolder(back["uploads"], back["dialects"], back["records"], back["workbook"])
+
     def headers(self) -> DataFrame:
         """``file_id`` and raw header ``names`` of every upload (text and workbook)."""
         text_h = self.records().filter(F.col("record_no") == 0).select(

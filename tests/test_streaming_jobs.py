@@ -12,17 +12,21 @@ from tabreport.streaming import merge
 from tabreport.streaming import sales as streaming_sales
 
 
-def _land(spark, lines, folder, days):
-    """Copy the lines of the given load days into the landing folder, one file per day."""
-    for day in days:
-        part = lines.filter(F.to_date("loaded_at") == F.lit(day))
-        part.coalesce(1).write.mode("overwrite").parquet(os.path.join(folder, f"load_day={day}"))
+def _land(spark, lines, folder, months):
+    """Deliver the lines of the given load months into the landing folder, one folder each."""
+    part = lines.filter(F.date_format("loaded_at", "yyyy-MM").isin(months)).withColumn(
+        "load_month", F.date_format("loaded_at", "yyyy-MM"))
+    part.repartition("load_month").write.mode("append").partitionBy("load_month").parquet(folder)
+
+
+def _months(lines):
+    return sorted(r[0] for r in lines.select(F.date_format("loaded_at", "yyyy-MM")).distinct()
+                  .collect())
 
 
 def test_summary_survives_restart_and_counts_each_line_once(spark, sf0001):
     lines = sales.raw_lines(spark, sf0001)
-    days = sorted(r[0].isoformat() for r in lines.select(F.to_date("loaded_at")).distinct()
-                  .collect())
+    days = _months(lines)
     landing = tempfile.mkdtemp(prefix="landing-")
     out = tempfile.mkdtemp(prefix="summary-")
     ckpt = os.path.join(out, "_checkpoint")
@@ -52,8 +56,7 @@ def test_invalid_dates_stream_matches_month_first_rule(spark, sf0001):
 
 def test_merge_over_deliveries_equals_one_pass_and_is_idempotent(spark, sf0001):
     lines = sales.raw_lines(spark, sf0001)
-    days = sorted(r[0].isoformat() for r in lines.select(F.to_date("loaded_at")).distinct()
-                  .collect())
+    days = _months(lines)
     landing = tempfile.mkdtemp(prefix="landing-")
     out = tempfile.mkdtemp(prefix="merge-")
     ckpt = os.path.join(out, "_checkpoint")
