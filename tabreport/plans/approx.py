@@ -40,14 +40,22 @@ def approx_profile_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_profile_distinct(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Non-null count (exact) and distinct count (sketch) of every text column.
+
+    The text columns are unpivoted and grouped by column name, so each task
+    keeps one HyperLogLog++ sketch per column and partial aggregation sends
+    only those sketches through the shuffle.
+    """
     raw = raw_lines(spark, tables_dir)
     cols = [f.name for f in raw.schema.fields if isinstance(f.dataType, StringType)]
-    one = raw.agg(*[x for i, c in enumerate(cols) for x in (
-        F.count(c).alias(f"c{i}"), F.approx_count_distinct(c, DISTINCT_RSD).alias(f"u{i}"))])
-    args = [F.lit(len(cols))]
-    for i, c in enumerate(cols):
-        args += [F.lit(c), F.col(f"c{i}").cast("long"), F.col(f"u{i}").cast("long")]
-    return one.select(F.stack(*args).alias("column_name", "count", "unique"))
+    cells = raw.select(*cols).unpivot([], cols, "column_name", "value")
+    stats = cells.groupBy("column_name").agg(
+        F.count("value").cast("long").alias("count"),
+        F.approx_count_distinct("value", DISTINCT_RSD).cast("long").alias("unique"))
+    names = spark.createDataFrame([(c,) for c in cols], "column_name string")
+    return names.join(stats, "column_name", "left").select(
+        "column_name", F.coalesce(F.col("count"), F.lit(0)).cast("long").alias("count"),
+        F.coalesce(F.col("unique"), F.lit(0)).cast("long").alias("unique"))
 
 
 def approx_median_date_fill(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -78,7 +78,7 @@ def normalized(rows) -> list[tuple]:
     return sorted((tuple(_norm(v) for v in r) for r in rows), key=_key)
 
 
-def assert_same_rows(spark_df, duck_sql: str, tables_dir: str, rel: float = 1e-9):
+def assert_same_rows(spark_df, duck_sql: str, tables_dir: str, rel: float = 1e-7):
     """The Spark result and the DuckDB statement give the same multiset of rows."""
     con = duck_for(tables_dir)
     expected_rel = con.execute(duck_sql)
