@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabreport.functions.dates import from_micros, to_micros
+from tabreport.operators.quantiles import exact_median_micros
 
 POLICIES = ("none", "drop", "median", "mean", "const")
 FILL_MODES = ("median", "mean", "const")
@@ -46,15 +47,24 @@ def lit_ts(value: dt.datetime) -> Column:
 
 
 def date_fill_stats(df: DataFrame, date_col: str, by: Sequence[str] = ()) -> DataFrame:
-    """Per group (or once): ``valid``, ``missing``, ``median_fill`` and ``mean_fill``."""
+    """Per group (or once): ``valid``, ``missing``, ``median_fill`` and ``mean_fill``.
+
+    The whole-table median is selected by rank over bounded histograms
+    (:func:`exact_median_micros`); per-group medians use ``percentile``, whose
+    buffer is bounded by the distinct dates of one group.
+    """
     m = to_micros(F.col(date_col))
-    grouped = df.groupBy(*by) if by else df.groupBy()
-    return grouped.agg(
+    counts = [
         F.count(F.col(date_col)).alias("valid"),
         F.count_if(F.col(date_col).isNull()).alias("missing"),
-        from_micros(median_micros(m)).alias("median_fill"),
-        from_micros(mean_micros(m)).alias("mean_fill"),
-    )
+    ]
+    if by:
+        return df.groupBy(*by).agg(
+            *counts, from_micros(median_micros(m)).alias("median_fill"),
+            from_micros(mean_micros(m)).alias("mean_fill"))
+    stats = df.agg(*counts, from_micros(mean_micros(m)).alias("mean_fill"))
+    median = exact_median_micros(df, m).select(from_micros(F.col("median")).alias("median_fill"))
+    return stats.crossJoin(median).select("valid", "missing", "median_fill", "mean_fill")
 
 
 def fill_value_column(mode: str, const: dt.datetime | None) -> Column:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tabreport.functions.dates import from_micros, to_micros
 from tabreport.operators.coerce import add_parsed_dates, type_registrations
+from tabreport.operators.quantiles import exact_median_micros
 from tabreport.operators.repair import KPI_CONST_FILL, apply_date_policy, lit_ts, median_micros
 from tabreport.plans.report_writer import as_name_value, write_report
 from tabreport.sources.tables import read_table
@@ -65,8 +66,8 @@ def kpi_metrics(frame: DataFrame) -> DataFrame:
         F.count_if(d.isNull()).alias("nat"),
         F.coalesce(F.sum(r), F.lit(0.0)).alias("total_all"),
         F.coalesce(F.sum(F.when(d.isNotNull(), r)), F.lit(0.0)).alias("total_dated"),
-        from_micros(median_micros(to_micros(d))).alias("median_fill"),
-    )
+    ).crossJoin(exact_median_micros(frame, to_micros(d)).select(
+        from_micros(F.col("median")).alias("median_fill")))
     kept = F.col("n") - F.col("nat")
     rows = F.stack(
         F.lit(3),

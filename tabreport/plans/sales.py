@@ -130,16 +130,17 @@ def run_metrics(typed: DataFrame, const=SALES_CONST_FILL) -> DataFrame:
     d = F.col("order_date")
     rev_null = F.col("revenue").isNull() if "revenue" in typed.columns else F.lit(False)
     m = to_micros(d)
-    from tabreport.operators.repair import mean_micros, median_micros
+    from tabreport.operators.quantiles import exact_median_micros
+    from tabreport.operators.repair import mean_micros
 
     stats = typed.agg(
         F.count(F.lit(1)).alias("rows_original"),
         F.count_if(d.isNull()).alias("nat_before"),
         F.count_if(rev_null).alias("recalc_all"),
         F.count_if(rev_null & d.isNotNull()).alias("recalc_dated"),
-        from_micros(median_micros(m)).alias("median_fill"),
         from_micros(mean_micros(m)).alias("mean_fill"),
-    )
+    ).crossJoin(exact_median_micros(typed, m).select(
+        from_micros(F.col("median")).alias("median_fill")))
     none_ts = F.lit(None).cast("timestamp")
     drop_label = F.when(F.col("nat_before") > 0, F.lit("DROP")).otherwise(F.lit("NONE"))
     kept = F.col("rows_original") - F.col("nat_before")
