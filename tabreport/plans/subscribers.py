@@ -19,7 +19,7 @@ from tabreport.operators import groups, ordering, profile, validate
 from tabreport.operators.coerce import date_order_stats, type_subscribers
 from tabreport.sources.tables import read_table
 
-AS_OF = dt.datetime(2026, 1, 1, 0, 0, 0)  # fixed reference instant for ages
+AS_OF = dt.datetime(2026, 1, 1, 0, 0, 0)  # ages are measured up to this fixed instant
 DATE_NAME_HINTS = ("fecha", "date", "registro")
 PREVIEW_ROWS = 200
 INCOMPLETE_SAMPLE = 50

@@ -84,8 +84,9 @@ def read_csv_lenient(spark: SparkSession, paths: str | Sequence[str], sep: str =
     """Delimited text where over-long lines are set aside instead of failing the read.
 
     Returns ``(rows, bad_lines)``: short lines are kept and padded with nulls,
-    lines with more fields than the header go to ``bad_lines`` as raw text.
-    Column pruning is switched off so the reader sees every field of a line.
+    lines with more fields than the header go to ``bad_lines`` as ``line`` (the
+    raw text) followed by the header's fields as read. Column pruning is switched
+    off so the reader sees every field of a line.
     """
     enc = ENCODING_NAMES.get(encoding.lower(), encoding)
     header = read_csv_text(spark, paths, sep, encoding).columns
@@ -98,7 +99,11 @@ def read_csv_lenient(spark: SparkSession, paths: str | Sequence[str], sep: str =
                                                ""), "\\" + sep if sep in "|.^$" else sep))
     bad = F.col("_corrupt_record").isNotNull() & (n_fields > len(header))
     rows = df.filter(~bad).select(*[null_if_token(F.col(f"`{c}`")).alias(c) for c in header])
-    return rows, df.filter(bad).select("_corrupt_record")
+    # The reader refuses a query of the raw-record column alone, so the parsed
+    # fields travel with it.
+    bad_lines = df.filter(bad).select(F.col("_corrupt_record").alias("line"),
+                                      *[F.col(f"`{c}`") for c in header])
+    return rows, bad_lines
 
 
 def binary_folder(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:

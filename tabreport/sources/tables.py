@@ -4,18 +4,24 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+# A scan with fewer splits than this is small (under about a gigabyte at the default
+# split size); spreading it costs one cheap shuffle and lets the per-row parsing that
+# follows use every core. Larger scans keep their splits and are never shuffled here.
+SMALL_SCAN_SPLITS = 8
+MAX_SPREAD = 64
+
 
 def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
 def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Spread a scan over at least ``min_partitions`` tasks (default: the cluster's
-    parallelism) when it has fewer splits, so the per-row parsing that follows is
-    not confined to one task. A large input already has many splits and is left
-    as it is, without a shuffle."""
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
+    """Round-robin a small scan over more tasks (at most ``MAX_SPREAD``, at most the
+    cluster's parallelism) when it has fewer than ``SMALL_SCAN_SPLITS`` splits, for
+    example a file written as a single row group."""
+    target = min_partitions or min(df.sparkSession.sparkContext.defaultParallelism, MAX_SPREAD)
+    n = df.rdd.getNumPartitions()
+    if n < SMALL_SCAN_SPLITS and n < target:
         return df.repartition(target)
     return df
 

@@ -13,7 +13,7 @@ from tests.test_upload_jobs import _xlsx
 
 # Made-up rows for the test: ids, names and amounts are invented.
 ROWS = [("1", 'Ana "A", Pérez', "10,5", "true"), ("2", None, "3", "false"),
-        ("3", "Luis\nsecond line", "-4", None), ("4", "  spaced  ", "", "TRUE")]
+        ("3", "Luis\nsecond line", "-4", None), ("4", "  spaced  ", "0", "TRUE")]
 
 
 def _write(folder: str, name: str, text: str, encoding: str) -> str:
