@@ -9,7 +9,9 @@ merge. For a whole-table median of timestamps this selects by rank instead:
    count over them gives the values at the middle ranks.
 
 Every window runs over a bounded histogram (days, or the distinct instants of
-at most two days), never over the input rows.
+at most two days), never over the input rows. The values and the day histogram
+are checkpointed to the shared folder, so the several rank lookups read them
+instead of recomputing the input.
 """
 
 from __future__ import annotations
@@ -31,13 +33,29 @@ def _at_rank(cum: DataFrame, rank: Column, value: str) -> Column:
     return hit.select(F.col(value)).scalar()
 
 
-def exact_median_micros(df: DataFrame, micros: Column, bucket: int = MICROS_PER_DAY) -> DataFrame:
+def materialize(df: DataFrame) -> DataFrame:
+    """Checkpoint ``df`` to the shared folder (reliably, surviving lost executors)."""
+    from tabreport.session import checkpoint_dir
+
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
+def exact_median_micros(df: DataFrame, micros: Column, bucket: int = MICROS_PER_DAY,
+                        materialized: bool = False) -> DataFrame:
     """One row, ``median``: the exact median of the non-null values of ``micros``,
     midway between the two middle values for an even count, rounded down; null
-    when there is no value."""
+    when there is no value.
+
+    The selection reads the values several times, so unless ``df`` is already
+    materialized the values are checkpointed once as a single long column.
+    """
     x = df.select(micros.alias("__x")).filter(F.col("__x").isNotNull())
+    if not materialized:
+        x = materialize(x)
     b = F.floor(F.col("__x") / F.lit(bucket))
     days = _running(x.groupBy(b.alias("__b")).agg(F.count(F.lit(1)).alias("__n")), "__b")
+    days = materialize(days)
     total = days.agg(F.sum("__n")).scalar()
     lo_rank = F.floor((total - 1) / 2)
     hi_rank = F.floor(total / 2)
@@ -50,3 +68,17 @@ def exact_median_micros(df: DataFrame, micros: Column, bucket: int = MICROS_PER_
     lo, hi = _at_rank(values, lo_rank, "__x"), _at_rank(values, hi_rank, "__x")
     one = df.sparkSession.range(1)
     return one.select((lo + F.floor((hi - lo) / 2)).cast("long").alias("median"))
+
+
+# Up to this many values the one-pass ``percentile`` is used: its buffer holds at most
+# this many distinct values in one task. Beyond it the rank selection above is used.
+PERCENTILE_MAX_VALUES = 20_000_000
+
+
+def median_of_materialized(narrow: DataFrame, micros: Column) -> DataFrame:
+    """Exact median (one row, ``median``) of a materialized column, choosing the
+    method by its size: ``percentile`` for small inputs, rank selection beyond."""
+    n = narrow.filter(micros.isNotNull()).count()
+    if n <= PERCENTILE_MAX_VALUES:
+        return narrow.agg(F.floor(F.percentile(micros, F.lit(0.5))).cast("long").alias("median"))
+    return exact_median_micros(narrow, micros, materialized=True)

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabreport.functions.dates import from_micros, to_micros
-from tabreport.operators.quantiles import exact_median_micros
+from tabreport.operators.quantiles import materialize, median_of_materialized
 
 POLICIES = ("none", "drop", "median", "mean", "const")
 FILL_MODES = ("median", "mean", "const")
@@ -62,8 +62,13 @@ def date_fill_stats(df: DataFrame, date_col: str, by: Sequence[str] = ()) -> Dat
         return df.groupBy(*by).agg(
             *counts, from_micros(median_micros(m)).alias("median_fill"),
             from_micros(mean_micros(m)).alias("mean_fill"))
-    stats = df.agg(*counts, from_micros(mean_micros(m)).alias("mean_fill"))
-    median = exact_median_micros(df, m).select(from_micros(F.col("median")).alias("median_fill"))
+    # The input is read twice (counts and median), so its date is materialized once.
+    narrow = materialize(df.select(m.alias("__m")))
+    m = F.col("__m")
+    stats = narrow.agg(F.count(m).alias("valid"), F.count_if(m.isNull()).alias("missing"),
+                       from_micros(mean_micros(m)).alias("mean_fill"))
+    median = median_of_materialized(narrow, m).select(
+        from_micros(F.col("median")).alias("median_fill"))
     return stats.crossJoin(median).select("valid", "missing", "median_fill", "mean_fill")
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tabreport.functions.dates import from_micros, to_micros
 from tabreport.operators.coerce import add_parsed_dates, type_registrations
-from tabreport.operators.quantiles import exact_median_micros
+from tabreport.operators.quantiles import materialize, median_of_materialized
 from tabreport.operators.repair import KPI_CONST_FILL, apply_date_policy, lit_ts, median_micros
 from tabreport.plans.report_writer import as_name_value, write_report
 from tabreport.sources.tables import read_table
@@ -60,13 +60,16 @@ def kpi_metrics(frame: DataFrame) -> DataFrame:
     ``total_revenue`` sums amounts with nulls as 0; ``avg_revenue`` is that
     total over the rows kept, 0.0 when none.
     """
-    d, r = F.col("Date"), F.coalesce(F.col("Revenue"), F.lit(0.0))
+    # Counts and the median both read the rows: parse once, keep the two fields.
+    frame = materialize(frame.select(to_micros(F.col("Date")).alias("__m"),
+                                     F.coalesce(F.col("Revenue"), F.lit(0.0)).alias("__r")))
+    d, r = F.col("__m"), F.col("__r")
     s = frame.agg(
         F.count(F.lit(1)).alias("n"),
         F.count_if(d.isNull()).alias("nat"),
         F.coalesce(F.sum(r), F.lit(0.0)).alias("total_all"),
         F.coalesce(F.sum(F.when(d.isNotNull(), r)), F.lit(0.0)).alias("total_dated"),
-    ).crossJoin(exact_median_micros(frame, to_micros(d)).select(
+    ).crossJoin(median_of_materialized(frame, d).select(
         from_micros(F.col("median")).alias("median_fill")))
     kept = F.col("n") - F.col("nat")
     rows = F.stack(

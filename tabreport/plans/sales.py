@@ -130,16 +130,19 @@ def run_metrics(typed: DataFrame, const=SALES_CONST_FILL) -> DataFrame:
     d = F.col("order_date")
     rev_null = F.col("revenue").isNull() if "revenue" in typed.columns else F.lit(False)
     m = to_micros(d)
-    from tabreport.operators.quantiles import exact_median_micros
+    from tabreport.operators.quantiles import materialize, median_of_materialized
     from tabreport.operators.repair import mean_micros
 
-    stats = typed.agg(
+    # Counts and the median both read the lines: parse once, keep the two fields.
+    narrow = materialize(typed.select(m.alias("__m"), rev_null.alias("__rev_null")))
+    m, rev_null = F.col("__m"), F.col("__rev_null")
+    stats = narrow.agg(
         F.count(F.lit(1)).alias("rows_original"),
-        F.count_if(d.isNull()).alias("nat_before"),
+        F.count_if(m.isNull()).alias("nat_before"),
         F.count_if(rev_null).alias("recalc_all"),
-        F.count_if(rev_null & d.isNotNull()).alias("recalc_dated"),
+        F.count_if(rev_null & m.isNotNull()).alias("recalc_dated"),
         from_micros(mean_micros(m)).alias("mean_fill"),
-    ).crossJoin(exact_median_micros(typed, m).select(
+    ).crossJoin(median_of_materialized(narrow, m).select(
         from_micros(F.col("median")).alias("median_fill")))
     none_ts = F.lit(None).cast("timestamp")
     drop_label = F.when(F.col("nat_before") > 0, F.lit("DROP")).otherwise(F.lit("NONE"))
