@@ -18,7 +18,6 @@ from pyspark.sql.types import (
     BooleanType,
     DateType,
     NumericType,
-    StringType,
     TimestampNTZType,
     TimestampType,
 )

@@ -20,7 +20,7 @@ from tabreport.operators.coerce import (
 )
 from tabreport.operators.repair import backfill_revenue
 from tabreport.operators.summaries import product_totals, revenue_by, revenue_overall, top_products
-from tabreport.plans.report_writer import as_name_value, write_manifest, write_tables
+from tabreport.plans.report_writer import write_manifest, write_tables
 from tabreport.plans.subscribers import AS_OF, INCOMPLETE_SAMPLE
 from tabreport.session import work_dir
 from tabreport.sources.tables import read_table
