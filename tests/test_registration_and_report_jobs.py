@@ -70,3 +70,15 @@ def test_profile_report_tables(spark, sf0001):
     assert ranking[-1]["is_total"] and ranking[-1]["Categoria"] == "TOTAL"
     assert "share" in ranking[0].asDict()
     assert spark.read.parquet(os.path.join(out, "clean_data")).count() == m["rows_clean"]
+
+
+def test_kpi_report_writes_metrics_in_order_and_refuses_empty_input(spark, sf0001):
+    out = tempfile.mkdtemp(prefix="kpi-report-")
+    row = registrations.kpi_report(spark, sf0001, out).first()
+    metrics = spark.read.parquet(os.path.join(out, "metrics")).orderBy("pos").collect()
+    assert [m["name"] for m in metrics] == list(registrations.KPI_METRIC_NAMES)
+    assert metrics[0]["value"] == str(row["orders"])
+    clean = spark.read.parquet(os.path.join(out, "clean_data"))
+    assert clean.columns == ["Date", "Category", "Revenue"] and clean.count() == row["orders"]
+    with pytest.raises(ValueError):
+        registrations.kpi_frame(spark.range(1).select(), "Date", "Category", "Revenue")
