@@ -184,3 +184,16 @@ def test_union_by_header(spark, tables_dir):
     u = uploads.upload_union_by_header(spark, tables_dir)
     assert {"ID", "Registration_Date", "Nombre", "order_id", "x"} <= set(u.columns)
     assert u.filter(F.col("file_id") == 1).select("Category").orderBy("row").first()[0] == "Audio"
+
+
+def test_ingest_ignores_a_batch_stopped_before_its_summary(spark, tables_dir):
+    out = tempfile.mkdtemp(prefix="ingest-stop-")
+    ups = uploads.uploads_table(spark, tables_dir)
+    uploads.ingest_folder(spark, ups.filter("file_id = 1"), out)
+    # A run that stopped after writing its rows but before its summary left this folder.
+    stale = uploads.read_ingested(spark, out, "registrations").withColumn("row", F.col("row") + 100)
+    stale.drop("batch").write.parquet(os.path.join(out, "registrations", "batch=stopped"))
+    uploads.ingest_folder(spark, ups, out)
+    regs = uploads.read_ingested(spark, out, "registrations")
+    assert regs.filter("file_id = 1").count() == 3
+    assert regs.filter("row > 100").count() == 0
