@@ -82,3 +82,14 @@ def test_kpi_report_writes_metrics_in_order_and_refuses_empty_input(spark, sf000
     assert clean.columns == ["Date", "Category", "Revenue"] and clean.count() == row["orders"]
     with pytest.raises(ValueError):
         registrations.kpi_frame(spark.range(1).select(), "Date", "Category", "Revenue")
+
+
+def test_profile_report_without_category_writes_a_note(spark, sf0001):
+    tables = tempfile.mkdtemp(prefix="no-category-")
+    raw = spark.read.parquet(os.path.join(sf0001, "subscribers.parquet")).drop("Categoria")
+    raw.write.parquet(os.path.join(tables, "subscribers.parquet"))
+    out = tempfile.mkdtemp(prefix="profile-note-")
+    m = reports.profile_report(spark, tables, out).first()
+    note = spark.read.parquet(os.path.join(out, "category_stats")).collect()
+    assert len(note) == 1 and "Categoria" in note[0]["note"]
+    assert m["groups"] == 0
