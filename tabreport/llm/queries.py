@@ -5,14 +5,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabreport.llm.attention_model import score_documents
 from tabreport.llm.benchmark_overlap import find_benchmark_passages
 from tabreport.llm.encoding import tokenizer_file
 from tabreport.llm.line_quality import judge_documents, learn_line_field
 from tabreport.llm.near_duplicates import near_duplicate_classes
+from tabreport.llm.page_text import extract_text
 from tabreport.llm.repeated_passages import remove_repeated_passages
-from tabreport.llm.sequence_packing import pack_pieces, packing_groups, token_pieces
+from tabreport.llm.sequence_packing import SEQUENCE_TOKENS, pack_pieces, packing_groups, token_pieces
+from tabreport.llm.token_counts import count_tokens
+from tabreport.llm.token_files import read_token_files, write_token_files
+from tabreport.session import work_dir
 from tabreport.sources.tables import table_path
 
+END_OF_TEXT = 49407  # <|endoftext|> of the default vocabulary file
+
 
 def texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, "documents")).select("doc_id", "text")
@@ -48,3 +55,30 @@ def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = texts(spark, tables_dir)
     pieces = token_pieces(docs, tokenizer_file()).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
     return pack_pieces(pieces, packing_groups(docs)).select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
+
+
+def token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bytes and tokens of each document, and whether it is longer than a training sequence."""
+    counted = count_tokens(texts(spark, tables_dir), tokenizer_file())
+    return counted.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > SEQUENCE_TOKENS).alias("over_limit"))
+
+
+def token_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the token ids of all documents to files, look every document up there, and describe what is read."""
+    docs, folder = texts(spark, tables_dir), work_dir(spark, "token-files")
+    write_token_files(docs, folder, tokenizer_file(), end_id=1)
+    found = read_token_files(spark, folder, docs.select("doc_id"))
+    return found.select("doc_id", "start", F.col("length").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
+
+
+def model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log10 probability of each document by a model that learns from four fifths of them."""
+    fold = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5
+    docs = texts(spark, tables_dir).withColumn("held_out", F.coalesce(fold == 1, F.lit(False)))
+    scored = score_documents(docs, "held_out", tokenizer_file(), END_OF_TEXT)
+    return scored.select("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The visible text of each page."""
+    return extract_text(spark.read.parquet(table_path(tables_dir, "pages")).select("page_id", "html")).select("page_id", "text")
