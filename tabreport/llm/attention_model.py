@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from tabreport.llm import exchange
 from tabreport.llm.encoding import text_encoder
-from tabreport.llm.rows import slices, text_bytes, unpacked
+from tabreport.llm.rows import slices, text_bytes, unpacked, with_results
 from tabreport.llm.staging import staged
 from tabreport.llm.words import LOWER, NOT_SPACE, word_hashes, word_spans
 
@@ -281,5 +281,5 @@ def score_documents(docs: DataFrame, held_out: str, tokenizer: str, end_id: int,
         word = np.log10(CORPUS_SHARE * share + (1 - CORPUS_SHARE) * modelled)
         return pa.table({"row": rows, "n_tokens": np.diff(tokens.words), "n_known": summed(known > 0), "train_tokens": np.full(len(rows), total), "base_score": np.add.reduceat(np.log10(share), tokens.words[:-1]), "score": np.add.reduceat(word, tokens.words[:-1])})
 
-    schema = f"row {chunks.schema['row'].dataType.simpleString()}, n_tokens long, n_known long, train_tokens long, base_score double, score double"
+    schema = with_results(chunks, "n_tokens long, n_known long, train_tokens long, base_score double, score double")
     return unpacked(chunks.groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInArrow(score, schema), ["n_tokens", "n_known", "train_tokens", "base_score", "score"])

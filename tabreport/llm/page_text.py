@@ -15,7 +15,7 @@ from html import unescape
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tabreport.llm.rows import packed, slices, unpacked
+from tabreport.llm.rows import packed, slices, unpacked, with_results
 
 TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*+>?|<(?P<end>/?)(?P<name>[a-zA-Z][^\s/>]*+)(?P<rest>(?:[^>"']++|"[^"]*+"|'[^']*+')*+)>""", re.DOTALL)
 ATTRIBUTE = re.compile(r"""([^\s=/"']+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"']+)))?""")
@@ -211,4 +211,4 @@ def extract_text(pages: DataFrame, html: str = "html") -> DataFrame:
             yield pa.RecordBatch.from_arrays([rows, pa.array(texts, pa.string())], names=["row", "text"])
 
     row = pages.select(packed(pages))
-    return unpacked(row.mapInArrow(run, f"row {row.schema['row'].dataType.simpleString()}, text string"), ["text"])
+    return unpacked(row.mapInArrow(run, with_results(row, "text string")), ["text"])

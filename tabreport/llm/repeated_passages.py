@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tabreport.llm import exchange
-from tabreport.llm.rows import text_bytes, unpacked
+from tabreport.llm.rows import text_bytes, unpacked, with_results
 from tabreport.llm.words import NOT_SPACE, covered, whole_windows, window_hashes, word_hashes, word_spans
 
 WINDOW = 35
@@ -97,5 +97,5 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW, text: str =
     by_chunk = chunks.groupBy("chunk")
     blocks = by_chunk.applyInArrow(send_blocks, exchange.SENT).groupBy("part").applyInArrow(exchange.found_twice(True, INDEXED), exchange.ANSWER)
     windows = by_chunk.cogroup(blocks.groupBy("chunk")).applyInArrow(send_windows, exchange.SENT).groupBy("part").applyInArrow(exchange.found_twice(False), exchange.ANSWER)
-    schema = f"row {chunks.schema['row'].dataType.simpleString()}, n_words long, n_removed long"
+    schema = with_results(chunks, "n_words long, n_removed long")
     return unpacked(by_chunk.cogroup(windows.groupBy("chunk")).applyInArrow(cut, schema), ["n_words", "n_removed"])

@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 # Text handed to one round of array work; larger batches are cut at row borders.
 SLICE_BYTES = 4 << 20
@@ -18,6 +19,11 @@ def packed(df: DataFrame) -> Column:
     return F.struct(*[df[f"`{c}`"].alias(c) for c in df.columns]).alias("row")
 
 
+def with_results(df: DataFrame, results: str) -> StructType:
+    """Schema of ``row`` as it stands in ``df``, nullability included, and of ``results`` (as DDL)."""
+    return StructType([df.schema["row"], *StructType.fromDDL(results)])
+
+
 def unpacked(df: DataFrame, results: list[str]) -> DataFrame:
     """The columns of ``row``, then ``results``, which replace input columns of the same name."""
     taken = {c.lower() for c in results}
