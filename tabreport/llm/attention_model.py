@@ -12,6 +12,7 @@ corpus, which every task gets for its own words only (see ``exchange``).
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
@@ -32,6 +33,7 @@ CONTEXT, STRIDE = 32, 32
 TRAINING_DOCUMENTS = 1000
 TRAINING_WINDOWS = 12_000
 CORPUS_SHARE = 0.7  # of a word's probability that comes from its count in the corpus
+KNOWN_WORDS = 2_000_000
 END_HASH = np.uint64(1)
 
 
@@ -44,22 +46,51 @@ class Tokens(NamedTuple):
     pieces: np.ndarray  # subwords before each word
 
 
+class WordPieces:
+    """Subword ids of the words seen by a Python worker, found by the hash of a word."""
+
+    def __init__(self, tokenizer: str):
+        self.tokenizer = tokenizer
+        self.clear()
+
+    def clear(self) -> None:
+        self.hashes, self.first, self.sizes, self.ids = np.empty(0, np.uint64), np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, "<u4")
+
+    def learn(self, hashes: np.ndarray, words: list[bytes]) -> None:
+        """Encode new words; ``hashes`` are sorted."""
+        ids, sizes = text_encoder(self.tokenizer).words(words)
+        at = np.searchsorted(self.hashes, hashes)
+        self.hashes, self.sizes = np.insert(self.hashes, at, hashes), np.insert(self.sizes, at, sizes)
+        self.first = np.insert(self.first, at, len(self.ids) + np.cumsum(sizes) - sizes)
+        self.ids = np.concatenate((self.ids, ids))
+
+
+@lru_cache(maxsize=1)
+def word_pieces(tokenizer: str) -> WordPieces:
+    return WordPieces(tokenizer)
+
+
 def tokens_of(texts: pa.Array, tokenizer: str, end_id: int) -> Tokens:
     """Lower-case (A-Z) words of all texts with their subword ids; each distinct word is encoded once."""
     data, bounds = text_bytes(texts)
     data = LOWER[data]
     starts, ends, counts = word_spans(data, bounds, NOT_SPACE)
     hashes = word_hashes(data, starts, ends)
-    _, first, which = np.unique(hashes, return_index=True, return_inverse=True)
-    raw = data.tobytes()
-    found = text_encoder(tokenizer).encode([raw[a:b] for a, b in zip(starts[first].tolist(), ends[first].tolist(), strict=True)])
-    found.append(np.array([end_id], "<u4").tobytes())
-    which = np.insert(which, counts[1:], len(first))
-    sizes = np.array([len(x) // 4 for x in found])
-    ids = np.frombuffer(b"".join(found), "<u4").astype(np.int64)
-    size, start = sizes[which], (np.cumsum(sizes) - sizes)[which]
+    known = word_pieces(tokenizer)
+    if len(known.hashes) > KNOWN_WORDS:
+        known.clear()
+    new = np.flatnonzero(~exchange.member(hashes, known.hashes))
+    if len(new):
+        values, first = np.unique(hashes[new], return_index=True)
+        raw, new = data.tobytes(), new[first]
+        known.learn(values, [raw[a:b] for a, b in zip(starts[new].tolist(), ends[new].tolist(), strict=True)])
+    at = np.searchsorted(known.hashes, hashes)
+    last = len(known.ids)  # the end token
+    size, start = np.insert(known.sizes[at], counts[1:], 1), np.insert(known.first[at], counts[1:], last)
     pieces = np.concatenate(([0], np.cumsum(size)))
-    return Tokens(np.insert(hashes, counts[1:], END_HASH), counts + np.arange(len(counts)), ids[np.repeat(start - pieces[:-1], size) + np.arange(pieces[-1])], pieces)
+    places = np.repeat(start - pieces[:-1], size) + np.arange(pieces[-1])
+    ids = np.where(places < last, known.ids[np.minimum(places, max(last - 1, 0))] if last else 0, end_id).astype(np.int64)
+    return Tokens(np.insert(hashes, counts[1:], END_HASH), counts + np.arange(len(counts)), ids, pieces)
 
 
 class Counts(NamedTuple):
@@ -94,15 +125,17 @@ def windows_of(ids: np.ndarray, texts: np.ndarray, end_id: int) -> tuple[np.ndar
 BACK = np.arange(STRIDE)[:, None] - np.arange(-CONTEXT, STRIDE)[None, :]  # places back of each pair
 
 
-def attended(model: Attention, classes: np.ndarray, before: np.ndarray, asked: np.ndarray, seen: np.ndarray, allowed: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Attention of each asked place on seen ones and, last, on the corpus counts."""
+def attended(model: Attention, classes: np.ndarray, before: np.ndarray, asked: np.ndarray, seen: np.ndarray, allowed: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Weights of seen places and of the corpus counts for each asked place, their total, queries and keys."""
     query = model.query[before[asked]]
     keys = model.before[before[seen]] + model.at[classes[seen]]
-    scores = np.where(allowed, query @ keys.transpose(0, 2, 1) + model.distance[np.maximum(BACK, 0)], np.float32(-30))
-    weights = np.exp(np.minimum(scores, 30))
+    weights = query @ keys.transpose(0, 2, 1)
+    weights += model.distance[np.maximum(BACK, 0)]
+    np.exp(weights, out=weights)
+    weights *= allowed
     corpus = np.exp(model.corpus[before[asked]])
     total = weights.sum(axis=2) + corpus
-    return weights / total[..., None], corpus / total, query, keys
+    return weights, corpus, total, query, keys
 
 
 def corpus_chances(counts: Counts, ids: np.ndarray, before: np.ndarray) -> np.ndarray:
@@ -119,7 +152,7 @@ def _classes_before(counts: Counts, ids: np.ndarray, texts: np.ndarray, end_id:
 def chances(model: Attention, counts: Counts, ids: np.ndarray, texts: np.ndarray, end_id: int, block: int = 256) -> np.ndarray:
     """Probability of each subword given those before it in its text."""
     classes, before = counts.classes[ids], _classes_before(counts, ids, texts, end_id)
-    corpus, out = corpus_chances(counts, ids, before), np.empty(len(ids))
+    corpus, out, short = corpus_chances(counts, ids, before), np.empty(len(ids)), ids.astype(np.int32)
     for first in range(0, len(ids), block * STRIDE):
         # Windows of the block, with the context that they look back to.
         low, high = max(0, first - CONTEXT), min(len(ids), first + block * STRIDE)
@@ -128,9 +161,9 @@ def chances(model: Attention, counts: Counts, ids: np.ndarray, texts: np.ndarray
         start = texts[np.searchsorted(texts, asked, "right") - 1]
         places = begin + np.arange(-CONTEXT, STRIDE)
         allowed = (places[:, None, :] < (begin + np.arange(STRIDE))[:, :, None]) & (places[:, None, :] >= start[:, :, None])
-        weights, rest, _, _ = attended(model, classes, before, asked, seen, allowed)
-        pointed = np.where(ids[seen][:, None, :] == ids[asked][:, :, None], weights, 0).sum(axis=2)
-        out[first:high] = (pointed + rest * corpus[asked]).ravel()[: high - first]
+        weights, rest, total, _, _ = attended(model, classes, before, asked, seen, allowed)
+        weights *= short[seen][:, None, :] == short[asked][:, :, None]
+        out[first:high] = ((weights.sum(axis=2) + rest * corpus[asked]) / total).ravel()[: high - first]
     return out
 
 
@@ -148,7 +181,8 @@ def fit_attention(counts: Counts, ids: np.ndarray, texts: np.ndarray, end_id: in
     for _ in range(rounds):
         for batch in np.array_split(random.permutation(chosen), -(-len(chosen) // 128)):
             a, s = asked[batch], seen[batch]
-            weights, rest, query, keys = attended(model, classes, before, a, s, allowed[batch])
+            weights, rest, total, query, keys = attended(model, classes, before, a, s, allowed[batch])
+            weights, rest = weights / total[..., None], rest / total
             same = ids[s][:, None, :] == ids[a][:, :, None]
             chance = np.where(same, weights, 0).sum(axis=2) + rest * corpus[a]
             slope = (weights * (same / chance[..., None] - 1) / a.size).astype(np.float32)

@@ -58,18 +58,22 @@ class TextEncoder:
         same = self.lower_case and b"\xcc" not in lower and not any(x in lower for x in self.special)
         return (lower if same else text).split()
 
-    def _learn(self, words: list[bytes]) -> None:
+    def words(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all words one after another, and how many each word has."""
         texts = [x.decode() for x in words]
         if len(self.mark) != 1 or any(MARK in x for x in texts):
-            found = [np.array(x.ids, "<u4") for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-        else:
-            found = []
-            lines = [f" {MARK} ".join(texts[i : i + 1000]) for i in range(0, len(texts), 1000)]
-            for line in self.tokenizer.encode_batch_fast(lines, add_special_tokens=False):
-                ids = np.array(line.ids, "<u4")
-                marks = np.flatnonzero(ids == self.mark[0])
-                found += [ids[a:b] for a, b in zip([0, *(marks + 1)], [*marks, len(ids)], strict=True)]
-        self.known.update(zip(words, (x.tobytes() for x in found), strict=True))
+            found = [x.ids for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+            return np.array([i for x in found for i in x], "<u4"), np.array([len(x) for x in found], np.int64)
+        # Many words to a text, with a mark between them: far less work than a text for each word.
+        lines = [f" {MARK} ".join([*texts[i : i + 1000], ""]) for i in range(0, len(texts), 1000)]
+        ids = np.array([i for x in self.tokenizer.encode_batch_fast(lines, add_special_tokens=False) for i in x.ids], "<u4")
+        marks = ids == self.mark[0]
+        return ids[~marks], np.diff(np.flatnonzero(marks), prepend=-1) - 1
+
+    def _learn(self, words: list[bytes]) -> None:
+        ids, sizes = self.words(words)
+        ends, raw = 4 * np.cumsum(sizes), ids.tobytes()
+        self.known.update((w, raw[b - n : b]) for w, b, n in zip(words, ends.tolist(), (4 * sizes).tolist(), strict=True))
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
         if not self.by_word:
