@@ -51,7 +51,9 @@ def _threads(replies: DataFrame) -> DataFrame:
         if steps.where("open").isEmpty():
             return steps.drop("open")
         further = steps.select("conv", F.col("turn").alias("root"), F.col("root").alias("next"), F.col("depth").alias("more"), F.col("open").alias("next_open"))
-        steps = steps.join(further, ["conv", "root"], "left").select("conv", "turn", F.coalesce("next", "root").alias("root"), (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"), (F.col("open") & F.col("next").isNotNull()).alias("open"))
+        going = steps.where("open").join(further, ["conv", "root"], "left")
+        moved = going.select("conv", "turn", F.coalesce("next", "root").alias("root"), (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"), F.coalesce("next_open", F.lit(False)).alias("open"))
+        steps = steps.where("not open").union(moved)
 
 
 def link_replies(messages: DataFrame, conversation: str = "conv_id", turn: str = "turn", text: str = "text") -> DataFrame:
