@@ -12,7 +12,6 @@ corpus, which every task gets for its own words only (see ``exchange``).
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
@@ -33,7 +32,6 @@ CONTEXT, STRIDE = 32, 32
 TRAINING_DOCUMENTS = 1000
 TRAINING_WINDOWS = 12_000
 CORPUS_SHARE = 0.7  # of a word's probability that comes from its count in the corpus
-KNOWN_WORDS = 2_000_000
 END_HASH = np.uint64(1)
 
 
@@ -46,50 +44,19 @@ class Tokens(NamedTuple):
     pieces: np.ndarray  # subwords before each word
 
 
-class WordPieces:
-    """Subword ids of the words seen by a Python worker, found by the hash of a word."""
-
-    def __init__(self, tokenizer: str):
-        self.tokenizer = tokenizer
-        self.clear()
-
-    def clear(self) -> None:
-        self.hashes, self.first, self.sizes, self.ids = np.empty(0, np.uint64), np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, "<u4")
-
-    def learn(self, hashes: np.ndarray, words: list[bytes]) -> None:
-        """Encode new words; ``hashes`` are sorted."""
-        ids, sizes = text_encoder(self.tokenizer).words(words)
-        at = np.searchsorted(self.hashes, hashes)
-        self.hashes, self.sizes = np.insert(self.hashes, at, hashes), np.insert(self.sizes, at, sizes)
-        self.first = np.insert(self.first, at, len(self.ids) + np.cumsum(sizes) - sizes)
-        self.ids = np.concatenate((self.ids, ids))
-
-
-@lru_cache(maxsize=1)
-def word_pieces(tokenizer: str) -> WordPieces:
-    return WordPieces(tokenizer)
-
-
 def tokens_of(texts: pa.Array, tokenizer: str, end_id: int) -> Tokens:
     """Lower-case (A-Z) words of all texts with their subword ids; each distinct word is encoded once."""
     data, bounds = text_bytes(texts)
     data = LOWER[data]
     starts, ends, counts = word_spans(data, bounds, NOT_SPACE)
     hashes = word_hashes(data, starts, ends)
-    known = word_pieces(tokenizer)
-    if len(known.hashes) > KNOWN_WORDS:
-        known.clear()
-    new = np.flatnonzero(~exchange.member(hashes, known.hashes))
-    if len(new):
-        values, first = np.unique(hashes[new], return_index=True)
-        raw, new = data.tobytes(), new[first]
-        known.learn(values, [raw[a:b] for a, b in zip(starts[new].tolist(), ends[new].tolist(), strict=True)])
-    at = np.searchsorted(known.hashes, hashes)
-    last = len(known.ids)  # the end token
-    size, start = np.insert(known.sizes[at], counts[1:], 1), np.insert(known.first[at], counts[1:], last)
+    encoder = text_encoder(tokenizer)
+    first, sizes = encoder.words(data, starts, ends, hashes)
+    last = len(encoder.ids)  # the end token
+    size, start = np.insert(sizes, counts[1:], 1), np.insert(first, counts[1:], last)
     pieces = np.concatenate(([0], np.cumsum(size)))
     places = np.repeat(start - pieces[:-1], size) + np.arange(pieces[-1])
-    ids = np.where(places < last, known.ids[np.minimum(places, max(last - 1, 0))] if last else 0, end_id).astype(np.int64)
+    ids = np.where(places < last, encoder.ids[np.minimum(places, max(last - 1, 0))] if last else 0, end_id).astype(np.int64)
     return Tokens(np.insert(hashes, counts[1:], END_HASH), counts + np.arange(len(counts)), ids, pieces)
 
 

@@ -2,21 +2,24 @@
 
 A tokenizer that drops white space gives a text the ids of its words one after another. Such a
 text is split at ASCII white space and the ids of its words are looked up; the library encodes
-the words not seen before. With any other tokenizer the library encodes the whole text.
+the words not seen before (two words are taken for one only if their 64-bit hashes collide). With any other tokenizer the library encodes the whole text.
 """
 
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
+import pyarrow as pa
 from tokenizers import Tokenizer
 
+from tabreport.llm.exchange import member
+from tabreport.llm.rows import text_bytes
+from tabreport.llm.words import LOWER, NOT_SPACE, word_hashes, word_spans
+
 WORD_FILE = "word_bpe_49k.json"
-KNOWN_WORDS = 400_000
-SEGMENT_BYTES = 1 << 20
+KNOWN_WORDS = 1_000_000
 MARK = "\x01"
 
 
@@ -25,79 +28,76 @@ def tokenizer_file(name: str = WORD_FILE) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
-def segments(text: bytes, size: int = SEGMENT_BYTES) -> Iterator[bytes]:
-    """``text`` in pieces of about ``size`` bytes that end at ASCII white space."""
-    first = 0
-    while len(text) - first > size:
-        cuts = [x for x in (text.find(c, first + size) for c in (b" ", b"\n", b"\t")) if x >= 0]
-        if not cuts:
-            break
-        yield text[first : min(cuts)]
-        first = min(cuts)
-    yield text[first:]
-
-
 class TextEncoder:
-    """Encodes UTF-8 texts to little-endian unsigned 32-bit ids, without begin or end ids."""
+    """Encodes texts to unsigned 32-bit ids, without begin or end ids."""
 
     def __init__(self, path: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_file(path)
-        self.known: dict[bytes, bytes] = {}
         self.by_word = self._ids("ab cd\n e") == self._ids("ab") + self._ids("cd") + self._ids("e")
         self.lower_case = self._ids("ABC") == self._ids("abc")
         self.special = [x.content.lower().encode() for x in self.tokenizer.get_added_tokens_decoder().values()]
         self.mark = self._ids(MARK)
+        self.forget()
+
+    def forget(self) -> None:
+        """Words seen so far: sorted hashes, and where their ids lie in ``ids``."""
+        self.hashes, self.first, self.sizes, self.ids = np.empty(0, np.uint64), np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, "<u4")
 
     def _ids(self, text: str) -> list[int]:
         return self.tokenizer.encode(text, add_special_tokens=False).ids
 
-    def _words(self, text: bytes) -> list[bytes]:
-        lower = text.lower()  # A-Z only
-        # Letters that a combining mark (U+0300 to U+033F) may join, and special strings, keep their case.
-        same = self.lower_case and b"\xcc" not in lower and not any(x in lower for x in self.special)
-        return (lower if same else text).split()
+    def _encoded(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all texts one after another, and how many each has."""
+        found = [x.ids for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        return np.array([i for x in found for i in x], "<u4"), np.array([len(x) for x in found], np.int64)
 
-    def words(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        """Ids of all words one after another, and how many each word has."""
-        texts = [x.decode() for x in words]
+    def _encoded_words(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         if len(self.mark) != 1 or any(MARK in x for x in texts):
-            found = [x.ids for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-            return np.array([i for x in found for i in x], "<u4"), np.array([len(x) for x in found], np.int64)
+            return self._encoded(texts)
         # Many words to a text, with a mark between them: far less work than a text for each word.
         lines = [f" {MARK} ".join([*texts[i : i + 1000], ""]) for i in range(0, len(texts), 1000)]
         ids = np.array([i for x in self.tokenizer.encode_batch_fast(lines, add_special_tokens=False) for i in x.ids], "<u4")
         marks = ids == self.mark[0]
         return ids[~marks], np.diff(np.flatnonzero(marks), prepend=-1) - 1
 
-    def _learn(self, words: list[bytes]) -> None:
-        ids, sizes = self.words(words)
-        ends, raw = 4 * np.cumsum(sizes), ids.tobytes()
-        self.known.update((w, raw[b - n : b]) for w, b, n in zip(words, ends.tolist(), (4 * sizes).tolist(), strict=True))
-
-    def encode(self, texts: list[bytes]) -> list[bytes]:
+    def words(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where the ids of each word begin in ``ids``, and how many there are; new words are encoded first."""
+        if len(self.hashes) > KNOWN_WORDS:
+            self.forget()
+        new = np.flatnonzero(~member(hashes, self.hashes))
+        if len(new):
+            values, first = np.unique(hashes[new], return_index=True)
+            raw, new = data.tobytes(), new[first]
+            ids, sizes = self._encoded_words([raw[a:b].decode() for a, b in zip(starts[new].tolist(), ends[new].tolist(), strict=True)])
+            at = np.searchsorted(self.hashes, values)
+            self.hashes, self.sizes = np.insert(self.hashes, at, values), np.insert(self.sizes, at, sizes)
+            self.first = np.insert(self.first, at, len(self.ids) + np.cumsum(sizes) - sizes)
+            self.ids = np.concatenate((self.ids, ids))
+        at = np.searchsorted(self.hashes, hashes)
+        return self.first[at], self.sizes[at]
+
+    def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all texts, each closed by ``end_id``, and how many come before each text (and at the end)."""
+        data, bounds = text_bytes(texts)
         if not self.by_word:
-            encoded = self.tokenizer.encode_batch_fast([x.decode() for x in texts], add_special_tokens=False)
-            return [np.array(x.ids, "<u4").tobytes() for x in encoded]
-        if len(self.known) > KNOWN_WORDS:
-            self.known = {}
-        out = []
-        short = [self._words(x) if len(x) <= SEGMENT_BYTES else None for x in texts]
-        known = self.known
-        if new := {w for words in short if words for w in words if w not in known}:
-            self._learn(list(new))
-        for text, words in zip(texts, short, strict=True):
-            if words is None:
-                parts = []
-                for piece in segments(text):
-                    words = self._words(piece)
-                    if new := {w for w in words if w not in known}:
-                        self._learn(list(new))
-                    parts.append(b"".join([known[w] for w in words]))
-                out.append(b"".join(parts))
-            else:
-                out.append(b"".join([known[w] for w in words]))
-        return out
+            ids, sizes = self._encoded(texts.fill_null("").to_pylist())
+            before = np.concatenate(([0], np.cumsum(sizes)))
+            return np.insert(ids, before[1:], end_id), before + np.arange(len(before))
+        if self.lower_case:
+            raw, lower = data.tobytes(), LOWER[data]
+            small = lower.tobytes()
+            # Letters that a combining mark (U+0300 to U+033F) may join, and special strings, keep their case.
+            if any(x in small for x in (b"\xcc", *self.special)):
+                for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist(), strict=True):
+                    if any(small.find(x, a, b) >= 0 for x in (b"\xcc", *self.special)):
+                        lower[a:b] = np.frombuffer(raw[a:b], np.uint8)
+            data = lower
+        starts, ends, counts = word_spans(data, bounds, NOT_SPACE)
+        first, sizes = self.words(data, starts, ends, word_hashes(data, starts, ends))
+        before = np.concatenate(([0], np.cumsum(sizes)))
+        ids = self.ids[np.repeat(first - before[:-1], sizes) + np.arange(before[-1])]
+        return np.insert(ids, before[counts[1:]], end_id), before[counts] + np.arange(len(counts))
 
 
 @lru_cache(maxsize=2)

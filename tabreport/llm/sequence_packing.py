@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabreport.llm.encoding import text_encoder
-from tabreport.llm.rows import SLICE_BYTES, packed, unpacked
+from tabreport.llm.rows import packed, slices, unpacked, with_results
 
 SEQUENCE_TOKENS = 2048
 END_ID = 0
@@ -30,21 +30,17 @@ WEIGHTS = (1.0, 0.0, 0.0)
 
 def _cutter(tokenizer: str, size: int, end_id: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, end = text_encoder(tokenizer), np.array([end_id], "<u4").tobytes()
-        for batch in batches:
-            texts = batch.column("text").cast(pa.binary()).fill_null(b"")
-            ends = np.cumsum(np.diff(np.frombuffer(texts.buffers()[1], np.int32)[texts.offset : texts.offset + len(texts) + 1]))
-            for part in np.split(np.arange(len(texts)), np.flatnonzero(np.diff(ends // SLICE_BYTES)) + 1):
-                of, pieces, starts, ids = [], [], [], []
-                for i, found in zip(part, encoder.encode(texts.slice(part[0], len(part)).to_pylist()) if len(part) else [], strict=True):
-                    found += end
-                    cuts = range(0, len(found), 4 * size)
-                    of += [i] * len(cuts)
-                    pieces += range(len(cuts))
-                    starts += [x // 4 for x in cuts]
-                    ids += [found[x : x + 4 * size] for x in cuts]
-                columns = [batch.column("row").take(pa.array(of, pa.int64())), pa.array(pieces, pa.int32()), pa.array(starts, pa.int64()), pa.array([len(x) // 4 for x in ids], pa.int64()), pa.array(ids, pa.binary())]
-                yield pa.RecordBatch.from_arrays(columns, names=["row", "piece", "start", "length", "ids"])
+        encoder = text_encoder(tokenizer)
+        for rows in slices(batches, "text"):
+            ids, before = encoder.encode(rows.field("text"), end_id)
+            lengths, raw = np.diff(before), ids.tobytes()
+            number = -(-lengths // size)
+            of = np.repeat(np.arange(len(rows)), number)
+            piece = np.arange(len(of)) - np.repeat(np.cumsum(number) - number, number)
+            start, length = piece * size, np.minimum(size, lengths[of] - piece * size)
+            begin = 4 * (before[of] + start)
+            found = [raw[a:b] for a, b in zip(begin.tolist(), (begin + 4 * length).tolist(), strict=True)]
+            yield pa.RecordBatch.from_arrays([rows.field("rest").take(pa.array(of)), pa.array(piece, pa.int32()), pa.array(start), pa.array(length), pa.array(found, pa.binary())], names=["row", "piece", "start", "length", "ids"])
 
     return run
 
@@ -58,8 +54,8 @@ def token_pieces(docs: DataFrame, tokenizer: str, size: int = SEQUENCE_TOKENS, e
     """
     rest = docs.drop(text)
     row = packed(rest) if rest.columns else F.struct(F.lit(None).cast("string").alias("piece")).alias("row")
-    source = docs.select(row, docs[f"`{text}`"].cast("string").alias("text"))
-    schema = source.select("row", F.lit(0).alias("piece"), F.lit(0).cast("long").alias("start"), F.lit(0).cast("long").alias("length"), F.lit(b"").alias("ids")).schema
+    schema = with_results(docs.select(row), "piece int, start long, length long, ids binary")
+    source = docs.select(F.struct(row.alias("rest"), docs[f"`{text}`"].cast("string").alias("text")).alias("row"))
     return unpacked(source.mapInArrow(_cutter(tokenizer, size, end_id), schema), ["piece", "start", "length", "ids"])
 
 

@@ -18,12 +18,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tabreport.llm.encoding import KNOWN_WORDS, MARK, segments
+from tabreport.llm.encoding import MARK
 from tabreport.llm.rows import packed, slices, unpacked
 
+KNOWN_WORDS = 800_000
+SEGMENT_BYTES = 1 << 20
 NEVER = np.iinfo(np.int64).max
 
 
+def segments(text: bytes, size: int = SEGMENT_BYTES) -> Iterator[bytes]:
+    """``text`` in pieces of about ``size`` bytes that end at ASCII white space."""
+    first = 0
+    while len(text) - first > size:
+        cuts = [x for x in (text.find(c, first + size) for c in (b" ", b"\n", b"\t")) if x >= 0]
+        if not cuts:
+            break
+        yield text[first : min(cuts)]
+        first = min(cuts)
+    yield text[first:]
+
+
 class MergeCounter:
     """Counts tokens with the merges of a vocabulary file whose words end in a suffix and drop white space."""
 
@@ -119,7 +133,7 @@ class MergeCounter:
         return sum([self.known[w] for w in text.split()])
 
     def counts(self, texts: list[bytes]) -> list[int]:
-        if len(self.known) > 2 * KNOWN_WORDS:
+        if len(self.known) > KNOWN_WORDS:
             self.known = {}
         out = []
         for text in texts:

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tabreport.llm.encoding import text_encoder
-from tabreport.llm.rows import SLICE_BYTES
+from tabreport.llm.rows import slices
 from tabreport.llm.words import mixed
 
 SHARD_BYTES = 32 << 20
@@ -41,21 +41,15 @@ def _writer(folder: str, tokenizer: str, end_id: int, kind: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, path = opened(folder)
         store.create_dir(f"{path}/ids", recursive=True)
-        shard, encoder, end, at = TaskContext.get().partitionId(), text_encoder(tokenizer), np.array([end_id], "<u4").tobytes(), 0
+        shard, encoder, at = TaskContext.get().partitionId(), text_encoder(tokenizer), 0
         # Each attempt has a file of its own; the rows of the one that succeeds name it.
         name = f"{shard:06d}-{uuid.uuid4().hex}.ids"
         with store.open_output_stream(f"{path}/ids/{name}") as out:
-            for batch in batches:
-                texts = batch["text"].cast(pa.binary()).fill_null(b"")
-                size = max(1, len(texts) * SLICE_BYTES // max(SLICE_BYTES, texts.nbytes))
-                for first in range(0, len(texts), size):
-                    keys = batch["key"].slice(first, size)
-                    found = [np.frombuffer(x + end, "<u4").astype(kind) for x in encoder.encode(texts.slice(first, size).to_pylist())]
-                    lengths = np.array([len(x) for x in found], np.int64)
-                    out.write(np.concatenate(found).tobytes())
-                    offsets = at + np.cumsum(lengths) - lengths
-                    at += int(lengths.sum())
-                    yield pa.RecordBatch.from_arrays([keys, pa.array(np.full(len(keys), shard), pa.int32()), pa.array([name] * len(keys)), pa.array(offsets), pa.array(lengths)], names=["key", "shard", "file", "offset", "length"])
+            for rows in slices(batches, "text"):
+                ids, before = encoder.encode(rows.field("text"), end_id)
+                out.write(ids.astype(kind).tobytes())
+                yield pa.RecordBatch.from_arrays([rows.field("key"), pa.array(np.full(len(rows), shard), pa.int32()), pa.array([name] * len(rows)), pa.array(at + before[:-1]), pa.array(np.diff(before))], names=["key", "shard", "file", "offset", "length"])
+                at += len(ids)
 
     return run
 
@@ -116,7 +110,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int,
     rows = docs.select(F.col(key).alias("key"), F.col(text).cast("string").alias("text"), F.xxhash64(F.monotonically_increasing_id()).alias("tie"))
     ordered = rows.repartitionByRange(int(max(1, -(-(size + 64 * n) // SHARD_BYTES))), "key", "tie").sortWithinPartitions("key", "tie")
     schema = f"key {docs.schema[key].dataType.simpleString()}, shard int, file string, offset long, length long"
-    written = ordered.select("key", "text").mapInArrow(_writer(folder, tokenizer, end_id, kind), schema)
+    written = ordered.select(F.struct("key", "text").alias("row")).mapInArrow(_writer(folder, tokenizer, end_id, kind), schema)
     written.withColumn("id_bytes", F.lit(int(kind[-1]))).write.parquet(f"{folder}/documents")
     listed = docs.sparkSession.read.parquet(f"{folder}/documents").where("key is not null")
     parts = max(1, -(-n // PART_KEYS))
