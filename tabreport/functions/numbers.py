@@ -28,5 +28,6 @@ def parse_amount(c: Column, decimal_comma: bool = True) -> Column:
 
 def parse_whole(c: Column) -> Column:
     """Text to bigint: a plain number with no fractional part (``123.0`` is 123)."""
-    d = parse_amount(c, decimal_comma=False)
+    s = strip_ws(null_if_token(c))
+    d = F.when(s.rlike(NUMBER_PATTERN), s.try_cast("decimal(38,18)"))  # exact for all of bigint
     return F.when(d == F.floor(d), d.try_cast("long"))

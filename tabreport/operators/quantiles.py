@@ -70,15 +70,6 @@ def exact_median_micros(df: DataFrame, micros: Column, bucket: int = MICROS_PER_
     return one.select((lo + F.floor((hi - lo) / 2)).cast("long").alias("median"))
 
 
-# Up to this many values the one-pass ``percentile`` is used: its buffer holds at most
-# this many distinct values in one task. Beyond it the rank selection above is used.
-PERCENTILE_MAX_VALUES = 20_000_000
-
-
 def median_of_materialized(narrow: DataFrame, micros: Column) -> DataFrame:
-    """Exact median (one row, ``median``) of a materialized column, choosing the
-    method by its size: ``percentile`` for small inputs, rank selection beyond."""
-    n = narrow.filter(micros.isNotNull()).count()
-    if n <= PERCENTILE_MAX_VALUES:
-        return narrow.agg(F.floor(F.percentile(micros, F.lit(0.5))).cast("long").alias("median"))
+    """Exact median (one row, ``median``) of a materialized column, by rank selection."""
     return exact_median_micros(narrow, micros, materialized=True)

@@ -21,7 +21,7 @@ from tabreport.operators.coerce import (
 from tabreport.operators.repair import backfill_revenue
 from tabreport.operators.summaries import product_totals, revenue_by, revenue_overall, top_products
 from tabreport.plans.report_writer import write_manifest, write_tables
-from tabreport.plans.subscribers import AS_OF, INCOMPLETE_SAMPLE
+from tabreport.plans.subscribers import AS_OF
 from tabreport.session import work_dir
 from tabreport.sources.tables import read_table
 
@@ -167,9 +167,7 @@ def profile_report(spark: SparkSession, tables_dir: str, out_dir: str | None = N
         .withColumn("rule", F.lit("duplicate_ids")),
         validate.out_of_range(staged, "Edad", 0, 120).withColumn("rule", F.lit("age_out_of_range")),
         validate.non_positive(staged, "Ingreso_Mensual").withColumn("rule", F.lit("invalid_income")),
-        ordering.first_n(validate.incomplete(staged), INCOMPLETE_SAMPLE,
-                         ordering.all_columns_order(staged)).drop("pos")
-        .withColumn("rule", F.lit("incomplete_rows")),
+        validate.incomplete(staged).withColumn("rule", F.lit("incomplete_rows")),
     ]
     tagged = flagged[0]
     for f in flagged[1:]:
@@ -183,8 +181,7 @@ def profile_report(spark: SparkSession, tables_dir: str, out_dir: str | None = N
         tables.append(("category_stats", note))
     tables += [("validations", summary), ("validation_rows", tagged.select("rule", *staged.columns))]
     parameters = spark.createDataFrame(
-        [("day_first", str(day_first).lower()), ("as_of", AS_OF.isoformat(sep=" ")),
-         ("incomplete_sample", str(INCOMPLETE_SAMPLE))], "name string, value string")
+        [("day_first", str(day_first).lower()), ("as_of", AS_OF.isoformat(sep=" "))], "name string, value string")
     tables.append(("parameters", parameters))
     rest = write_tables(out_dir, tables)
     counts = staged.agg(F.count(F.lit(1)).alias("rows_in"),

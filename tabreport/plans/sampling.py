@@ -102,10 +102,15 @@ def synthetic_order_lines(spark: SparkSession, tables_dir: str, n: int | None =
 
 def mask_dates(lines: DataFrame, p: float = BLANK_SHARE, seed: int = DEFAULT_SEED,
                date_col: str = "order_date") -> DataFrame:
-    """Blank ``date_col`` on exactly round(n * p) rows chosen by seeded content hash."""
+    """Blank ``date_col`` on exactly round(n * p) rows chosen by a seeded hash.
+
+    Copies of a row are numbered, and their numbers hashed too, so they are chosen apart.
+    """
     k = F.round(lines.agg(F.count(F.lit(1)) * F.lit(p)).scalar()).cast("long")
-    key = seeded_hash([F.col(c) for c in lines.columns], seed)
-    flagged = flag_k_smallest(lines, k, key, "masked",
+    copy = F.row_number().over(Window.partitionBy(*lines.columns).orderBy(F.lit(0)))
+    numbered = lines.withColumn("__copy", copy)
+    key = seeded_hash([F.col(c) for c in numbered.columns], seed)
+    flagged = flag_k_smallest(numbered, k, key, "masked",
                               tie_break=[F.col(c).asc_nulls_first() for c in lines.columns])
     return flagged.select(*[F.when(~F.col("masked"), F.col(c)).alias(c) if c == date_col
                             else F.col(c) for c in lines.columns], "masked")

@@ -199,7 +199,8 @@ def ingest_folder(spark: SparkSession, uploads: DataFrame, out_dir: str) -> Data
                         F.max("file_id").alias("hi"),
                         F.sum(F.pmod(F.xxhash64("file_id"), F.lit(1_000_000_007))).alias("h")).first()
     if stats["n"] == 0:
-        return done.select(*SUMMARY_COLUMNS)
+        seen = done if done is not None else ingest_summary(UploadFolder(pending))
+        return seen.select(*SUMMARY_COLUMNS)
     batch = f"{stats['lo']}-{stats['hi']}-{stats['n']}-{stats['h'] & 0xFFFFFFFF:08x}"
     f = UploadFolder(pending).stage(f"{out_dir}/_staging/batch={batch}")
     summary = ingest_summary(f)

@@ -95,8 +95,7 @@ def read_csv_lenient(spark: SparkSession, paths: str | Sequence[str], sep: str =
           .option("quote", '"').option("escape", '"').option("mode", "PERMISSIVE")
           .option("columnNameOfCorruptRecord", "_corrupt_record")
           .option("columnPruning", False).schema(schema).csv(paths))
-    n_fields = F.size(F.split(F.regexp_replace(F.col("_corrupt_record"), r'"[^"]*(?:""[^"]*)*"',
-                                               ""), "\\" + sep if sep in "|.^$" else sep))
+    n_fields = F.size(F.split(F.regexp_replace(F.col("_corrupt_record"), r'"[^"]*"', ""), "\\" + sep if sep in "|.^$" else sep))
     bad = F.col("_corrupt_record").isNotNull() & (n_fields > len(header))
     rows = df.filter(~bad).select(*[null_if_token(F.col(f"`{c}`")).alias(c) for c in header])
     # The reader refuses a query of the raw-record column alone, so the parsed

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import csv
 import io
+import sys
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -26,8 +27,8 @@ WORKBOOK_SUFFIX = ".xlsx"
 RECORD_SCHEMA = "file_id long, record_no long, fields array<string>, n_fields int"
 INTEGER_TEXT = r"^[+-]?[0-9]+$"
 NUMBER_TEXT = r"^[+-]?([0-9]+(\.[0-9]+)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-# A double-quoted span; a doubled quote inside stays part of the span.
-_QUOTED = r'"[^"]*(?:""[^"]*)*"'
+# A double-quoted span; a doubled quote inside makes two spans that touch.
+_QUOTED = r'"[^"]*"'
 
 
 def is_workbook(name: Column) -> Column:
@@ -99,6 +100,7 @@ def detect_delimiters(texts: DataFrame) -> DataFrame:
 
 
 def _tokenize_group(pdf: pd.DataFrame) -> pd.DataFrame:
+    csv.field_size_limit(sys.maxsize)  # fields may be as long as their file
     out = []
     for file_id, text, delim in zip(pdf["file_id"], pdf["text"], pdf["delimiter"]):
         reader = csv.reader(io.StringIO(text or "", newline=""), delimiter=delim, quotechar='"',
@@ -242,8 +244,7 @@ class UploadFolder:
 
 def normalize_name(raw: Column) -> Column:
     """Trim, spaces to underscores, then tabs, CR and LF to spaces; case and accents kept."""
-    name = F.regexp_replace(raw, r"^\s+|\s+$", "")
-    name = F.regexp_replace(name, " ", "_")
+    name = F.regexp_replace(strip_ws(raw), " ", "_")
     return F.regexp_replace(name, "[\t\r\n]", " ")
 
 

@@ -81,15 +81,16 @@ def sheet_rows(content: bytes) -> Iterator[tuple[int, dict[int, str]]]:
         r = int(row.get("r", next_row))
         next_row = r + 1
         cells: dict[int, str] = {}
-        next_col = 1
+        next_col, filled = 1, False
         for c in row.iter(f"{_MAIN}c"):
             m = _REF.match(c.get("r", ""))
             col = column_index(m.group(1)) if m else next_col
             next_col = col + 1
+            filled = True
             text = _cell_text(c, shared)
             if text is not None:
                 cells[col] = text
-        if cells:
+        if filled:
             yield r, cells
 
 
@@ -100,7 +101,7 @@ def _decode_group(pdf: pd.DataFrame) -> pd.DataFrame:
             rows = list(sheet_rows(bytes(content)))
         except (zipfile.BadZipFile, ET.ParseError, KeyError):
             rows = []
-        if not rows:
+        if not rows or rows[0][0] != 1:  # row 1 holds the header
             continue
         header_no, header = rows[0]
         width = max(header) if header else 0
