@@ -116,7 +116,7 @@ def _classes_before(counts: Counts, ids: np.ndarray, texts: np.ndarray, end_id:
     return before
 
 
-def chances(model: Attention, counts: Counts, ids: np.ndarray, texts: np.ndarray, end_id: int, block: int = 256) -> np.ndarray:
+def chances(model: Attention, counts: Counts, ids: np.ndarray, texts: np.ndarray, end_id: int, block: int = 32) -> np.ndarray:
     """Probability of each subword given those before it in its text."""
     classes, before = counts.classes[ids], _classes_before(counts, ids, texts, end_id)
     corpus, out, short = corpus_chances(counts, ids, before), np.empty(len(ids)), ids.astype(np.int32)
