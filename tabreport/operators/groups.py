@@ -1,9 +1,8 @@
 """Per-category statistics, shares, a TOTAL row and the category ranking.
 
 Group keys are compared exactly (case, spaces and Unicode form matter) and a
-null key is its own group. Medians are exact (``percentile`` at 0.5, the mean
-of the two middle values for an even count) unless ``accuracy`` is given, in
-which case ``percentile_approx`` bounds the memory of each group.
+null key is its own group. Medians are exact (the mean of the two middle values
+for an even count) unless ``accuracy`` is given, which selects ``percentile_approx``.
 """
 
 from __future__ import annotations
@@ -14,6 +13,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, NumericType
 
+from tabreport.operators.quantiles import exact_medians, join_groups
+
 TOTAL_LABEL = "TOTAL"
 
 
@@ -23,26 +24,29 @@ def numeric_columns(df: DataFrame, exclude: Sequence[str] = ()) -> list[str]:
             and f.name not in exclude]
 
 
-def _median(c: Column, accuracy: int | None) -> Column:
-    if accuracy:
-        return F.percentile_approx(c, 0.5, accuracy).cast("double")
-    return F.percentile(c, F.lit(0.5)).cast("double")
-
-
-def stat_measures(df: DataFrame, columns: Sequence[str], accuracy: int | None = None) -> list[Column]:
-    """row_count, then X_sum (0 when no value), X_mean and X_median for each column."""
-    out = [F.count(F.lit(1)).alias("row_count")]
+def _measures(df: DataFrame, columns: Sequence[str]) -> list[Column]:
+    out = [F.count(F.lit(1)).cast("long").alias("row_count")]
     for c in columns:
-        x = F.col(c)
-        out += [
-            F.coalesce(F.sum(x), F.lit(0)).cast(df.schema[c].dataType if _integral(df, c)
-                                                else "double").alias(f"{c}_sum"),
-            F.avg(x).cast("double").alias(f"{c}_mean"),
-            _median(x, accuracy).alias(f"{c}_median"),
-        ]
+        total = F.coalesce(F.sum(c), F.lit(0)).cast("long" if _integral(df, c) else "double")
+        out += [total.alias(f"{c}_sum"), F.avg(c).cast("double").alias(f"{c}_mean")]
     return out
 
 
+def group_stats(df: DataFrame, by: Sequence[str], columns: Sequence[str],
+                accuracy: int | None = None) -> DataFrame:
+    """row_count, then X_sum (0 when no value), X_mean and X_median for each column.
+
+    Without ``by`` there is one row, for the whole table.
+    """
+    measures = _measures(df, columns)
+    if accuracy:
+        measures += [F.percentile_approx(c, 0.5, accuracy).cast("double").alias(f"{c}_median") for c in columns]
+    stats = df.groupBy(*by).agg(*measures)
+    if columns and not accuracy:
+        stats = join_groups(stats, exact_medians(df, columns, by), by)
+    return stats.select(*by, "row_count", *[f"{c}_{m}" for c in columns for m in ("sum", "mean", "median")])
+
+
 def _integral(df: DataFrame, c: str) -> bool:
     return df.schema[c].dataType.typeName() in ("long", "integer", "short", "byte")
 
@@ -54,8 +58,7 @@ def category_stats(df: DataFrame, key: str = "Categoria", columns: Sequence[str]
         raise ValueError(f"category column {key!r} is not in the table")
     if columns is None:
         columns = numeric_columns(df, exclude=[key])
-    stats = df.groupBy(key).agg(*stat_measures(df, columns, accuracy))
-    return stats.withColumn("row_count", F.col("row_count").cast("long"))
+    return group_stats(df, [key], columns, accuracy)
 
 
 def with_share(groups: DataFrame) -> DataFrame:
@@ -91,17 +94,13 @@ def with_total_row(stats: DataFrame, key: str = "Categoria") -> DataFrame:
 
 def pooled_total_row(df: DataFrame, key: str = "Categoria", columns: Sequence[str] | None = None,
                      accuracy: int | None = None) -> DataFrame:
-    """Group rows plus a TOTAL row of whole-table statistics, from one ``rollup``."""
+    """Group rows plus a TOTAL row of whole-table statistics."""
     if columns is None:
         columns = numeric_columns(df, exclude=[key])
-    rolled = df.rollup(key).agg(*stat_measures(df, columns, accuracy),
-                                F.grouping(key).alias("__g"))
-    groups = with_share(rolled.filter(F.col("__g") == 0).drop("__g")).withColumn(
-        "is_total", F.lit(False))
-    total = rolled.filter(F.col("__g") == 1).drop("__g").withColumns({
+    groups = with_share(group_stats(df, [key], columns, accuracy)).withColumn("is_total", F.lit(False))
+    total = group_stats(df, [], columns, accuracy).withColumns({
         key: F.lit(TOTAL_LABEL), "is_total": F.lit(True), "share": F.lit(1.0)})
-    out = _ordered(groups.unionByName(total), key)
-    return out.withColumn("row_count", F.col("row_count").cast("long"))
+    return _ordered(groups.unionByName(total), key)
 
 
 def category_ranking(with_total: DataFrame, key: str = "Categoria") -> DataFrame:

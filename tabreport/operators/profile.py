@@ -2,7 +2,7 @@
 
 Numeric and temporal statistics of all columns come from a single global
 aggregate (one pass, partial aggregation on every task), then ``stack``
-turns that one row into one row per column. Categorical statistics unpivot
+turns that one row into one row per column. Quartiles are joined to these rows. Categorical statistics unpivot
 the text columns and count ``(column, value)`` pairs, so the work spreads
 over the distinct values instead of one task per column.
 """
@@ -12,7 +12,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     BooleanType,
@@ -23,6 +23,8 @@ from pyspark.sql.types import (
 )
 
 from tabreport.functions.dates import MICROS_PER_DAY, from_micros, to_micros
+from tabreport.operators.quantiles import exact_quantiles
+from tabreport.operators.repair import mean_micros
 
 QUARTILES = (0.25, 0.5, 0.75)
 
@@ -48,10 +50,14 @@ def kinds(df: DataFrame) -> dict[str, str]:
     return {f.name: column_kind(f.dataType) for f in df.schema.fields}
 
 
-def _quartiles(c: Column, accuracy: int | None) -> Column:
-    if accuracy:
-        return F.percentile_approx(c, list(QUARTILES), accuracy)
-    return F.percentile(c, F.array(*[F.lit(q) for q in QUARTILES]))
+def _quartiles(df: DataFrame, columns: Sequence[str], accuracy: int | None) -> DataFrame:
+    """``column_name`` and ``quantiles`` (p25, p50, p75) of each column that has a value."""
+    if not accuracy:
+        return exact_quantiles(df, columns, QUARTILES)
+    one = df.agg(*[F.percentile_approx(F.col(c).cast("double"), list(QUARTILES), accuracy).alias(f"q{i}")
+                   for i, c in enumerate(columns)])
+    args = [x for i, c in enumerate(columns) for x in (F.lit(c), F.col(f"q{i}"))]
+    return one.select(F.stack(F.lit(len(columns)), *args).alias("column_name", "quantiles"))
 
 
 def profile_numeric(df: DataFrame, columns: Sequence[str] | None = None,
@@ -59,26 +65,20 @@ def profile_numeric(df: DataFrame, columns: Sequence[str] | None = None,
     """count, mean, std (sample), min, p25, p50, p75, max per numeric column.
 
     Quartiles interpolate linearly between order statistics; ``accuracy``
-    switches them to ``percentile_approx`` for very large tables.
+    switches them to ``percentile_approx``.
     """
     if columns is None:
         columns = [c for c, k in kinds(df).items() if k == "numeric"]
-    aggs = []
+    aggs, args = [], [F.lit(len(columns))]
     for i, c in enumerate(columns):
         x = F.col(c).cast("double")
-        q = _quartiles(x, accuracy)
-        aggs += [
-            F.count(x).alias(f"c{i}"), F.avg(x).alias(f"m{i}"), F.stddev_samp(x).alias(f"s{i}"),
-            F.min(x).alias(f"lo{i}"), F.max(x).alias(f"hi{i}"), q.alias(f"q{i}"),
-        ]
-    one = df.agg(*aggs)
-    args: list[Column] = [F.lit(len(columns))]
-    for i, c in enumerate(columns):
-        q = F.col(f"q{i}")
-        args += [F.lit(c), F.col(f"c{i}"), F.col(f"m{i}"), F.col(f"s{i}"), F.col(f"lo{i}"),
-                 q.getItem(0).cast("double"), q.getItem(1).cast("double"),
-                 q.getItem(2).cast("double"), F.col(f"hi{i}")]
-    return one.select(F.stack(*args).alias("column_name", *NUMERIC_FIELDS))
+        aggs += [F.count(x).alias(f"c{i}"), F.avg(x).alias(f"m{i}"), F.stddev_samp(x).alias(f"s{i}"),
+                 F.min(x).alias(f"lo{i}"), F.max(x).alias(f"hi{i}")]
+        args += [F.lit(c), *[F.col(f"{name}{i}") for name in ("c", "m", "s", "lo", "hi")]]
+    rows = df.agg(*aggs).select(F.stack(*args).alias("column_name", "count", "mean", "std", "min", "max"))
+    q = F.col("quantiles")
+    return rows.join(_quartiles(df, columns, accuracy), "column_name", "left").withColumns(
+        {"p25": q[0], "p50": q[1], "p75": q[2]}).select("column_name", *NUMERIC_FIELDS)
 
 
 def profile_dispersion(numeric: DataFrame) -> DataFrame:
@@ -119,28 +119,21 @@ def profile_temporal(df: DataFrame, as_of: dt.datetime, columns: Sequence[str] |
     if columns is None:
         columns = [c for c, k in kinds(df).items() if k == "timestamp"]
     as_of_us = to_micros(F.lit(as_of).cast("timestamp"))
-    aggs = []
-    for i, c in enumerate(columns):
-        m = to_micros(F.col(c))
-        aggs += [
-            F.count(m).alias(f"c{i}"),
-            F.sum(m.cast("decimal(38,0)")).alias(f"sum{i}"),
-            F.min(m).alias(f"lo{i}"), F.max(m).alias(f"hi{i}"),
-            _quartiles(m.cast("double"), accuracy).alias(f"q{i}"),
-            F.avg(F.floor((as_of_us - m) / F.lit(MICROS_PER_DAY))).alias(f"age{i}"),
-        ]
-    one = df.agg(*aggs)
-    args: list[Column] = [F.lit(len(columns))]
+    micros = df.select(*[to_micros(F.col(c)).alias(c) for c in columns])
+    aggs, args = [], [F.lit(len(columns))]
     for i, c in enumerate(columns):
-        n = F.col(f"c{i}").cast("decimal(38,0)")
-        total = F.col(f"sum{i}")
-        mean = F.when(n > 0, ((total - F.pmod(total, n)) / n).cast("long"))
-        q = F.col(f"q{i}")
-        args += [F.lit(c), F.col(f"c{i}"), from_micros(mean), from_micros(F.col(f"lo{i}")),
-                 from_micros(F.floor(q.getItem(0))), from_micros(F.floor(q.getItem(1))),
-                 from_micros(F.floor(q.getItem(2))), from_micros(F.col(f"hi{i}")),
-                 F.col(f"age{i}").cast("double")]
-    return one.select(F.stack(*args).alias("column_name", *TEMPORAL_FIELDS))
+        m = F.col(c)
+        aggs += [F.count(m).alias(f"c{i}"), mean_micros(m).alias(f"mean{i}"),
+                 F.min(m).alias(f"lo{i}"), F.max(m).alias(f"hi{i}"),
+                 F.avg(F.floor((as_of_us - m) / F.lit(MICROS_PER_DAY))).cast("double").alias(f"age{i}")]
+        args += [F.lit(c), F.col(f"c{i}"), *[from_micros(F.col(f"{name}{i}")) for name in ("mean", "lo", "hi")],
+                 F.col(f"age{i}")]
+    rows = micros.agg(*aggs).select(F.stack(*args).alias(
+        "column_name", "count", "ts_mean", "ts_min", "ts_max", "mean_age_days"))
+    quartiles = _quartiles(micros, columns, accuracy)
+    return rows.join(quartiles, "column_name", "left").withColumns({
+        name: from_micros(F.floor(F.col("quantiles")[i])) for i, name in enumerate(("ts_p25", "ts_p50", "ts_p75"))
+    }).select("column_name", *TEMPORAL_FIELDS)
 
 
 def profile_table(df: DataFrame, as_of: dt.datetime, accuracy: int | None = None,

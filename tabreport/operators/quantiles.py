@@ -1,7 +1,8 @@
-"""Exact medians of epoch microseconds with bounded memory per task.
+"""Exact medians and quantiles with bounded memory per task.
 
 ``percentile`` keeps every distinct value of a group in one task at its final
-merge. For a whole-table median of timestamps this selects by rank instead:
+merge. :func:`exact_quantiles` ranks only the values near each quantile. For a
+whole-table median of timestamps :func:`exact_median_micros` selects by day:
 
 1. count rows per day (one row per calendar day, bounded by the date range);
 2. a running count over those days finds the day(s) holding the two middle ranks;
@@ -16,6 +17,8 @@ instead of recomputing the input.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -73,3 +76,81 @@ def exact_median_micros(df: DataFrame, micros: Column, bucket: int = MICROS_PER_
 def median_of_materialized(narrow: DataFrame, micros: Column) -> DataFrame:
     """Exact median (one row, ``median``) of a materialized column, by rank selection."""
     return exact_median_micros(narrow, micros, materialized=True)
+
+
+# Cut points that split the distinct values of a group into buckets of similar size.
+CUTS = tuple(i / 64 for i in range(1, 64))
+
+
+def exact_quantiles(df: DataFrame, columns: Sequence[str], probabilities: Sequence[float],
+                    by: Sequence[str] = ()) -> DataFrame:
+    """Exact quantiles with linear interpolation, per group and column.
+
+    One row per group of ``by`` and column with a non-null value: the group keys (null is a
+    group), ``column_name`` and ``quantiles`` (one double per probability).
+
+    Equal values are counted first. A sketch then cuts each group's distinct values into
+    buckets; exact bucket counts tell which buckets hold the wanted ranks, and only those are
+    sorted. The cuts decide how even the buckets are, not the result, and no task holds a
+    whole group.
+    """
+    keys = F.struct(*[F.col(b) for b in by], F.col("__column"))
+    cells = df.select(*by, *[F.col(c).cast("double").alias(f"__v{i}") for i, c in enumerate(columns)])
+    pairs = F.explode(F.array(*[
+        F.struct(F.lit(c).alias("name"), F.col(f"__v{i}").alias("x")) for i, c in enumerate(columns)]))
+    cells = cells.select(*by, pairs.alias("__pair")).where("__pair.x is not null").withColumn(
+        "__column", F.col("__pair.name"))
+    values = materialize(cells.groupBy(keys.alias("g"), F.col("__pair.x").alias("x"))
+                         .agg(F.count(F.lit(1)).alias("n")))
+    # The sketch may differ when it is computed again, so its cuts are kept.
+    cuts = materialize(values.groupBy("g").agg(
+        F.percentile_approx("x", list(CUTS), 1000).alias("cuts"), F.sum("n").alias("total"))
+        .select(F.col("g").alias("of"), "cuts", "total"))
+    dealt = values.join(cuts, F.col("g") == F.col("of")).select(
+        "g", "x", "n", "total", F.size(F.filter("cuts", lambda c: c < F.col("x"))).alias("bucket"))
+
+    places = [(F.col("total") - 1) * F.lit(float(p)) for p in probabilities]
+    ranks = [r for place in places for r in (F.floor(place), F.ceil(place))]
+
+    def holds(rank: Column) -> Column:
+        return (F.col("before") <= rank) & (rank < F.col("before") + F.col("n"))
+
+    def holds_any() -> Column:
+        return F.exists(F.array(*ranks), holds)
+
+    earlier = Window.partitionBy("g").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
+    buckets = dealt.groupBy("g", "bucket", "total").agg(F.sum("n").alias("n")).withColumn(
+        "before", F.coalesce(F.sum("n").over(earlier), F.lit(0)))
+    wanted = buckets.where(holds_any()).select(
+        F.col("g").alias("of"), F.col("bucket").alias("b"), F.col("before").alias("start"))
+    below = Window.partitionBy("g", "bucket").orderBy("x").rowsBetween(Window.unboundedPreceding, -1)
+    near = dealt.join(wanted, (F.col("g") == F.col("of")) & (F.col("bucket") == F.col("b"))).withColumn(
+        "before", F.col("start") + F.coalesce(F.sum("n").over(below), F.lit(0)))
+    found = near.where(holds_any()).groupBy("g", "total").agg(
+        *[F.max(F.when(holds(r), F.col("x"))).alias(f"r{i}") for i, r in enumerate(ranks)])
+    results = []
+    for i, place in enumerate(places):
+        low, high = F.col(f"r{2 * i}"), F.col(f"r{2 * i + 1}")
+        part = place - F.floor(place)
+        results.append(F.when(low == high, low).otherwise(low * (1 - part) + high * part))
+    return found.select(*[F.col("g")[b].alias(b) for b in by], F.col("g")["__column"].alias("column_name"),
+                        F.array(*results).alias("quantiles"))
+
+
+def exact_medians(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+    """One row per group with a value in some column (without ``by`` always one row): the keys
+    and ``X_median`` of each column."""
+    long = exact_quantiles(df, columns, [0.5], by)
+    return long.groupBy(*by).agg(*[
+        F.max(F.when(F.col("column_name") == c, F.col("quantiles")[0])).alias(f"{c}_median") for c in columns])
+
+
+def join_groups(left: DataFrame, right: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Left join of two tables with one row per group, where null keys are equal; without
+    ``by`` both have one row."""
+    if not by:
+        return left.crossJoin(right)
+    names = {b: f"__{b}" for b in by}
+    right = right.withColumnsRenamed(names)
+    same = [left[b].eqNullSafe(right[n]) for b, n in names.items()]
+    return left.join(right, same, "left").drop(*names.values())

@@ -15,7 +15,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabreport.functions.dates import from_micros, to_micros
-from tabreport.operators.quantiles import materialize, median_of_materialized
+from tabreport.operators.quantiles import (
+    exact_medians,
+    join_groups,
+    materialize,
+    median_of_materialized,
+)
 
 POLICIES = ("none", "drop", "median", "mean", "const")
 FILL_MODES = ("median", "mean", "const")
@@ -23,12 +28,16 @@ SALES_CONST_FILL = dt.datetime(2022, 1, 1, 0, 0, 0)  # a bare date is read as mi
 KPI_CONST_FILL = dt.datetime(2022, 1, 1, 12, 0, 0)  # the KPI job fills at noon
 
 
-def median_micros(micros: Column) -> Column:
-    """Exact median of epoch microseconds, midway between the middle pair, rounded down.
+def with_median_date(groups: DataFrame, rows: DataFrame, date_col: str, by: Sequence[str],
+                     name: str) -> DataFrame:
+    """Add to one row per group the exact median of its rows' dates, midway between the
+    middle pair, rounded down.
 
     Values below 2**53 are exact as doubles, which covers every date to year 2255.
     """
-    return F.floor(F.percentile(micros, F.lit(0.5))).cast("long")
+    micros = rows.select(*by, to_micros(F.col(date_col)).alias("__date"))
+    joined = join_groups(groups, exact_medians(micros, ["__date"], by), by)
+    return joined.withColumn(name, from_micros(F.floor("__date_median"))).drop("__date_median")
 
 
 def mean_micros(micros: Column) -> Column:
@@ -50,8 +59,7 @@ def date_fill_stats(df: DataFrame, date_col: str, by: Sequence[str] = ()) -> Dat
     """Per group (or once): ``valid``, ``missing``, ``median_fill`` and ``mean_fill``.
 
     The whole-table median is selected by rank over bounded histograms
-    (:func:`exact_median_micros`); per-group medians use ``percentile``, whose
-    buffer is bounded by the distinct dates of one group.
+    (:func:`exact_median_micros`), medians per group by :func:`exact_quantiles`.
     """
     m = to_micros(F.col(date_col))
     counts = [
@@ -59,9 +67,8 @@ def date_fill_stats(df: DataFrame, date_col: str, by: Sequence[str] = ()) -> Dat
         F.count_if(F.col(date_col).isNull()).alias("missing"),
     ]
     if by:
-        return df.groupBy(*by).agg(
-            *counts, from_micros(median_micros(m)).alias("median_fill"),
-            from_micros(mean_micros(m)).alias("mean_fill"))
+        groups = df.groupBy(*by).agg(*counts, from_micros(mean_micros(m)).alias("mean_fill"))
+        return with_median_date(groups, df, date_col, by, "median_fill")
     # The input is read twice (counts and median), so its date is materialized once.
     narrow = materialize(df.select(m.alias("__m")))
     m = F.col("__m")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tabreport.functions.dates import from_micros, to_micros
 from tabreport.operators.coerce import add_parsed_dates, type_registrations
 from tabreport.operators.quantiles import materialize, median_of_materialized
-from tabreport.operators.repair import KPI_CONST_FILL, apply_date_policy, lit_ts, median_micros
+from tabreport.operators.repair import KPI_CONST_FILL, apply_date_policy, lit_ts, with_median_date
 from tabreport.plans.report_writer import as_name_value, write_report
 from tabreport.sources.tables import read_table
 
@@ -128,9 +128,9 @@ def registration_kpis_by_file(spark: SparkSession, tables_dir: str) -> DataFrame
     per = typed.groupBy("source_file").agg(
         F.count(F.lit(1)).cast("long").alias("rows_before"),
         F.count_if(d.isNull()).cast("long").alias("nat_before"),
-        from_micros(median_micros(to_micros(d))).alias("fill_value"),
         F.coalesce(F.sum(r), F.lit(0.0)).cast("double").alias("total_revenue"),
     )
+    per = with_median_date(per, typed, "Registration_Date", ["source_file"], "fill_value")
     return per.select(
         "source_file", "rows_before", "nat_before", "fill_value",
         F.col("rows_before").alias("orders"), "total_revenue",

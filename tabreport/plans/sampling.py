@@ -15,7 +15,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tabreport.functions.dates import MICROS_PER_DAY, from_micros, to_micros
-from tabreport.operators.repair import mean_micros, median_micros
+from tabreport.operators.quantiles import materialize, median_of_materialized
+from tabreport.operators.repair import mean_micros
 from tabreport.operators.sampling import flag_k_smallest, seeded_hash
 from tabreport.plans.sales import order_lines_typed, raw_lines
 
@@ -126,15 +127,16 @@ def imputation_error(typed: DataFrame, p: float = BLANK_SHARE, seed: int = DEFAU
     """Mask exactly round(p * v) valid dates, fill them by median and mean of the
     unmasked valid dates, and report the mean absolute error in days."""
     valid = typed.filter(F.col(date_col).isNotNull())
-    masked = mask_dates(valid, p, seed, date_col="__none").withColumn(
-        "__true", F.col(date_col))
-    fills = masked.filter(~F.col("masked")).agg(
-        from_micros(median_micros(to_micros(F.col(date_col)))).alias("median"),
-        from_micros(mean_micros(to_micros(F.col(date_col)))).alias("mean"))
+    # The choice of rows is costly, so the dates are masked once and then read back.
+    masked = materialize(mask_dates(valid, p, seed, date_col="__none").select(
+        to_micros(F.col(date_col)).alias("__true"), "masked"))
+    known = masked.filter(~F.col("masked"))
+    median = median_of_materialized(known, F.col("__true")).select(from_micros(F.col("median")).alias("median"))
+    fills = median.crossJoin(known.agg(from_micros(mean_micros(F.col("__true"))).alias("mean")))
     sample = masked.filter(F.col("masked")).crossJoin(F.broadcast(fills))
 
     def err(mode: str) -> Column:
-        gap = F.abs(to_micros(F.col("__true")) - to_micros(F.col(mode)))
+        gap = F.abs(F.col("__true") - to_micros(F.col(mode)))
         return F.avg(gap / F.lit(float(MICROS_PER_DAY)))
 
     stats = sample.agg(F.count(F.lit(1)).alias("masked"), err("median").alias("median_mae"),

@@ -12,10 +12,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from tabreport.functions.dates import from_micros, to_micros
 from tabreport.functions.numbers import parse_amount
 from tabreport.operators.coerce import add_parsed_dates
-from tabreport.operators.repair import median_micros
+from tabreport.operators.repair import with_median_date
 from tabreport.session import work_dir
 from tabreport.sources.tables import read_table
 from tabreport.sources.uploads import (
@@ -248,8 +247,8 @@ def kpi_per_file(rows: DataFrame, roles: DataFrame, names: DataFrame) -> DataFra
     per = typed.groupBy("file_id").agg(
         F.count(F.lit(1)).cast("long").alias("rows_before"),
         F.count_if(F.col("date").isNull()).cast("long").alias("nat_before"),
-        from_micros(median_micros(to_micros(F.col("date")))).alias("fill"),
         F.coalesce(F.sum(amount), F.lit(0.0)).cast("double").alias("total_revenue"))
+    per = with_median_date(per, typed, "date", ["file_id"], "fill")
     return per.select(
         "file_id", "rows_before", "nat_before",
         F.coalesce(F.date_format("fill", "yyyy-MM-dd HH:mm:ss"), F.lit("")).alias("imputed_value"),

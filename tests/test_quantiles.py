@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tabreport.functions.dates import MICROS_PER_DAY
-from tabreport.operators.quantiles import exact_median_micros
+from tabreport.operators.quantiles import exact_median_micros, exact_medians, exact_quantiles
 
 
 def brute_median(values):
@@ -45,3 +45,34 @@ def test_random_values(spark, seed):
     values += rng.sample(values, min(20, n))
     df = spark.createDataFrame([(v,) for v in values], "x long").repartition(7)
     assert exact_median_micros(df, F.col("x")).first()["median"] == brute_median(values)
+
+
+def quantile(values, p):
+    v = sorted(values)
+    place = (len(v) - 1) * p
+    low = int(place)
+    return v[low] + (v[min(low + 1, len(v) - 1)] - v[low]) * (place - low)
+
+
+def test_quantiles_per_group_equal_a_sorted_list(spark):
+    rng = random.Random(4)
+    rows = [("hot", float(rng.randint(0, 2000)), rng.random()) for _ in range(3000)]
+    rows += [(None, float(i), None) for i in range(7)] + [("one", 5.0, 1.0), ("none", None, None)]
+    rows += [("same", 3.0, 3.0)] * 50
+    df = spark.createDataFrame(rows, "k string, a double, b double").repartition(5)
+    got = {(r["k"], r["column_name"]): r["quantiles"]
+           for r in exact_quantiles(df, ["a", "b"], [0.25, 0.5, 0.75], ["k"]).collect()}
+    expected = {}
+    for k, a, b in rows:
+        for name, x in (("a", a), ("b", b)):
+            if x is not None:
+                expected.setdefault((k, name), []).append(x)
+    assert got.keys() == expected.keys()
+    for key, values in expected.items():
+        assert got[key] == pytest.approx([quantile(values, p) for p in (0.25, 0.5, 0.75)], rel=1e-12)
+
+
+def test_medians_of_an_empty_table(spark):
+    empty = spark.createDataFrame([], "k string, a double")
+    assert exact_medians(empty, ["a"], ["k"]).count() == 0
+    assert exact_medians(empty, ["a"]).first()["a_median"] is None
