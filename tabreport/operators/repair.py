@@ -94,12 +94,13 @@ def fill_value_column(mode: str, const: dt.datetime | None) -> Column:
 
 def apply_date_policy(df: DataFrame, date_col: str, policy: str,
                       const: dt.datetime | None = None, by: Sequence[str] = (),
-                      flag_col: str | None = None) -> DataFrame:
+                      flag_col: str | None = None, stats: DataFrame | None = None) -> DataFrame:
     """Apply a date policy to a typed table.
 
     ``drop`` filters null dates; fill modes replace null dates by the fill value
     of all valid dates (per ``by`` group when given). ``flag_col`` names an
-    optional boolean column that is true where a date was filled.
+    optional boolean column that is true where a date was filled. ``stats`` are the table's
+    :func:`date_fill_stats`, where they are known already.
     """
     if date_col not in df.columns:
         raise ValueError(f"date column {date_col!r} is not in the table")
@@ -115,7 +116,7 @@ def apply_date_policy(df: DataFrame, date_col: str, policy: str,
         fill = fill_value_column("const", const)
         joined = df
     else:
-        stats = date_fill_stats(df, date_col, by).select(
+        stats = (date_fill_stats(df, date_col, by) if stats is None else stats).select(
             *by, fill_value_column(policy, const).alias("__fill"))
         joined = (df.join(stats, on=list(by), how="left") if by
                   else df.crossJoin(F.broadcast(stats)))

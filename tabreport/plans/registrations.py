@@ -7,6 +7,8 @@ with missing amounts counted as zero.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from tabreport.operators.coerce import add_parsed_dates, type_registrations
 from tabreport.operators.quantiles import materialize, median_of_materialized
 from tabreport.operators.repair import KPI_CONST_FILL, apply_date_policy, lit_ts, with_median_date
 from tabreport.plans.report_writer import as_name_value, write_report
+from tabreport.session import output_dir
 from tabreport.sources.tables import read_table
 
 KPI_POLICIES = ("drop", "median", "const")
@@ -106,9 +109,7 @@ def kpi_clean_data(spark: SparkSession, tables_dir: str) -> DataFrame:
 def kpi_report(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Whole KPI job: write ``clean_data`` and ``metrics`` (name/value rows), return the
     median-policy metrics row."""
-    from tabreport.session import work_dir
-
-    out_dir = out_dir or work_dir(spark, "kpi_report")
+    out_dir = out_dir or output_dir(spark, "kpi_report", tables_dir)
     frame = registration_frame(spark, tables_dir)
     metrics = kpi_metrics(frame).filter(F.col("policy") == "median")
     clean = apply_date_policy(frame, "Date", "median")
@@ -136,3 +137,34 @@ def registration_kpis_by_file(spark: SparkSession, tables_dir: str) -> DataFrame
         F.col("rows_before").alias("orders"), "total_revenue",
         F.coalesce(F.try_divide(F.col("total_revenue"), F.col("rows_before")), F.lit(0.0))
         .cast("double").alias("avg_revenue"))
+
+
+def kpi_report_by_policy(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The KPI job under each date policy, so that their effect can be compared.
+
+    Writes ``policy=<name>/clean_data`` and ``metrics`` and returns the clean rows of all
+    policies, with ``imputed`` true where a missing date was filled.
+    """
+    out_dir = out_dir or output_dir(spark, "kpi_report_by_policy", tables_dir)
+    frame = registration_frame(spark, tables_dir)
+    metrics = materialize(kpi_metrics(frame))
+    results = []
+    for policy in KPI_POLICIES:
+        clean = apply_date_policy(frame, "Date", policy, KPI_CONST_FILL, flag_col="imputed")
+        written = write_report(spark, f"{out_dir}/policy={policy}", [
+            ("clean_data", clean),
+            ("metrics", as_name_value(metrics.where(F.col("policy") == policy), KPI_METRIC_NAMES)),
+        ])
+        results.append(written["clean_data"].select(
+            F.lit(policy).alias("policy"), "Date", "Category", "Revenue", "imputed"))
+    return reduce(DataFrame.unionByName, results)
+
+
+def registration_category_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Registrations, missing dates and amounts per category within each uploaded file."""
+    typed = type_registrations(raw_registrations(spark, tables_dir), by=["source_file"])
+    amount = F.coalesce(F.col("Monthly_Income"), F.lit(0.0))
+    return typed.groupBy("source_file", "Category").agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.count_if(F.col("Registration_Date").isNull()).alias("nat_before"),
+        F.sum(amount).alias("total_revenue"), F.avg(amount).alias("avg_revenue"))

@@ -63,3 +63,27 @@ SELECT source_file, count(*)::BIGINT AS rows_before, count_if(d IS NULL)::BIGINT
        (coalesce(sum(coalesce(amount, 0)), 0) / count(*))::DOUBLE AS avg_revenue
 FROM typed GROUP BY source_file
 """
+
+REGISTRATION_CATEGORY_KPIS_SQL = f"""
+WITH flag AS ({day_first_flag('registrations', 'Registration_Date', by='source_file')}),
+typed AS (
+  SELECT r.source_file, {tok('r.Category')} AS Category,
+         {parse_date(clean('r.Registration_Date'), 'flag.day_first')} AS d,
+         coalesce({amount('r.Monthly_Income', False)}, 0) AS amount
+  FROM registrations r JOIN flag ON r.source_file IS NOT DISTINCT FROM flag.source_file)
+SELECT source_file, Category, count(*)::BIGINT AS orders, count_if(d IS NULL)::BIGINT AS nat_before,
+       sum(amount)::DOUBLE AS total_revenue, avg(amount)::DOUBLE AS avg_revenue
+FROM typed GROUP BY source_file, Category
+"""
+
+KPI_REPORT_BY_POLICY_SQL = f"""
+WITH typed AS ({REGISTRATIONS_TYPED_SQL}),
+fills AS (
+  SELECT 'drop' AS policy, NULL::TIMESTAMP AS fill
+  UNION ALL SELECT 'const', TIMESTAMP '2022-01-01 12:00:00'
+  UNION ALL SELECT 'median', make_timestamp(floor(quantile_cont(epoch_us(Registration_Date), 0.5))::BIGINT)
+  FROM typed)
+SELECT policy, coalesce(Registration_Date, fill) AS Date, Category, Monthly_Income AS Revenue,
+       Registration_Date IS NULL AND fill IS NOT NULL AS imputed
+FROM typed CROSS JOIN fills WHERE policy <> 'drop' OR Registration_Date IS NOT NULL
+"""

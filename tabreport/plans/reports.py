@@ -1,13 +1,17 @@
 """Whole jobs that write a set of report tables and return their run metrics.
 
-Outputs go under ``out_dir`` (by default a fresh folder under the session's
-shared checkpoint folder); re-running with the same ``out_dir`` replaces them.
+Outputs go under ``out_dir`` (by default one folder per job and input folder,
+see :func:`tabreport.session.output_dir`); running a job again replaces them.
 The clean table is written first and every summary reads it back, so the raw
 input is parsed once per output rather than once per summary.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Mapping
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -18,11 +22,28 @@ from tabreport.operators.coerce import (
     type_order_lines,
     type_subscribers,
 )
-from tabreport.operators.repair import backfill_revenue
-from tabreport.operators.summaries import product_totals, revenue_by, revenue_overall, top_products
+from tabreport.operators.columns import resolve_column
+from tabreport.operators.quantiles import materialize
+from tabreport.operators.repair import (
+    FILL_MODES,
+    POLICIES,
+    SALES_CONST_FILL,
+    apply_date_policy,
+    backfill_revenue,
+    date_fill_stats,
+    derive_revenue,
+    fill_value_column,
+)
+from tabreport.operators.summaries import (
+    product_totals,
+    revenue_by,
+    revenue_measures,
+    revenue_overall,
+    top_products,
+)
 from tabreport.plans.report_writer import write_manifest, write_tables
 from tabreport.plans.subscribers import AS_OF
-from tabreport.session import work_dir
+from tabreport.session import output_dir
 from tabreport.sources.tables import read_table
 
 PROFILE_METRICS = ("rows_in", "empty_rows", "duplicate_rows", "rows_clean", "day_first", "groups",
@@ -38,11 +59,12 @@ def decide_day_first(raw: DataFrame, column: str) -> bool:
 
 
 def _sales_metrics(kept: DataFrame, quarantined: DataFrame, by: list[str]) -> DataFrame:
+    """Run metrics of the drop policy for each group of ``by``."""
     k = kept.groupBy(*by).agg(F.count(F.lit(1)).alias("rows_final"),
                               F.count_if(F.col("backfilled")).alias("revenue_recalc"),
                               F.coalesce(F.sum("revenue"), F.lit(0.0)).alias("revenue_total"))
     q = quarantined.groupBy(*by).agg(F.count(F.lit(1)).alias("nat_before"))
-    joined = k.join(q, on=by, how="full") if by else k.crossJoin(q)
+    joined = k.join(q, on=by, how="full")
     z = F.lit(0)
     rows_final = F.coalesce(F.col("rows_final"), z)
     nat = F.coalesce(F.col("nat_before"), z)
@@ -58,28 +80,114 @@ def _sales_metrics(kept: DataFrame, quarantined: DataFrame, by: list[str]) -> Da
     )
 
 
-def sales_report(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Drop invalid dates, repair revenue, write the clean table, the quarantine
+SALES_ROLES = {"date": "order_date", "category": "category", "region": "region", "revenue": "revenue"}
+
+
+def bind_sales_columns(raw: DataFrame, names: Mapping[str, str]) -> DataFrame:
+    """Rename the columns that play the sales roles to the names that the sales job uses.
+
+    ``names`` gives a column for any of the roles date, category, region and revenue; a role
+    left out, or a name that the table lacks, is looked up among the usual names. A column
+    that had the job's name without playing the role is kept as ``<name>_unused``.
+    """
+    if unknown := set(names) - set(SALES_ROLES):
+        raise ValueError(f"unknown column roles: {sorted(unknown)}")
+    for role, target in SALES_ROLES.items():
+        found = resolve_column(raw, role, names.get(role))
+        if found and found != target:
+            raw = raw.withColumnsRenamed({target: f"{target}_unused"}).withColumnRenamed(found, target)
+    return raw
+
+
+def write_sales_reports(spark: SparkSession, raw: DataFrame, out_dirs: Mapping[str, str],
+                        columns: Mapping[str, str] | None = None,
+                        const: dt.datetime = SALES_CONST_FILL) -> dict[str, dict[str, DataFrame]]:
+    """Run the sales job once for each date policy in ``out_dirs`` and write its tables there.
+
+    The lines are parsed once for all policies. Revenue is repaired, or derived where the table
+    has no such column. Summaries by category, region or product are left out where the table
+    lacks their columns. Every policy gets the same ``invalid_dates``, with their original text.
+    Returns the written tables by policy.
+    """
+    lines = bind_sales_columns(raw, columns or {})
+    if "order_date" not in lines.columns:
+        raise ValueError("the table has no date column")
+    day_first = decide_day_first(lines, "order_date")
+    typed = type_order_lines(lines, day_first=day_first)
+    has_revenue = "revenue" in lines.columns
+    if not has_revenue and not {"unit_price", "quantity"} <= set(lines.columns):
+        raise ValueError("the table has neither revenue nor unit_price and quantity")
+    if has_revenue and {"unit_price", "quantity"} <= set(lines.columns):
+        typed = backfill_revenue(typed)
+    elif has_revenue:
+        typed = typed.withColumns({"revenue_raw": F.col("revenue"), "backfilled": F.col("revenue").isNull()})
+    else:
+        typed = derive_revenue(typed).withColumns(
+            {"revenue_raw": F.lit(None).cast("double"), "backfilled": F.lit(True)})
+    keep = materialize if len(out_dirs) > 1 else lambda rows: rows  # a single policy reads them once
+    typed = keep(typed)
+    flagged = add_parsed_dates(lines, {"order_date": "__parsed"}, day_first=day_first)
+    invalid = keep(flagged.filter(F.col("__parsed").isNull()).select(*lines.columns))
+    fills = materialize(date_fill_stats(typed, "order_date")) if {"median", "mean"} & set(out_dirs) else None
+
+    results = {}
+    for policy, out_dir in out_dirs.items():
+        clean = apply_date_policy(typed, "order_date", policy, const, flag_col="date_filled", stats=fills)
+        first = write_tables(out_dir, [("clean_data", clean), ("invalid_dates", invalid)])
+        kept = first["clean_data"]
+        tables = [(f"by_{key}", revenue_by(kept, [key])) for key in ("category", "region") if key in kept.columns]
+        tables.append(("overall", revenue_overall(kept)))
+        if {"product_id", "product_name"} <= set(kept.columns):
+            tables.append(("top_products", top_products(product_totals(kept), 50)))
+        counts = kept.agg(F.count_if("backfilled").alias("revenue_recalc"), F.count(F.lit(1)).alias("rows_final"))
+        nat = first["invalid_dates"].agg(F.count(F.lit(1)).alias("nat_before"))
+        label = {"none": F.lit("NONE"), "drop": F.when(F.col("nat_before") > 0, "DROP").otherwise("NONE")}
+        used = F.lit(None).cast("timestamp")
+        metrics = counts.crossJoin(nat)
+        if policy in FILL_MODES:
+            if policy != "const":
+                metrics = metrics.crossJoin(fills.select("median_fill", "mean_fill"))
+            used = fill_value_column(policy, const)
+        rows_in = F.col("rows_final") + (F.col("nat_before") if policy == "drop" else F.lit(0))
+        tables.append(("metrics", metrics.select(
+            rows_in.alias("rows_original"), "nat_before",
+            label.get(policy, F.lit(f"IMPUTE({policy})")).alias("policy"),
+            used.alias("impute_value_used"), "revenue_recalc", "rows_final")))
+        rest = write_tables(out_dir, tables)
+        write_manifest(spark, out_dir, [*first.items(), *rest.items()])
+        results[policy] = first | rest
+    return results
+
+
+def sales_report(spark: SparkSession, tables_dir: str, out_dir: str | None = None, policy: str = "drop",
+                 columns: Mapping[str, str] | None = None) -> DataFrame:
+    """Apply the date policy, repair revenue, write the clean table, the quarantine
     (even when empty) and every summary, and return the run metrics (one row)."""
-    out_dir = out_dir or work_dir(spark, "sales_report")
+    out_dir = out_dir or output_dir(spark, "sales_report", tables_dir)
     raw = read_table(spark, tables_dir, "order_lines")
-    day_first = decide_day_first(raw, "order_date")
-    typed = type_order_lines(raw, day_first=day_first)
-    clean = backfill_revenue(typed.filter(F.col("order_date").isNotNull()))
-    flagged = add_parsed_dates(raw, {"order_date": "__parsed"}, day_first=day_first)
-    invalid = flagged.filter(F.col("__parsed").isNull()).select(*raw.columns)
-    first = write_tables(out_dir, [("clean_data", clean), ("invalid_dates", invalid)])
-    kept, quarantined = first["clean_data"], first["invalid_dates"]
-    metrics = _sales_metrics(kept, quarantined, []).drop("revenue_total")
-    rest = write_tables(out_dir, [
-        ("by_category", revenue_by(kept, ["category"])),
-        ("by_region", revenue_by(kept, ["region"])),
-        ("overall", revenue_overall(kept)),
-        ("top_products", top_products(product_totals(kept), 50)),
-        ("metrics", metrics),
-    ])
-    write_manifest(spark, out_dir, [*first.items(), *rest.items()])
-    return rest["metrics"]
+    return write_sales_reports(spark, raw, {policy: out_dir}, columns)[policy]["metrics"]
+
+
+def sales_report_by_policy(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The sales job under every date policy, to compare what each does to the summaries.
+
+    Returns the category, region and overall summaries of each policy with the number of
+    dates that it filled in each group.
+    """
+    out_dir = out_dir or output_dir(spark, "sales_report_by_policy", tables_dir)
+    raw = read_table(spark, tables_dir, "order_lines")
+    reports = write_sales_reports(spark, raw, {p: f"{out_dir}/policy={p}" for p in POLICIES})
+    parts = []
+    for policy, tables in reports.items():
+        kept = tables["clean_data"]
+        for summary in ("category", "region", "overall"):
+            by = [summary] if summary in kept.columns else []
+            groups = kept.groupBy(*by).agg(*revenue_measures(), F.count_if("date_filled").alias("dates_filled"))
+            parts.append(groups.select(
+                F.lit(policy).alias("policy"), F.lit(summary).alias("summary"),
+                (F.col(summary) if by else F.lit(None).cast("string")).alias("group_key"),
+                "orders", "revenue_total", "revenue_avg", "dates_filled"))
+    return reduce(DataFrame.unionByName, parts)
 
 
 def _top_products_per(kept: DataFrame, by: list[str], k: int = 50) -> DataFrame:
@@ -106,7 +214,7 @@ def sales_report_per_file(spark: SparkSession, tables_dir: str,
     it has. ``metrics`` (one row per file) is also written as an ordinary table
     and returned.
     """
-    out_dir = out_dir or work_dir(spark, "sales_report_per_file")
+    out_dir = out_dir or output_dir(spark, "sales_report_per_file", tables_dir)
     raw = read_table(spark, tables_dir, "order_lines")
     by = ["source_file"]
     typed = type_order_lines(raw, by=by)
@@ -152,7 +260,7 @@ def read_file_report(spark: SparkSession, out_dir: str, source_file: str, table:
 def profile_report(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Coerce, validate, clean, order, profile and group the subscriber export; write
     every report table and return the run metrics (one row)."""
-    out_dir = out_dir or work_dir(spark, "profile_report")
+    out_dir = out_dir or output_dir(spark, "profile_report", tables_dir)
     raw = read_table(spark, tables_dir, "subscribers")
     day_first = decide_day_first(raw, "Fecha_Registro")
     typed = type_subscribers(raw, day_first=day_first)
@@ -208,7 +316,7 @@ def clean_orders_csv_export(spark: SparkSession, tables_dir: str,
     in every file, and return ``rows_written`` counted from the written text."""
     from tabreport.plans.sales import revenue_backfill
 
-    out_dir = out_dir or work_dir(spark, "clean_orders_csv")
+    out_dir = out_dir or output_dir(spark, "clean_orders_csv", tables_dir)
     rows = revenue_backfill(spark, tables_dir).drop("revenue_raw", "backfilled")
     path = f"{out_dir}/clean_orders"
     (rows.write.mode("overwrite")

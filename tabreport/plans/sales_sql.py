@@ -224,3 +224,21 @@ FROM lines GROUP BY source_file
 CLEAN_ORDERS_CSV_EXPORT_SQL = f"""
 WITH r AS ({_BACKFILL}) SELECT count(*)::BIGINT AS rows_written FROM r
 """
+
+SALES_REPORT_BY_POLICY_SQL = f"""
+WITH typed AS ({ORDER_LINES_TYPED_SQL}),
+runs AS (
+  SELECT policy, category, region, coalesce(revenue, unit_price * quantity * (1 - discount)) AS revenue,
+         order_date IS NULL AND (policy = 'const' OR policy IN ('median', 'mean')
+           AND (SELECT count(order_date) FROM typed) > 0) AS filled
+  FROM typed CROSS JOIN (VALUES ('none'), ('drop'), ('median'), ('mean'), ('const')) AS p(policy)
+  WHERE policy <> 'drop' OR order_date IS NOT NULL),
+grouped AS (
+  SELECT policy, 'category' AS summary, category AS group_key, revenue, filled FROM runs
+  UNION ALL SELECT policy, 'region', region, revenue, filled FROM runs
+  UNION ALL SELECT policy, 'overall', NULL, revenue, filled FROM runs)
+SELECT policy, summary, group_key, count(*)::BIGINT AS orders,
+       coalesce(sum(revenue), 0)::DOUBLE AS revenue_total, avg(revenue)::DOUBLE AS revenue_avg,
+       count_if(filled)::BIGINT AS dates_filled
+FROM grouped GROUP BY ALL
+"""

@@ -15,7 +15,7 @@ from pyspark.sql.utils import AnalysisException
 from tabreport.functions.numbers import parse_amount
 from tabreport.operators.coerce import add_parsed_dates
 from tabreport.operators.repair import with_median_date
-from tabreport.session import work_dir
+from tabreport.session import output_dir
 from tabreport.sources.tables import read_table
 from tabreport.sources.uploads import (
     UploadFolder,
@@ -225,7 +225,7 @@ def read_ingested(spark: SparkSession, out_dir: str, table: str) -> DataFrame:
 
 
 def upload_ingest(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    out_dir = out_dir or work_dir(spark, "upload_ingest")
+    out_dir = out_dir or output_dir(spark, "upload_ingest", tables_dir)
     return ingest_folder(spark, uploads_table(spark, tables_dir), out_dir)
 
 

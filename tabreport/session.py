@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -50,8 +51,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     A cluster names a folder every executor can reach; it is read from the
-    session. Only when nothing is set (a local run or a test) is a fresh
-    folder created and registered.
+    session. When nothing is set, a local session gets a fresh folder; on a
+    cluster each machine would write to its own disk, so that is an error.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -59,11 +60,24 @@ def checkpoint_dir(spark: SparkSession) -> str:
         return current.rstrip("/")
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        if not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         configured = tempfile.mkdtemp(prefix="tabreport-ckpt-")
     sc.setCheckpointDir(configured)
     return (sc.getCheckpointDir() or configured).rstrip("/")
 
 
+def output_dir(spark: SparkSession, name: str, tables_dir: str) -> str:
+    """Where a job writes unless told otherwise: one folder for each job and input folder, so
+    that a later run replaces its tables or goes on from them.
+
+    ``spark.tabreport.output.dir`` names the root; by default it is the shared folder.
+    """
+    root = spark.conf.get("spark.tabreport.output.dir", None) or checkpoint_dir(spark)
+    source = hashlib.sha256(tables_dir.rstrip("/").encode()).hexdigest()[:16]
+    return f"{root.rstrip('/')}/tabreport/{name}/{source}"
+
+
 def work_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder for one run's outputs, under the shared folder."""
     base = checkpoint_dir(spark)

@@ -102,9 +102,9 @@ def start_merge(spark: SparkSession, source: str, schema, out_dir: str, checkpoi
 def incremental_clean_orders(spark: SparkSession, tables_dir: str,
                              out_dir: str | None = None) -> DataFrame:
     """Merge the delivered sales lines into the latest-version table; return it."""
-    from tabreport.session import work_dir
+    from tabreport.session import output_dir
 
-    out_dir = out_dir or work_dir(spark, "incremental_clean_orders")
+    out_dir = out_dir or output_dir(spark, "incremental_clean_orders", tables_dir)
     source = f"{tables_dir.rstrip('/')}/order_lines.parquet"
     schema = spark.read.parquet(source).schema
     start_merge(spark, source, schema, out_dir, f"{out_dir}/_checkpoint").awaitTermination()

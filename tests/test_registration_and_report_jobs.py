@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tabreport.plans import registrations, registrations_sql, reports, sales, sales_sql
 from tabreport.plans.report_writer import read_manifest
+from tabreport.session import output_dir
 from tests.conftest import assert_same_rows
 
 CASES = [
@@ -22,6 +23,11 @@ CASES = [
     ("kpi_report", registrations.kpi_report, registrations_sql.KPI_REPORT_SQL),
     ("registration_kpis_by_file", registrations.registration_kpis_by_file,
      registrations_sql.REGISTRATION_KPIS_BY_FILE_SQL),
+    ("registration_category_kpis", registrations.registration_category_kpis,
+     registrations_sql.REGISTRATION_CATEGORY_KPIS_SQL),
+    ("kpi_report_by_policy", registrations.kpi_report_by_policy,
+     registrations_sql.KPI_REPORT_BY_POLICY_SQL),
+    ("sales_report_by_policy", reports.sales_report_by_policy, sales_sql.SALES_REPORT_BY_POLICY_SQL),
     ("sales_report", reports.sales_report, sales_sql.SALES_REPORT_SQL),
     ("sales_report_per_file", reports.sales_report_per_file, sales_sql.SALES_REPORT_PER_FILE_SQL),
     ("clean_orders_csv_export", reports.clean_orders_csv_export,
@@ -34,8 +40,8 @@ def test_job_matches_sql(spark, sf001, name, job, sql):
     assert_same_rows(job(spark, sf001), sql, sf001)
 
 
-@pytest.mark.parametrize("name,job,sql", CASES[:6], ids=[c[0] for c in CASES[:6]])
-def test_kpi_job_matches_sql_on_odd_rows(spark, odd_dir, name, job, sql):
+@pytest.mark.parametrize("name,job,sql", CASES[:9], ids=[c[0] for c in CASES[:9]])
+def test_job_matches_sql_on_odd_rows(spark, odd_dir, name, job, sql):
     assert_same_rows(job(spark, odd_dir), sql, odd_dir)
 
 
@@ -93,3 +99,22 @@ def test_profile_report_without_category_writes_a_note(spark, sf0001):
     note = spark.read.parquet(os.path.join(out, "category_stats")).collect()
     assert len(note) == 1 and "Categoria" in note[0]["note"]
     assert m["groups"] == 0
+
+
+def test_sales_report_binds_columns_and_leaves_out_absent_summaries(spark, tmp_path):
+    # Made-up lines without revenue, region or category; 3 * 10 less 50 % is 15.
+    lines = spark.createDataFrame([("a", "2024-01-02", "10", "3", "0.5"), ("b", "soon", "4", "1", "0")],
+                                  "order_id string, sold string, unit_price string, quantity string, discount string")
+    out = str(tmp_path / "out")
+    written = reports.write_sales_reports(spark, lines, {"median": out}, {"date": "sold"})["median"]
+    assert list(written) == ["clean_data", "invalid_dates", "overall", "metrics"]
+    assert tuple(written["overall"].first()) == (2, 19.0, 9.5)
+    assert [str(r["order_date"]) for r in written["clean_data"].collect()] == ["2024-01-02 00:00:00"] * 2
+    assert [r["order_date"] for r in written["invalid_dates"].collect()] == ["soon"]
+    metrics = written["metrics"].first()
+    assert (metrics["policy"], metrics["nat_before"], metrics["rows_final"]) == ("IMPUTE(median)", 1, 2)
+
+
+def test_each_job_and_input_folder_has_one_output_folder(spark):
+    assert output_dir(spark, "job", "/data/a/") == output_dir(spark, "job", "/data/a")
+    assert output_dir(spark, "job", "/data/a") != output_dir(spark, "job", "/data/b")
