@@ -20,6 +20,7 @@ from tabreport.sources.tables import read_table
 from tabreport.sources.uploads import (
     UploadFolder,
     encoding,
+    marked_utf16,
     normalized_headers,
     text_uploads,
 )
@@ -61,6 +62,12 @@ def upload_rows_read(spark: SparkSession, tables_dir: str) -> DataFrame:
     return folder(spark, tables_dir).rows_read()
 
 
+def utf16_upload_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows of the uploads that carry a UTF-16 mark, read as UTF-16, which is never detected."""
+    marked = uploads_table(spark, tables_dir).where(marked_utf16(F.col("content")))
+    return UploadFolder(marked, chosen_encoding="utf-16").rows_read()
+
+
 def upload_bad_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return folder(spark, tables_dir).bad_lines()
 
@@ -213,12 +220,13 @@ def ingest_folder(spark: SparkSession, uploads: DataFrame, out_dir: str) -> Data
         table = aligned_rows(rows.filter(F.col("kind") == kind).drop("kind"), kind_names, cols)
         table.write.mode("overwrite").parquet(f"{out_dir}/{kind}/batch={batch}")
     f.bad_lines().write.mode("overwrite").parquet(f"{out_dir}/bad_lines/batch={batch}")
+    f.unreadable().write.mode("overwrite").parquet(f"{out_dir}/unreadable/batch={batch}")
     summary.write.mode("overwrite").parquet(f"{out_dir}/summary/batch={batch}")
     return _committed(spark, out_dir).select(*SUMMARY_COLUMNS)
 
 
 def read_ingested(spark: SparkSession, out_dir: str, table: str) -> DataFrame:
-    """A kind table (or ``bad_lines``) restricted to committed batches."""
+    """A kind table (or ``bad_lines``, or ``unreadable`` files and their errors) restricted to committed batches."""
     data = spark.read.option("mergeSchema", True).parquet(f"{out_dir}/{table}")
     committed = spark.read.parquet(f"{out_dir}/summary").select("file_id", "batch")
     return data.join(committed, ["file_id", "batch"], "left_semi")

@@ -56,8 +56,23 @@ def decoded_text(content: Column, enc: Column) -> Column:
     return F.regexp_replace(text, r"^\x{FEFF}", "")
 
 
-def with_text(uploads: DataFrame) -> DataFrame:
-    """Text uploads with ``encoding`` and decoded ``text``."""
+def marked_utf16(content: Column) -> Column:
+    """Whether the bytes start with the byte order mark of UTF-16."""
+    return F.hex(F.substring(content, 1, 2)).isin("FFFE", "FEFF")
+
+
+def with_text(uploads: DataFrame, chosen: str | None = None) -> DataFrame:
+    """Text uploads with ``encoding`` and decoded ``text``.
+
+    ``chosen`` names the encoding of all of them in place of the detected one. Half a UTF-16
+    unit at the end of a file is left out.
+    """
+    if chosen:
+        whole = F.col("content")
+        if chosen.lower().startswith("utf-16"):
+            whole = F.substring(whole, F.lit(1), F.length(whole) - F.length(whole) % 2)
+        text = F.regexp_replace(F.decode(whole, chosen), r"^\x{FEFF}", "")
+        return text_uploads(uploads).withColumns({"encoding": F.lit(chosen.lower()), "text": text})
     t = text_uploads(uploads).withColumn("encoding", encoding(F.col("content")))
     return t.withColumn("text", decoded_text(F.col("content"), F.col("encoding")))
 
@@ -136,8 +151,10 @@ class UploadFolder:
     """
 
     def __init__(self, uploads: DataFrame, dialects: DataFrame | None = None,
-                 records: DataFrame | None = None, workbook: DataFrame | None = None):
+                 records: DataFrame | None = None, workbook: DataFrame | None = None,
+                 chosen_encoding: str | None = None):
         self.uploads = uploads
+        self._chosen_encoding = chosen_encoding
         self._texts: DataFrame | None = None
         self._delimiters: DataFrame | None = None
         self._dialects = dialects
@@ -147,7 +164,7 @@ class UploadFolder:
     @property
     def texts(self) -> DataFrame:
         if self._texts is None:
-            self._texts = with_text(self.uploads)
+            self._texts = with_text(self.uploads, self._chosen_encoding)
         return self._texts
 
     @property
@@ -169,11 +186,18 @@ class UploadFolder:
             self._records = text_records(texts)
         return self._records
 
-    def workbook(self) -> DataFrame:
+    def _decoded_workbooks(self) -> DataFrame:
         if self._workbook is None:
             self._workbook = workbook_records(workbook_uploads(self.uploads))
         return self._workbook
 
+    def workbook(self) -> DataFrame:
+        return self._decoded_workbooks().where("error is null").drop("error")
+
+    def unreadable(self) -> DataFrame:
+        """``file_id`` and ``error`` of the workbooks that cannot be opened."""
+        return self._decoded_workbooks().where("error is not null").select("file_id", "error")
+
     def stage(self, path: str) -> "UploadFolder":
         """Write the decoded pieces under ``path`` and return a folder that reads them."""
         spark = self.uploads.sparkSession
@@ -181,7 +205,7 @@ class UploadFolder:
             "uploads": self.uploads.select("file_id", "file_name"),
             "dialects": self.dialects(),
             "records": self.records(),
-            "workbook": self.workbook(),
+            "workbook": self._decoded_workbooks(),
         }
         for name, df in parts.items():
             df.write.mode("overwrite").parquet(f"{path}/{name}")

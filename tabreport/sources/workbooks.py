@@ -12,6 +12,7 @@ import io
 import posixpath
 import re
 import zipfile
+import zlib
 from collections.abc import Iterator
 from xml.etree import ElementTree as ET
 
@@ -23,7 +24,7 @@ _REL = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}"
 _PKG = "{http://schemas.openxmlformats.org/package/2006/relationships}"
 _REF = re.compile(r"^([A-Z]+)([0-9]+)$")
 
-WORKBOOK_SCHEMA = "file_id long, row_no int, fields array<string>"
+WORKBOOK_SCHEMA = "file_id long, row_no int, fields array<string>, error string"
 
 
 def column_index(letters: str) -> int:
@@ -99,20 +100,26 @@ def _decode_group(pdf: pd.DataFrame) -> pd.DataFrame:
     for file_id, content in zip(pdf["file_id"], pdf["content"]):
         try:
             rows = list(sheet_rows(bytes(content)))
-        except (zipfile.BadZipFile, ET.ParseError, KeyError):
-            rows = []
+        except (zipfile.BadZipFile, zlib.error, ET.ParseError, KeyError, ValueError, RuntimeError,
+                NotImplementedError, EOFError, TypeError) as e:  # damaged, encrypted or missing content
+            out.append((file_id, None, None, f"{type(e).__name__}: {e}"))
+            continue
         if not rows or rows[0][0] != 1:  # row 1 holds the header
             continue
         header_no, header = rows[0]
         width = max(header) if header else 0
-        out.append((file_id, header_no, [header.get(i) for i in range(1, width + 1)]))
+        out.append((file_id, header_no, [header.get(i) for i in range(1, width + 1)], None))
         for r, cells in rows[1:]:
-            out.append((file_id, r, [cells.get(i) for i in range(1, width + 1)]))
-    return pd.DataFrame(out, columns=["file_id", "row_no", "fields"])
+            out.append((file_id, r, [cells.get(i) for i in range(1, width + 1)], None))
+    pdf = pd.DataFrame(out, columns=["file_id", "row_no", "fields", "error"])
+    return pdf.astype({"row_no": "Int32"})
 
 
 def workbook_records(uploads: DataFrame) -> DataFrame:
     """Rows of the first sheet of every workbook upload: ``file_id``, ``row_no``,
-    ``fields`` (one text per header column; the header row itself included)."""
+    ``fields`` (one text per header column; the header row itself included).
+
+    A workbook that cannot be opened gives one row with only ``file_id`` and ``error``.
+    """
     books = uploads.select("file_id", "content")
     return books.groupBy("file_id").applyInPandas(_decode_group, WORKBOOK_SCHEMA)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tabreport.functions.numbers import parse_whole
 from tabreport.plans.sampling import mask_dates
-from tabreport.plans.uploads import ingest_folder
+from tabreport.plans.uploads import ingest_folder, read_ingested, utf16_upload_rows
 from tabreport.session import work_dir
 from tabreport.sources.uploads import detect_delimiters, normalize_name, text_records
 
@@ -47,3 +47,20 @@ def test_copies_of_a_row_are_masked_apart(spark):
     masked = mask_dates(lines, 0.25)
     assert masked.where("masked").count() == 100
     assert masked.where("order_date is null").count() == 100
+
+
+def test_a_damaged_workbook_is_set_aside_with_its_error(spark, tmp_path):
+    uploads = spark.createDataFrame([(1, "a.xlsx", None, 3, b"not a zip"), (2, "b.csv", None, 3, b"a,b\n1,2\n")], SCHEMA)
+    out = str(tmp_path / "out")
+    assert {r["file_id"]: r["rows_read"] for r in ingest_folder(spark, uploads, out).collect()} == {1: 0, 2: 1}
+    (row,) = read_ingested(spark, out, "unreadable").collect()
+    assert row["file_id"] == 1 and row["error"].startswith("BadZipFile")
+
+
+@pytest.mark.parametrize("codec", ["utf-16-le", "utf-16-be"])
+def test_marked_utf16_files_are_read_as_such(spark, tmp_path, codec):
+    text = "\ufeffaño;b\n\"x;y\";NA\n3\n4;5;6\n"
+    files = [(1, "a.csv", None, 3, text.encode(codec)), (2, "b.csv", None, 3, b"a;b\n1;2\n")]
+    spark.createDataFrame(files, SCHEMA).write.parquet(str(tmp_path / "upload_files.parquet"))
+    rows = utf16_upload_rows(spark, str(tmp_path)).orderBy("record_no").collect()
+    assert [tuple(r) for r in rows] == [(1, 1, ["x;y", None]), (1, 2, ["3", None])]
