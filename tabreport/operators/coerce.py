@@ -160,11 +160,12 @@ def type_order_lines(raw: DataFrame, by: Sequence[str] = (), day_first: bool | N
     return parsed.select(*cols)
 
 
-def type_subscribers(raw: DataFrame, day_first: bool | None = None) -> DataFrame:
+def type_subscribers(raw: DataFrame, day_first: bool | None = None,
+                     by: Sequence[str] = ()) -> DataFrame:
     """Typed subscriber export: whole numbers, strict amounts, flags and dates."""
     present = set(raw.columns)
     dates = {"Fecha_Registro": "__fecha_ts"} if "Fecha_Registro" in present else {}
-    parsed = add_parsed_dates(raw, dates, (), day_first)
+    parsed = add_parsed_dates(raw, dates, by, day_first)
     cols: list[Column] = []
     for name in raw.columns:
         c = F.col(name)

@@ -190,7 +190,7 @@ def sales_report_by_policy(spark: SparkSession, tables_dir: str, out_dir: str |
     return reduce(DataFrame.unionByName, parts)
 
 
-def _top_products_per(kept: DataFrame, by: list[str], k: int = 50) -> DataFrame:
+def top_products_per(kept: DataFrame, by: list[str], k: int = 50) -> DataFrame:
     totals = product_totals(kept, keys=[*by, "product_id", "product_name"])
     order = [F.col("revenue_total").desc(), F.col("product_id").asc_nulls_last(),
              F.col("product_name").asc_nulls_last()]
@@ -230,7 +230,7 @@ def sales_report_per_file(spark: SparkSession, tables_dir: str,
         "by_category": revenue_by(kept, [*by, "category"]),
         "by_region": revenue_by(kept, [*by, "region"]),
         "overall": revenue_by(kept, by),
-        "top_products": _top_products_per(kept, by),
+        "top_products": top_products_per(kept, by),
         "metrics": metrics,
     }
     parts = [t.select("source_file", F.lit(name).alias("table"),

@@ -80,37 +80,34 @@ def with_text(uploads: DataFrame, chosen: str | None = None) -> DataFrame:
 def detect_delimiters(texts: DataFrame) -> DataFrame:
     """``file_id`` and ``delimiter`` for every text upload.
 
-    Per candidate: its count on each non-blank line (quoted text removed), its
-    mode (most common non-zero count, ties to the smaller), and its score (lines
-    with exactly that count). The best score wins; ties go to the larger total,
-    then to the earlier candidate. With no candidate at all, comma.
+    Candidates are the delimiters found in the header, the first line that isn't blank, so
+    decimal commas further down don't turn a semicolon file into a comma file. Per candidate:
+    its count on each line (quoted text aside), its mode (most common non-zero count, ties to
+    the smaller), and its score (lines with exactly that count). The best score wins; ties go
+    to the larger total, then to the earlier candidate. Without a candidate, comma.
     """
-    lines = texts.select(
-        "file_id",
-        F.explode(F.split(F.regexp_replace(F.col("text"), _QUOTED, ""), "\n")).alias("line"))
-    lines = lines.withColumn("line", F.regexp_replace("line", "\r$", "")).filter(
-        F.length("line") > 0)
-    cands = F.array(*[F.struct(F.lit(i).alias("idx"), F.lit(d).alias("d"))
+    # A quote stays in place of quoted text, so that a line of nothing else isn't blank.
+    unquoted = F.split(F.regexp_replace(F.col("text"), _QUOTED, '"'), "\n")
+    lines = F.filter(F.transform(unquoted, lambda x: F.regexp_replace(x, "\r$", "")),
+                     lambda x: F.length(x) > 0)
+    split = texts.select("file_id", lines.alias("lines"))
+    known = F.array(*[F.struct(F.lit(i).alias("idx"), F.lit(d).alias("d"))
                       for i, d in enumerate(DELIMITERS)])
-    per_line = lines.select("file_id", "line", F.explode(cands).alias("c")).select(
+    header = F.try_element_at("lines", F.lit(1))
+    found = split.select("file_id", "lines",
+                         F.filter(known, lambda c: F.contains(header, c["d"])).alias("found"))
+    per_line = found.select("file_id", "found", F.explode("lines").alias("line")).select(
+        "file_id", "line", F.explode("found").alias("c")).select(
         "file_id", F.col("c.idx").alias("idx"), F.col("c.d").alias("delimiter"),
         (F.length("line") - F.length(F.replace(F.col("line"), F.col("c.d"), F.lit(""))))
         .alias("cnt"))
-    by_count = per_line.groupBy("file_id", "idx", "delimiter", "cnt").agg(
+    by_count = per_line.where("cnt > 0").groupBy("file_id", "idx", "delimiter", "cnt").agg(
         F.count(F.lit(1)).alias("n"))
-    nz = F.col("cnt") > 0
     per_cand = by_count.groupBy("file_id", "idx", "delimiter").agg(
-        F.max_by(F.when(nz, F.col("n")), F.when(nz, F.struct(F.col("n"), -F.col("cnt"))))
-        .alias("score"),
-        F.sum(F.col("cnt") * F.col("n")).alias("total"),
-    )
+        F.max("n").alias("score"), F.sum(F.col("cnt") * F.col("n")).alias("total"))
     best = per_cand.groupBy("file_id").agg(
-        F.max_by(F.col("delimiter"), F.struct(F.coalesce(F.col("score"), F.lit(0)),
-                                              F.col("total"), -F.col("idx"))).alias("best"),
-        F.max("total").alias("any_total"))
-    detected = best.select("file_id", F.when(F.col("any_total") > 0, F.col("best"))
-                           .otherwise(F.lit(",")).alias("delimiter"))
-    return texts.select("file_id").join(detected, "file_id", "left").select(
+        F.max_by("delimiter", F.struct("score", "total", -F.col("idx"))).alias("delimiter"))
+    return texts.select("file_id").join(best, "file_id", "left").select(
         "file_id", F.coalesce(F.col("delimiter"), F.lit(",")).alias("delimiter"))
 
 
@@ -147,13 +144,15 @@ class UploadFolder:
 
     The decoded pieces (dialects, text records, workbook rows) are computed
     lazily; :meth:`stage` writes them once so that a job with many outputs reads
-    them back instead of decoding every upload again for each output.
+    them back instead of decoding every upload again for each output. ``typed_cells``
+    is passed on to :func:`workbook_records`.
     """
 
     def __init__(self, uploads: DataFrame, dialects: DataFrame | None = None,
                  records: DataFrame | None = None, workbook: DataFrame | None = None,
-                 chosen_encoding: str | None = None):
+                 chosen_encoding: str | None = None, typed_cells: bool = False):
         self.uploads = uploads
+        self._typed_cells = typed_cells
         self._chosen_encoding = chosen_encoding
         self._texts: DataFrame | None = None
         self._delimiters: DataFrame | None = None
@@ -188,7 +187,7 @@ class UploadFolder:
 
     def _decoded_workbooks(self) -> DataFrame:
         if self._workbook is None:
-            self._workbook = workbook_records(workbook_uploads(self.uploads))
+            self._workbook = workbook_records(workbook_uploads(self.uploads), self._typed_cells)
         return self._workbook
 
     def workbook(self) -> DataFrame:

@@ -8,6 +8,7 @@ task holds one workbook at a time.
 
 from __future__ import annotations
 
+import datetime as dt
 import io
 import posixpath
 import re
@@ -24,6 +25,10 @@ _REL = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}"
 _PKG = "{http://schemas.openxmlformats.org/package/2006/relationships}"
 _REF = re.compile(r"^([A-Z]+)([0-9]+)$")
 
+# Built-in number formats that show dates or times; other formats are judged by their letters.
+_DATE_FORMATS = {*range(14, 23), *range(27, 37), *range(45, 48), *range(50, 59)}
+_LITERAL = re.compile(r'"[^"]*"|\\.|_.|\*.|\[[^\]]*\]')  # parts of a format that aren't placeholders
+
 WORKBOOK_SCHEMA = "file_id long, row_no int, fields array<string>, error string"
 
 
@@ -55,6 +60,38 @@ def _shared_strings(z: zipfile.ZipFile) -> list[str]:
     return ["".join(t.text or "" for t in si.iter(f"{_MAIN}t")) for si in root.iter(f"{_MAIN}si")]
 
 
+def _date_styles(z: zipfile.ZipFile) -> set[int]:
+    """Numbers of the cell styles whose number format shows a date or a time."""
+    if "xl/styles.xml" not in z.namelist():
+        return set()
+    root = ET.fromstring(z.read("xl/styles.xml"))
+    dates = set(_DATE_FORMATS)
+    for f in root.iter(f"{_MAIN}numFmt"):
+        code = _LITERAL.sub("", f.get("formatCode", "").split(";")[0]).lower()
+        if "general" not in code and re.search("[ymdhs]", code):
+            dates.add(int(f.get("numFmtId", -1)))
+    styles = root.findall(f"{_MAIN}cellXfs/{_MAIN}xf")
+    return {i for i, xf in enumerate(styles) if int(xf.get("numFmtId", 0)) in dates}
+
+
+def _first_day(z: zipfile.ZipFile) -> dt.datetime:
+    """The date of day number 0: workbooks count from 1900 (with a 29 February) or from 1904."""
+    props = ET.fromstring(z.read("xl/workbook.xml")).find(f"{_MAIN}workbookPr")
+    from_1904 = props is not None and props.get("date1904") in ("1", "true")
+    return dt.datetime(1904, 1, 1) if from_1904 else dt.datetime(1899, 12, 30)
+
+
+def date_cell_text(number: str, first_day: dt.datetime) -> str:
+    """A day number as date and time to the nearest second; the number itself if it is no date."""
+    try:
+        seconds = round(float(number) * 86400)
+        if first_day.year == 1899 and seconds < 60 * 86400:
+            seconds += 86400  # before the 29 February 1900 that never was
+        return (first_day + dt.timedelta(seconds=seconds)).isoformat(" ")
+    except (ValueError, OverflowError):
+        return number
+
+
 def _cell_text(c: ET.Element, shared: list[str]) -> str | None:
     kind = c.get("t")
     if kind == "inlineStr":
@@ -69,11 +106,15 @@ def _cell_text(c: ET.Element, shared: list[str]) -> str | None:
     return v.text
 
 
-def sheet_rows(content: bytes) -> Iterator[tuple[int, dict[int, str]]]:
-    """``(row number, {column index: text})`` for every row of the first sheet with a cell."""
+def sheet_rows(content: bytes, typed: bool = False) -> Iterator[tuple[int, dict[int, str]]]:
+    """``(row number, {column index: text})`` for every row of the first sheet with a cell.
+
+    ``typed`` gives numbers in a date format as dates and boolean cells as true or false.
+    """
     with zipfile.ZipFile(io.BytesIO(content)) as z:
         shared = _shared_strings(z)
         sheet = ET.fromstring(z.read(_first_sheet_path(z)))
+        dates, first_day = (_date_styles(z), _first_day(z)) if typed else (set(), None)
     data = sheet.find(f"{_MAIN}sheetData")
     if data is None:
         return
@@ -89,17 +130,25 @@ def sheet_rows(content: bytes) -> Iterator[tuple[int, dict[int, str]]]:
             next_col = col + 1
             filled = True
             text = _cell_text(c, shared)
+            if text is not None and typed:
+                kind = c.get("t", "n")
+                if kind == "b":
+                    text = "true" if text == "1" else "false"
+                elif kind == "d":
+                    text = text.replace("T", " ").removesuffix("Z")
+                elif kind == "n" and int(c.get("s", 0)) in dates:
+                    text = date_cell_text(text, first_day)
             if text is not None:
                 cells[col] = text
         if filled:
             yield r, cells
 
 
-def _decode_group(pdf: pd.DataFrame) -> pd.DataFrame:
+def _decode_group(pdf: pd.DataFrame, typed: bool) -> pd.DataFrame:
     out = []
     for file_id, content in zip(pdf["file_id"], pdf["content"]):
         try:
-            rows = list(sheet_rows(bytes(content)))
+            rows = list(sheet_rows(bytes(content), typed))
         except (zipfile.BadZipFile, zlib.error, ET.ParseError, KeyError, ValueError, RuntimeError,
                 NotImplementedError, EOFError, TypeError) as e:  # damaged, encrypted or missing content
             out.append((file_id, None, None, f"{type(e).__name__}: {e}"))
@@ -115,11 +164,12 @@ def _decode_group(pdf: pd.DataFrame) -> pd.DataFrame:
     return pdf.astype({"row_no": "Int32"})
 
 
-def workbook_records(uploads: DataFrame) -> DataFrame:
+def workbook_records(uploads: DataFrame, typed: bool = False) -> DataFrame:
     """Rows of the first sheet of every workbook upload: ``file_id``, ``row_no``,
     ``fields`` (one text per header column; the header row itself included).
 
     A workbook that cannot be opened gives one row with only ``file_id`` and ``error``.
+    Numbers are given as written, unless ``typed`` (see :func:`sheet_rows`).
     """
     books = uploads.select("file_id", "content")
-    return books.groupBy("file_id").applyInPandas(_decode_group, WORKBOOK_SCHEMA)
+    return books.groupBy("file_id").applyInPandas(lambda pdf: _decode_group(pdf, typed), WORKBOOK_SCHEMA)
