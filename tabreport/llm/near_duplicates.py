@@ -202,7 +202,8 @@ def near_duplicate_classes(docs: DataFrame, key: str = "doc_id", text: str = "te
     sketches = staged(source.mapInArrow(_sketches, f"key {kind}, node long, sketches array<long>"), "near-duplicate-sketches")
     roots = components(near_duplicate_links(docs, sketches, text))
     keys = sketches.select("key", "node").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    least = keys.where("node <> 0").groupBy("root").agg(F.min("key").alias("class_id"))
+    # Written first: a join with a stored table can split a class that holds many documents.
+    least = staged(keys.where("node <> 0").groupBy("root").agg(F.min("key").alias("class_id")), "near-duplicate-class-ids")
     joined = keys.join(least, "root", "left")
     return joined.select(F.col("key").alias(key), "node", F.when(F.col("node") == 0, F.col("key")).otherwise(F.col("class_id")).alias("class_id"))
 
