@@ -92,14 +92,17 @@ def windows_of(ids: np.ndarray, texts: np.ndarray, end_id: int) -> tuple[np.ndar
 BACK = np.arange(STRIDE)[:, None] - np.arange(-CONTEXT, STRIDE)[None, :]  # places back of each pair
 
 
-def attended(model: Attention, classes: np.ndarray, before: np.ndarray, asked: np.ndarray, seen: np.ndarray, allowed: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Weights of seen places and of the corpus counts for each asked place, their total, queries and keys."""
+def attended(model: Attention, classes: np.ndarray, before: np.ndarray, asked: np.ndarray, seen: np.ndarray, allowed: np.ndarray, some: np.ndarray | slice = slice(None)) -> tuple[np.ndarray, ...]:
+    """Weights of seen places and of the corpus counts for each asked place, their total, queries and keys.
+
+    Later places have no weight. ``allowed`` tells for ``some`` windows which pairs of places count.
+    """
     query = model.query[before[asked]]
     keys = model.before[before[seen]] + model.at[classes[seen]]
     weights = query @ keys.transpose(0, 2, 1)
-    weights += model.distance[np.maximum(BACK, 0)]
+    weights += np.where(BACK > 0, model.distance[np.maximum(BACK, 0)], np.float32(-np.inf))
     np.exp(weights, out=weights)
-    weights *= allowed
+    weights[some] *= allowed
     corpus = np.exp(model.corpus[before[asked]])
     total = weights.sum(axis=2) + corpus
     return weights, corpus, total, query, keys
@@ -125,10 +128,11 @@ def chances(model: Attention, counts: Counts, ids: np.ndarray, texts: np.ndarray
         low, high = max(0, first - CONTEXT), min(len(ids), first + block * STRIDE)
         begin = np.arange(first, high, STRIDE)[:, None]
         asked, seen = np.minimum(begin + np.arange(STRIDE), high - 1), np.clip(begin + np.arange(-CONTEXT, STRIDE), low, high - 1)
-        start = texts[np.searchsorted(texts, asked, "right") - 1]
-        places = begin + np.arange(-CONTEXT, STRIDE)
-        allowed = (places[:, None, :] < (begin + np.arange(STRIDE))[:, :, None]) & (places[:, None, :] >= start[:, :, None])
-        weights, rest, total, _, _ = attended(model, classes, before, asked, seen, allowed)
+        # Only windows that reach over the start of a text have places to hide.
+        cut = np.flatnonzero(texts[np.searchsorted(texts, asked[:, -1], "right") - 1] > begin[:, 0] - CONTEXT)
+        start = texts[np.searchsorted(texts, asked[cut], "right") - 1]
+        allowed = (begin[cut] + np.arange(-CONTEXT, STRIDE))[:, None, :] >= start[:, :, None]
+        weights, rest, total, _, _ = attended(model, classes, before, asked, seen, allowed, cut)
         weights *= short[seen][:, None, :] == short[asked][:, :, None]
         out[first:high] = ((weights.sum(axis=2) + rest * corpus[asked]) / total).ravel()[: high - first]
     return out
