@@ -31,7 +31,7 @@ def test_formats_by_column_name(spark):
 
 
 def test_latin1_safe(spark):
-    texts = ["Ana \u2013 P\u00e9rez", "\u2605 Premium", "B\u00e1sico", "Ba\u0301sico", None]
+    texts = ["Ana – Pérez", "★ Premium", "Básico", "Ba\u0301sico", None]
     df = spark.createDataFrame([(t,) for t in texts], "t string")
     got = [(r[0], r[1]) for r in df.select(latin1_safe(F.col("t")),
                                            non_latin1_count(F.col("t"))).collect()]
