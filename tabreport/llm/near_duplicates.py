@@ -3,8 +3,8 @@
 Each text is a sequence of five-word k-mers, labelled with the number of earlier occurrences. For
 each of ``SKETCHES`` hash functions the two least k-mers are taken and kept in text order, so
 texts agree on a sketch only if they share k-mers in the same order. Texts with a common sketch
-are compared with the first of them by aligning their words; where one doesn't resemble it, its
-group is split by a further sketch and compared again. Links join texts to classes.
+are compared by aligning their words: first with the least of them, which links most copies, then
+with each other unless links already join them. Links join texts to classes.
 
 A pair with a k-mer similarity of 0.8 shares a given sketch with probability 0.64 and misses all
 16 of them once in 10 million times; at 0.6 it is once in 1,300.
@@ -29,6 +29,10 @@ KMER = 5
 SKETCHES = 16
 SIMILARITY = 0.8
 BAND = 1024
+# Texts of a group are compared in blocks of so many bytes; a text counts as TEXT_BYTES more than its words.
+BLOCK_BYTES = 16 << 20
+TEXT_BYTES = 32 << 10
+WORD_BINS = 1024
 MULTIPLIERS = np.random.default_rng(20240701).integers(1, 2**62, SKETCHES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 LAST = np.iinfo(np.uint64).max
 
@@ -164,29 +168,56 @@ def _led(members: DataFrame) -> DataFrame:
     return members.join(groups.select("band", "leader"), "band").where("node <> leader")
 
 
+def unlinked_pairs_alike(roots: np.ndarray, parts: np.ndarray, texts: list[np.ndarray]) -> list[tuple[int, int]]:
+    """Pairs of alike texts that join different ``roots``; texts that pairs already join are not compared.
+
+    If the texts are of two ``parts``, only those of different parts are compared. Texts can't align
+    more words than they have in common, so most pairs are ruled out by their words counted in bins.
+    """
+    sizes, roots, found = np.array([len(x) for x in texts]), np.unique(roots, return_inverse=True)[1], []
+    bins = np.stack([np.bincount(x % WORD_BINS, minlength=WORD_BINS).astype(np.int32) for x in texts])
+    within = (parts == parts[0]).all()
+    for i in range(len(texts) - 1):
+        longer, shorter = np.maximum(sizes[i], sizes[i + 1 :]), np.minimum(sizes[i], sizes[i + 1 :])
+        rest = np.flatnonzero((roots[i + 1 :] != roots[i]) & (within | (parts[i + 1 :] != parts[i])) & (shorter / longer >= SIMILARITY))
+        common = np.minimum(bins[i], bins[i + 1 + rest]).sum(axis=1)
+        for k in (i + 1 + rest[common / longer[rest] >= SIMILARITY]).tolist():
+            if roots[k] != roots[i] and similarity(texts[i], texts[k]) >= SIMILARITY:
+                found.append((i, k))
+                roots[roots == roots[k]] = roots[i]
+    return found
+
+
+def _block_links(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
+    nodes, parts = table["node"].to_numpy(), table["part"].to_numpy()
+    if key[1] != key[2] and (parts == parts[0]).all():  # the other part is empty
+        return pa.table({"a": nodes[:0], "b": nodes[:0]})
+    texts = [np.frombuffer(x, np.uint32) for x in table["words"].to_pylist()]
+    pairs = np.array(unlinked_pairs_alike(table["root"].to_numpy(), parts, texts), np.int64).reshape(-1, 2)
+    return pa.table({"a": nodes[pairs[:, 0]], "b": nodes[pairs[:, 1]]})
+
+
 def near_duplicate_links(docs: DataFrame, sketches: DataFrame, text: str) -> DataFrame:
-    """Links (``a``, ``b``) between texts that are alike; ``sketches``: ``node`` and its ``sketches``."""
+    """Links (``a``, ``b``) that join all texts that are alike and share a sketch; ``sketches``: ``node`` and its ``sketches``."""
     texts = sketches.where("node <> 0").groupBy("node").agg(F.first("sketches").alias("sketches"))
-    members = texts.select("node", F.posexplode("sketches").alias("j", "band"))
-    led = staged(_led(members), "near-duplicate-groups")
+    led = staged(_led(texts.select("node", F.explode("sketches").alias("band"))), "near-duplicate-groups")
     named = led.select("node").union(led.select(F.col("leader"))).distinct()
     source = docs.select(F.struct(F.col(text).cast("string").alias("text")).alias("row"))
-    words = staged(source.mapInArrow(_word_lists, "node long, words binary").join(named, "node", "leftsemi").groupBy("node").agg(F.first("words").alias("words")), "near-duplicate-words")
-    links = None
-    for turn in range(1, SKETCHES + 1):
-        pairs = led.select("node", "leader").distinct().join(words, "node").join(words.select(F.col("node").alias("leader"), F.col("words").alias("other")), "leader")
-        judged = staged(pairs.select("node", "leader", "words", "other").mapInArrow(_alike, "node long, leader long, alike boolean"), "near-duplicate-pairs")
-        found = judged.where("alike").select(F.col("node").alias("a"), F.col("leader").alias("b"))
-        links = found if links is None else links.union(found)
-        if turn == SKETCHES:
-            break
-        # Those unlike the first of their group are grouped anew by this sketch and a further one.
-        apart = led.join(judged.where("not alike"), ["node", "leader"], "leftsemi").join(texts, "node")
-        further = F.element_at("sketches", (F.col("j") + turn) % SKETCHES + 1)
-        led = staged(_led(apart.select("node", "j", F.xxhash64("band", further).alias("band"))), "near-duplicate-groups")
-        if led.isEmpty():
-            break
-    return links
+    lists = source.mapInArrow(_word_lists, "node long, words binary").join(named, "node", "leftsemi").groupBy("node").agg(F.first("words").alias("words"))
+    words = staged(lists.withColumn("size", F.octet_length("words")), "near-duplicate-words")
+    pairs = led.select("node", "leader").distinct().join(words, "node").join(words.select(F.col("node").alias("leader"), F.col("words").alias("other")), "leader")
+    judged = pairs.select("node", "leader", "words", "other").mapInArrow(_alike, "node long, leader long, alike boolean")
+    roots = components(judged.where("alike").select(F.col("node").alias("a"), F.col("leader").alias("b")))
+
+    # The least text of a group is done; the others are compared where links don't join them all.
+    rooted = led.select("node", "band").join(roots, "node", "left").join(words.select("node", "size"), "node")
+    rooted = staged(rooted.select("node", "band", F.coalesce("root", "node").alias("root"), "size"), "near-duplicate-roots")
+    number = F.ceil(F.sum(F.col("size") + TEXT_BYTES) / BLOCK_BYTES).cast("int")
+    several = rooted.groupBy("band").agg(number.alias("parts"), F.min("root").alias("least"), F.max("root").alias("last")).where("least < last")
+    dealt = rooted.join(several.select("band", "parts"), "band").withColumn("part", F.pmod(F.xxhash64("node"), "parts").cast("int"))
+    dealt = dealt.select("node", "root", "band", "part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("other"))
+    blocks = dealt.join(words.select("node", "words"), "node").groupBy("band", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"))
+    return roots.select(F.col("node").alias("a"), F.col("root").alias("b")).union(blocks.applyInArrow(_block_links, "a long, b long"))
 
 
 def near_duplicate_classes(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:

@@ -9,7 +9,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from tabreport.llm import exchange
+from tabreport.llm import exchange, near_duplicates
 from tabreport.llm.benchmark_overlap import find_benchmark_passages
 from tabreport.llm.line_quality import KEEP_ALL, best_labels, judge_documents, learn_line_field
 from tabreport.llm.near_duplicates import aligned_words, near_duplicate_classes, without_near_duplicates
@@ -101,6 +101,22 @@ def test_near_copies_share_a_class_and_one_stays(spark):
     assert near_duplicate_classes(docs.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("block_bytes", [1 << 18, 16 << 20])
+def test_copies_that_resemble_only_their_original_share_its_class(spark, monkeypatch, block_bytes):
+    monkeypatch.setattr(near_duplicates, "BLOCK_BYTES", block_bytes)
+    pick = random.Random(5)
+    base = [f"w{pick.randrange(5000)}" for _ in range(2000)]
+    copies = []
+    for n in range(20):
+        copy = list(base)
+        for start in pick.sample(range(0, 2000, 60), 5):
+            copy[start : start + 60] = [f"new{n}-{start}-{i}" for i in range(len(copy[start : start + 60]))]
+        copies.append(" ".join(copy))
+    docs = frame(spark, [" ".join(base), *copies, "something else"])
+    classes = {r.doc_id: r.class_id for r in near_duplicate_classes(docs).collect()}
+    assert classes == {**dict.fromkeys(range(21), 0), 21: 21}
+
+
 def test_base_counts_and_verdict(spark):
     good = "\n".join(f"Line {i} has plain words that tell something new{i}." for i in range(9))
     table = "\n".join(" | ".join(f"cell{i}{j}" for j in range(9)) for i in range(9))
