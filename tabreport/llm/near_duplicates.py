@@ -28,7 +28,7 @@ from tabreport.llm.words import NOT_SPACE, mixed, powers, whole_windows, window_
 KMER = 5
 SKETCHES = 16
 SIMILARITY = 0.8
-BAND = 1024
+STEP = 256  # words aligned at least before the band moves on
 # Texts of a group are compared in blocks of so many bytes; a text counts as TEXT_BYTES more than its words.
 BLOCK_BYTES = 16 << 20
 TEXT_BYTES = 32 << 10
@@ -98,12 +98,14 @@ def order_sketches(words: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return out
 
 
-def aligned_words(a: np.ndarray, b: np.ndarray, band: int = BAND) -> int:
-    """Words of the longest common subsequence of ``a`` and ``b`` that stays near the diagonal.
+def aligned_words(a: np.ndarray, b: np.ndarray, band: int | None = None) -> int:
+    """Words of the longest common subsequence of ``a`` and ``b``, or of one that stays near the diagonal.
 
     One bit per word of ``a`` holds a row of the alignment; each word of ``b`` updates all bits at
-    once. Only words up to ``band`` places beyond the difference in length are compared.
+    once. With a ``band``, words further apart than that many places beyond the difference in
+    length may be left out.
     """
+    band = max(len(a), len(b)) if band is None else band
     same = min(len(a), len(b))
     differ = np.flatnonzero(a[:same] != b[:same])
     head = int(differ[0]) if len(differ) else same
@@ -113,8 +115,9 @@ def aligned_words(a: np.ndarray, b: np.ndarray, band: int = BAND) -> int:
     a, b = a[: len(a) - tail].tolist(), b[: len(b) - tail].tolist()
     low, high = min(0, len(a) - len(b)) - band, max(0, len(a) - len(b)) + band
     first = last = row = found = 0
-    for at in range(0, len(b), band):
-        upto = min(len(b), at + band)
+    step = max(STEP, high - low)
+    for at in range(0, len(b), step):
+        upto = min(len(b), at + step)
         new_first, new_last = max(first, min(len(a), at + low)), max(last, min(len(a), upto + high))
         gone = new_first - first
         found += gone - (row & ((1 << gone) - 1)).bit_count()
@@ -132,11 +135,15 @@ def aligned_words(a: np.ndarray, b: np.ndarray, band: int = BAND) -> int:
 
 
 def similarity(a: np.ndarray, b: np.ndarray) -> float:
-    """Share of the longer text's words that align with the other's."""
-    longer = max(len(a), len(b))
-    if min(len(a), len(b)) < SIMILARITY * longer:
+    """Share of the longer text's words that align with the other's; below ``SIMILARITY`` it may be too low.
+
+    Words that align are shifted by what is left out before them. Where enough words align, the shorter
+    text leaves out ``band`` words at most, so none is shifted further beyond the difference in length.
+    """
+    longer, shorter = max(len(a), len(b)), min(len(a), len(b))
+    if shorter < SIMILARITY * longer:
         return 0.0
-    return aligned_words(a, b) / longer
+    return aligned_words(a, b, band=shorter - int(SIMILARITY * longer)) / longer
 
 
 def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -85,6 +85,22 @@ def test_alignment_is_the_longest_common_subsequence():
         assert aligned_words(np.array(a, np.uint32), np.array(b, np.uint32)) == longest_common(a, b)
 
 
+def test_similarity_finds_what_is_shifted_far_in_long_texts():
+    common = np.arange(18_500, dtype=np.uint32)
+    before, after = np.arange(20_000, 21_500, dtype=np.uint32), np.arange(30_000, 31_500, dtype=np.uint32)
+    assert near_duplicates.similarity(np.append(before, common), np.append(common, after)) == 0.925
+
+
+def test_similarity_is_exact_where_texts_are_alike():
+    pick = random.Random(8)
+    for _ in range(300):
+        a = [pick.randrange(30) for _ in range(pick.randrange(1, 60))]
+        b = [pick.randrange(30)] * pick.randrange(4) + [x for x in a if pick.random() > 0.1] + [pick.randrange(30)] * pick.randrange(4)
+        share = longest_common(a, b) / max(len(a), len(b))
+        found = near_duplicates.similarity(np.array(a, np.uint32), np.array(b, np.uint32))
+        assert found == share if share >= 0.8 else found < 0.8
+
+
 def test_near_copies_share_a_class_and_one_stays(spark):
     pick = random.Random(2)
     words = [f"w{i}" for i in range(3000)]
