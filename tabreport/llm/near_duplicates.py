@@ -228,10 +228,11 @@ def near_duplicate_links(docs: DataFrame, sketches: DataFrame, text: str) -> Dat
 
 
 def near_duplicate_classes(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """One row per document: its key, ``node`` (hash of its word sequence) and ``class_id``.
+    """One row per document: its key, ``node`` (hash of its word sequence), ``root`` and ``class_id``.
 
     Documents are in one class if they are linked by texts of which at least 80 % of the longer's
-    words align with the other's. ``class_id`` is the least key in the class, null keys aside.
+    words align with the other's. ``root``, the least node of the class, tells classes apart even if keys
+    are null or repeated. ``class_id`` is the least key in the class, null keys aside.
     Texts with the same words are one node. Null and empty texts have ``node`` 0, resemble nothing
     and have their own key as class. ``docs`` is read more than once.
     """
@@ -243,7 +244,7 @@ def near_duplicate_classes(docs: DataFrame, key: str = "doc_id", text: str = "te
     # Written first: a join with a stored table can split a class that holds many documents.
     least = staged(keys.where("node <> 0").groupBy("root").agg(F.min("key").alias("class_id")), "near-duplicate-class-ids")
     joined = keys.join(least, "root", "left")
-    return joined.select(F.col("key").alias(key), "node", F.when(F.col("node") == 0, F.col("key")).otherwise(F.col("class_id")).alias("class_id"))
+    return joined.select(F.col("key").alias(key), "node", "root", F.when(F.col("node") == 0, F.col("key")).otherwise(F.col("class_id")).alias("class_id"))
 
 
 def _with_node(text: str):
@@ -258,7 +259,7 @@ def without_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "t
     """The document with the least key of each class; null and empty texts all stay."""
     classes = near_duplicate_classes(docs, key, text).where("node <> 0")
     order = F.struct(F.col(key).isNull(), F.col(key))
-    kept = classes.groupBy("class_id").agg(F.min_by("node", order).alias("node")).select("node")
+    kept = classes.groupBy("root").agg(F.min_by("node", order).alias("node")).select("node")
     hashed = docs.select(packed(docs)).mapInArrow(_with_node(text), docs.select(packed(docs), F.lit(0).cast("long").alias("node")).schema)
     own = F.struct(F.col("row").getField(key).isNull(), F.col("row").getField(key))
     chosen = hashed.join(kept, "node", "leftsemi").groupBy("node").agg(F.min_by("row", own).alias("row"))

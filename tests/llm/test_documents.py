@@ -117,6 +117,12 @@ def test_near_copies_share_a_class_and_one_stays(spark):
     assert near_duplicate_classes(docs.limit(0)).count() == 0
 
 
+def test_different_texts_stay_if_their_keys_are_null_or_repeated(spark):
+    rows = [(None, "one text"), (None, "another"), (None, "a third"), (7, "the fourth"), (7, "number five"), (7, "number\nfive")]
+    kept = without_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(" ".join(r.text.split()) for r in kept) == ["a third", "another", "number five", "one text", "the fourth"]
+
+
 @pytest.mark.parametrize("block_bytes", [1 << 18, 16 << 20])
 def test_copies_that_resemble_only_their_original_share_its_class(spark, monkeypatch, block_bytes):
     monkeypatch.setattr(near_duplicates, "BLOCK_BYTES", block_bytes)
