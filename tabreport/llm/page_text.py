@@ -25,6 +25,8 @@ SPACE = re.compile(r"[ \t\n\r\f]+")
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 RAW = {"script", "style", "textarea", "title", "iframe", "noembed", "noframes", "xmp"}
 INVISIBLE = {"head", "script", "style", "title", "template", "noscript", "iframe", "noembed", "noframes", "datalist", "object", "audio", "video", "canvas"}
+# What can stand in a head; anything else ends it.
+IN_HEAD = {"base", "basefont", "bgsound", "link", "meta", "title", "style", "script", "noscript", "noframes", "template"}
 SPACED = {"p", "h1", "h2", "h3", "h4", "h5", "h6", "ul", "ol", "dl", "table", "blockquote", "pre", "figure", "hr"}
 BLOCKS = SPACED | {"html", "body", "div", "article", "section", "nav", "aside", "header", "footer", "main", "address", "form", "fieldset", "figcaption", "details", "summary", "li", "dt", "dd", "tr", "td", "th", "thead", "tbody", "tfoot", "caption", "legend", "option", "center"}
 # A start tag closes the named open elements, looking no further out than the second set.
@@ -104,6 +106,8 @@ class Page:
         self.open = [root]
 
     def start(self, name: str, rest: str) -> None:
+        if self.open[-1].name == "head" and name not in IN_HEAD:
+            self.close()
         if name in CLOSES_PARAGRAPH:
             self.end({"p"}, {"table", "td", "th", "button", "object"})
         if name in IMPLIED:
@@ -169,6 +173,8 @@ class Page:
             outer.add(lines, done.name in SPACED and not inner_list)
 
     def text(self, text: str) -> None:
+        if self.open[-1].name == "head" and SPACE.sub("", text):
+            self.close()
         if not self.open[-1].hidden:
             self.open[-1].block.line.append(unescape(text))
 

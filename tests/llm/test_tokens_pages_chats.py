@@ -93,6 +93,12 @@ def test_layout_of_a_page(spark):
     assert [r.text for r in extract_text(pages).orderBy("page_id").collect()] == [None, "", "b"]
 
 
+def test_a_head_ends_where_the_page_begins():
+    head = "<html><head>\n<meta charset=utf-8><title>no</title>\n<noscript><img alt=no></noscript><template><p>no</template>"
+    for page in ("<body><p>seen</body>", "<div>seen</div>", "seen", "</head><body>seen", "<img alt=seen>"):
+        assert visible_text(head + page) == "seen"
+
+
 def test_replies_are_linked_to_what_they_quote(spark):
     rows = [(1, 0, "Hello there\nsecond line"), (1, 1, "> hello   THERE\nsure"), (1, 2, "other"), (1, 3, ">> hello there\n> sure\nok"), (1, 3, None), (None, 1, "> a"), (2, 2, "> unknown\nz")]
     messages = spark.createDataFrame(rows, "conv_id int, turn int, text string")
