@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tabreport.session import checkpoint_dir, output_dir
 from tabreport.streaming.sources import read_parquet_stream
 
 DATA_COLUMNS = ("order_id", "order_date", "customer_id", "region", "product_id", "product_name",
@@ -99,17 +100,44 @@ def start_merge(spark: SparkSession, source: str, schema, out_dir: str, checkpoi
     return writer.start()
 
 
+def deliveries(lines: DataFrame) -> DataFrame:
+    """Each ``source_file`` and ``loaded_at`` with the number of its lines and a checksum of them."""
+    content = F.xxhash64(*LINE_COLUMNS, *[F.col(c).isNull() for c in LINE_COLUMNS])
+    return lines.groupBy("source_file", "loaded_at").agg(
+        F.count(F.lit(1)).alias("lines"), F.sum(content.cast("decimal(20,0)")).alias("checksum"))
+
+
+def merge_new_deliveries(spark: SparkSession, lines: DataFrame, out_dir: str) -> None:
+    """Merge the lines of all deliveries that are new or changed since they were last merged.
+
+    What was merged is recorded by delivery in ``merged``, so it doesn't matter which Parquet
+    files hold the lines. A delivery is recorded last; after a stop it is merged again.
+    """
+    found = deliveries(lines)
+    recorded = _snapshots(spark, f"{out_dir}/merged")
+    if recorded:
+        merged = spark.read.parquet(*[f"{out_dir}/merged/batch_id={i}" for i in recorded])
+        found = found.join(merged, [found[c].eqNullSafe(merged[c]) for c in found.columns],
+                           "leftanti")
+    checkpoint_dir(spark)
+    new = found.checkpoint()
+    snapshots = _snapshots(spark, f"{out_dir}/target")
+    if snapshots and new.isEmpty():
+        return
+    batch_id = max(snapshots, default=-1) + 1
+    keys = [lines[c].eqNullSafe(new[c]) for c in ("source_file", "loaded_at")]
+    merge_batch(spark, lines.join(new, keys, "leftsemi"), batch_id, out_dir)
+    new.write.mode("overwrite").parquet(f"{out_dir}/merged/batch_id={batch_id}")
+
+
 def incremental_clean_orders(spark: SparkSession, tables_dir: str,
                              out_dir: str | None = None) -> DataFrame:
     """Merge the delivered sales lines into the latest-version table; return it."""
-    from tabreport.session import output_dir
-
     out_dir = out_dir or output_dir(spark, "incremental_clean_orders", tables_dir)
-    source = f"{tables_dir.rstrip('/')}/order_lines.parquet"
-    schema = spark.read.parquet(source).schema
-    start_merge(spark, source, schema, out_dir, f"{out_dir}/_checkpoint").awaitTermination()
+    lines = spark.read.parquet(f"{tables_dir.rstrip('/')}/order_lines.parquet")
+    merge_new_deliveries(spark, lines, out_dir)
     return read_merged(spark, out_dir)
 
 
 __all__ = ["incremental_clean_orders", "latest_with_versions",
-           "merge_batch", "read_merged", "start_merge"]
+           "merge_batch", "merge_new_deliveries", "read_merged", "start_merge"]

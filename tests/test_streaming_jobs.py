@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from tabreport.plans import sales
@@ -73,3 +74,14 @@ def test_merge_over_deliveries_equals_one_pass_and_is_idempotent(spark, sf0001):
     merge.merge_batch(spark, lines, 10_000, out)
     again = merge.read_merged(spark, out)
     assert again.exceptAll(got).count() == 0 and got.exceptAll(again).count() == 0
+
+
+def test_lines_added_to_a_replaced_file_are_merged(spark, sf0001):
+    table = pq.read_table(os.path.join(sf0001, "order_lines.parquet"))
+    tables, out = tempfile.mkdtemp(prefix="tables-"), tempfile.mkdtemp(prefix="merge-")
+    for rows in (len(table) // 3, len(table), len(table)):
+        pq.write_table(table.slice(0, rows), os.path.join(tables, "order_lines.parquet"))
+        got = merge.incremental_clean_orders(spark, tables, out)
+        expected = merge.latest_with_versions(sales.raw_lines(spark, tables))
+        assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
+    assert len(os.listdir(os.path.join(out, "target"))) == 2  # the third run found nothing new
