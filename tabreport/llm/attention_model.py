@@ -28,9 +28,9 @@ from tabreport.llm.words import LOWER, NOT_SPACE, word_hashes, word_spans
 CLASSES = 2048
 WIDTH = 16
 CONTEXT, STRIDE = 32, 32
-# Attention weights are fitted to windows of at most so many training documents; counts cover all.
-TRAINING_DOCUMENTS = 1000
-TRAINING_WINDOWS = 12_000
+# Attention weights are fitted in so many rounds; each training text takes part in one of them.
+ROUNDS = 12
+RATE = 0.1
 CORPUS_SHARE = 0.7  # of a word's probability that comes from its count in the corpus
 END_HASH = np.uint64(1)
 
@@ -77,16 +77,16 @@ class Attention(NamedTuple):
     corpus: np.ndarray  # score of the corpus counts
 
 
-def windows_of(ids: np.ndarray, texts: np.ndarray, end_id: int) -> tuple[np.ndarray, ...]:
+def windows_of(begin: np.ndarray, size: int, texts: np.ndarray) -> tuple[np.ndarray, ...]:
     """Places asked for (windows, STRIDE) and seen (windows, CONTEXT + STRIDE), and which pairs are allowed.
 
-    ``texts``: where each text begins in ``ids``. A place sees earlier ones of its own text.
+    ``begin``: first place of each window among ``size`` subwords; ``texts``: where each text begins.
+    A place sees earlier ones of its own text. Places after the last subword see nothing.
     """
-    begin = np.arange(0, len(ids), STRIDE)[:, None]
-    asked, seen = begin + np.arange(STRIDE), begin + np.arange(-CONTEXT, STRIDE)
-    start = texts[np.searchsorted(texts, np.minimum(asked, len(ids) - 1), "right") - 1]
-    allowed = (seen[:, None, :] < asked[:, :, None]) & (seen[:, None, :] >= start[:, :, None])
-    return np.minimum(asked, len(ids) - 1), np.clip(seen, 0, len(ids) - 1), allowed
+    asked, seen = begin[:, None] + np.arange(STRIDE), begin[:, None] + np.arange(-CONTEXT, STRIDE)
+    start = texts[np.searchsorted(texts, np.minimum(asked, size - 1), "right") - 1]
+    allowed = (seen[:, None, :] < asked[:, :, None]) & (seen[:, None, :] >= start[:, :, None]) & (asked < size)[:, :, None]
+    return np.minimum(asked, size - 1), np.clip(seen, 0, size - 1), allowed
 
 
 BACK = np.arange(STRIDE)[:, None] - np.arange(-CONTEXT, STRIDE)[None, :]  # places back of each pair
@@ -138,37 +138,82 @@ def chances(model: Attention, counts: Counts, ids: np.ndarray, texts: np.ndarray
     return out
 
 
-def fit_attention(counts: Counts, ids: np.ndarray, texts: np.ndarray, end_id: int, windows: int = TRAINING_WINDOWS, rounds: int = 3, rate: float = 0.01) -> Attention:
-    """Fit the attention weights to subwords ``ids`` of training texts by Adam on their likelihood."""
+def first_attention() -> Attention:
     random = np.random.default_rng(7)
-    model = Attention(*[random.normal(0, 0.3, (CLASSES, WIDTH)).astype(np.float32) for _ in range(3)], np.zeros(CONTEXT + STRIDE, np.float32), np.full(CLASSES, 3, np.float32))
-    if not len(ids):
-        return model
+    return Attention(*[random.normal(0, 0.3, (CLASSES, WIDTH)).astype(np.float32) for _ in range(3)], np.zeros(CONTEXT + STRIDE, np.float32), np.full(CLASSES, 3, np.float32))
+
+
+def likelihood_slopes(model: Attention, counts: Counts, ids: np.ndarray, texts: np.ndarray, end_id: int, block: int = 256) -> list[np.ndarray]:
+    """Slopes of the log likelihood of all subwords ``ids`` by the weights of ``model``."""
+    slopes = [np.zeros(x.shape) for x in model]
     classes, before = counts.classes[ids], _classes_before(counts, ids, texts, end_id)
     corpus = corpus_chances(counts, ids, before)
-    asked, seen, allowed = windows_of(ids, texts, end_id)
-    means, squares, n = [np.zeros_like(x) for x in model], [np.zeros_like(x) for x in model], 0
-    chosen = random.permutation(len(asked))[:windows]
-    for _ in range(rounds):
-        for batch in np.array_split(random.permutation(chosen), -(-len(chosen) // 128)):
-            a, s = asked[batch], seen[batch]
-            weights, rest, total, query, keys = attended(model, classes, before, a, s, allowed[batch])
-            weights, rest = weights / total[..., None], rest / total
-            same = ids[s][:, None, :] == ids[a][:, :, None]
-            chance = np.where(same, weights, 0).sum(axis=2) + rest * corpus[a]
-            slope = (weights * (same / chance[..., None] - 1) / a.size).astype(np.float32)
-            by_key = slope.transpose(0, 2, 1) @ query
-            slopes = [np.zeros_like(x) for x in model]
-            np.add.at(slopes[0], before[a], slope @ keys)
-            np.add.at(slopes[1], before[s], by_key)
-            np.add.at(slopes[2], classes[s], by_key)
-            slopes[3] += np.bincount(np.maximum(BACK, 0).ravel(), slope.sum(axis=0).ravel(), len(model.distance)).astype(np.float32)
-            np.add.at(slopes[4], before[a], (rest * (corpus[a] / chance - 1) / a.size).astype(np.float32))
-            n += 1
-            for value, mean, square, x in zip(model, means, squares, slopes, strict=True):
-                mean += 0.1 * (x - mean)
-                square += 0.01 * (x * x - square)
-                value += rate * (mean / (1 - 0.9**n)) / (np.sqrt(square / (1 - 0.99**n)) + 1e-8)
+
+    def add(to: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
+        cells = (rows[..., None] * WIDTH + np.arange(WIDTH)).ravel()
+        to += np.bincount(cells, values.ravel(), to.size).reshape(to.shape)
+
+    for first in range(0, len(ids), block * STRIDE):
+        a, s, allowed = windows_of(np.arange(first, min(len(ids), first + block * STRIDE), STRIDE), len(ids), texts)
+        weights, rest, total, query, keys = attended(model, classes, before, a, s, allowed)
+        weights, rest = weights / total[..., None], rest / total
+        same = ids[s][:, None, :] == ids[a][:, :, None]
+        chance = np.where(same, weights, 0).sum(axis=2) + rest * corpus[a]
+        slope = (weights * (same / chance[..., None] - 1)).astype(np.float32)
+        by_key = slope.transpose(0, 2, 1) @ query
+        add(slopes[0], before[a], slope @ keys)
+        add(slopes[1], before[s], by_key)
+        add(slopes[2], classes[s], by_key)
+        slopes[3] += np.bincount(np.maximum(BACK, 0).ravel(), slope.sum(axis=0).ravel(), len(model.distance))
+        slopes[4] += np.bincount(before[a].ravel(), (rest * (corpus[a] / chance - 1)).ravel(), CLASSES)
+    return slopes
+
+
+class Adam:
+    """Moves the weights of ``model`` in place along slopes scaled by their own size."""
+
+    def __init__(self, model: Attention, rate: float) -> None:
+        self.model, self.rate, self.n = model, rate, 0
+        self.means, self.squares = [np.zeros(x.shape) for x in model], [np.zeros(x.shape) for x in model]
+
+    def step(self, slopes: list[np.ndarray]) -> None:
+        self.n += 1
+        for value, mean, square, x in zip(self.model, self.means, self.squares, slopes, strict=True):
+            mean += 0.1 * (x - mean)
+            square += 0.01 * (x * x - square)
+            value += (self.rate * (mean / (1 - 0.9**self.n)) / (np.sqrt(square / (1 - 0.99**self.n)) + 1e-8)).astype(np.float32)
+
+
+def _slopes(model: Attention, counts: Counts, tokenizer: str, end_id: int):
+    """Sums over a task's texts: slopes of all weights in a row, then the number of subwords."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros(sum(x.size for x in model) + 1)
+        for rows in slices(batches, "text"):
+            tokens = tokens_of(rows.field("text"), tokenizer, end_id)
+            slopes = likelihood_slopes(model, counts, tokens.ids, tokens.pieces[tokens.words][:-1], end_id)
+            sums += np.concatenate([*map(np.ravel, slopes), [len(tokens.ids)]])
+        cells = np.flatnonzero(sums)
+        yield pa.RecordBatch.from_arrays([pa.array(cells), pa.array(sums[cells])], names=["cell", "slope"])
+
+    return run
+
+
+def fit_attention(training: DataFrame, counts: Counts, tokenizer: str, end_id: int, rounds: int = ROUNDS, rate: float = RATE) -> Attention:
+    """Fit the attention weights to all training texts by Adam on their likelihood.
+
+    Texts are dealt to rounds by their hash; the slopes of a round are summed over all tasks.
+    """
+    model = first_attention()
+    steps = Adam(model, rate)
+    for n in range(rounds):
+        some = training.where(F.pmod(F.xxhash64("row.text"), F.lit(rounds)) == n)
+        summed = some.mapInArrow(_slopes(model, counts, tokenizer, end_id), "cell long, slope double").groupBy("cell").agg(F.sum("slope").alias("slope")).toArrow()
+        sums = np.zeros(sum(x.size for x in model) + 1)
+        sums[summed["cell"].to_numpy()] = summed["slope"].to_numpy()
+        if sums[-1]:
+            parts = np.split(sums[:-1] / sums[-1], np.cumsum([x.size for x in model])[:-1])
+            steps.step([x.reshape(y.shape) for x, y in zip(parts, model, strict=True)])
     return model
 
 
@@ -205,16 +250,30 @@ def learn_counts(training: DataFrame, classes: np.ndarray, tokenizer: str, end_i
     return Counts(classes, follows.astype(np.float32), smooth / by_class[classes], (last + 0.5) / (singles + 1))
 
 
-def _sampled_ids(tokenizer: str, end_id: int):
+def _id_counts(vocabulary: int, tokenizer: str, end_id: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros(vocabulary, np.int64)
         for rows in slices(batches, "text"):
-            tokens = tokens_of(rows.field("text"), tokenizer, end_id)
-            at = tokens.pieces[tokens.words]
-            yield pa.RecordBatch.from_arrays([pa.array([tokens.ids[a:b][: 64 * STRIDE].tobytes() for a, b in zip(at[:-1], at[1:], strict=True)], pa.binary())], names=["ids"])
+            sums += np.bincount(tokens_of(rows.field("text"), tokenizer, end_id).ids, minlength=vocabulary)
+        ids = np.flatnonzero(sums)
+        yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(sums[ids])], names=["id", "n"])
 
     return run
 
 
+def frequent_classes(training: DataFrame, tokenizer: str, end_id: int) -> np.ndarray:
+    """Class of each id: the most frequent ids of all training texts have one of their own, others 0."""
+    vocabulary = max(text_encoder(tokenizer).tokenizer.get_vocab_size(), end_id + 1)
+    summed = training.mapInArrow(_id_counts(vocabulary, tokenizer, end_id), "id long, n long").groupBy("id").agg(F.sum("n").alias("n")).toArrow()
+    number = np.zeros(vocabulary, np.int64)
+    number[summed["id"].to_numpy()] = summed["n"].to_numpy()
+    number[end_id] += 1
+    frequent = np.argsort(-number, kind="stable")[: CLASSES - 1]
+    classes = np.zeros(vocabulary, np.int64)
+    classes[frequent] = np.arange(1, len(frequent) + 1)
+    return classes
+
+
 def _word_counts(table: pa.Table) -> pa.Table:
     """For each chunk the count of each of its words over all chunks; and the sums of this part."""
     hashes = [np.frombuffer(x, np.uint64) for x in table["hashes"].to_pylist()]
@@ -235,16 +294,8 @@ def score_documents(docs: DataFrame, held_out: str, tokenizer: str, end_id: int,
     ``docs`` is read more than once; input columns named like a result are replaced.
     """
     training = docs.where(~F.coalesce(F.col(held_out), F.lit(False))).select(F.struct(F.col(text).cast("string").alias("text")).alias("row"))
-    sample = training.orderBy(F.xxhash64("row.text")).limit(TRAINING_DOCUMENTS)
-    found = sample.mapInArrow(_sampled_ids(tokenizer, end_id), "ids binary").toArrow()["ids"].to_pylist()
-    ids = np.frombuffer(b"".join(found), np.int64)
-    vocabulary = max(text_encoder(tokenizer).tokenizer.get_vocab_size(), end_id + 1)
-    frequent = np.argsort(-np.bincount(np.append(ids, end_id), minlength=vocabulary), kind="stable")[: CLASSES - 1]
-    classes = np.zeros(vocabulary, np.int64)
-    classes[frequent] = np.arange(1, len(frequent) + 1)
-    counts = learn_counts(training, classes, tokenizer, end_id)
-    starts = np.cumsum([0, *[len(x) // 8 for x in found]])[:-1]
-    model = fit_attention(counts, ids, starts, end_id)
+    counts = learn_counts(training, frequent_classes(training, tokenizer, end_id), tokenizer, end_id)
+    model = fit_attention(training, counts, tokenizer, end_id)
 
     chunks, parts = exchange.chunked(docs, text)
 

@@ -6,10 +6,11 @@ import math
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from tabreport.llm import token_files
+from tabreport.llm import attention_model, token_files
 from tabreport.llm.attention_model import score_documents
 from tabreport.llm.encoding import tokenizer_file
 from tabreport.llm.page_text import extract_text, visible_text
@@ -85,6 +86,30 @@ def test_base_scores_and_a_model_that_beats_them_on_held_out_texts(spark):
     assert sum(r.score - r.base_score for r in rows if r.held_out) > 0
 
 
+def test_frequent_subwords_late_in_a_long_text_have_their_own_class(spark):
+    training = spark.createDataFrame([(("the " * 3000 + "zebra " * 500,),)], "row struct<text: string>")
+    classes = attention_model.frequent_classes(training, tokenizer_file(), 1)
+    late = attention_model.tokens_of(pa.array(["zebra"]), tokenizer_file(), 1).ids[0]
+    assert 0 < classes[late] < 4
+
+
+def test_slopes_are_those_of_the_likelihood():
+    pick = np.random.default_rng(3)
+    ids, texts = pick.integers(0, 9, 150), np.array([0, 40, 41])
+    follows = pick.random((attention_model.CLASSES, attention_model.CLASSES)).astype(np.float32)
+    counts = attention_model.Counts(np.arange(10), follows, np.ones(10), np.ones(10))
+    model = attention_model.first_attention()
+    value = lambda: np.log(attention_model.chances(model, counts, ids, texts, 9)).sum()
+    slopes = attention_model.likelihood_slopes(model, counts, ids, texts, 9, block=2)
+    for weights, slope in zip(model, slopes, strict=True):
+        at = np.unravel_index(np.argmax(np.abs(slope)), slope.shape)
+        weights[at] += 0.01
+        more = value()
+        weights[at] -= 0.02
+        assert math.isclose((more - value()) / 0.02, slope[at], rel_tol=0.02)
+        weights[at] += 0.01
+
+
 def test_layout_of_a_page(spark):
     html = "<title>no</title><h1>A &amp; b</h1><p>one<br>two <b>three</b><p>four<ul><li>x<li>y</ul><table><tr><th>Name<th>N<tr><td>long name<td>1</table><div style='display:none'>no</div><script>'</p>'</script>end"
     assert visible_text(html) == "A & b\n\none\ntwo three\n\nfour\n\n- x\n- y\n\nName       N\nlong name  1\n\nend"
