@@ -16,6 +16,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -184,14 +185,14 @@ class Adam:
             value += (self.rate * (mean / (1 - 0.9**self.n)) / (np.sqrt(square / (1 - 0.99**self.n)) + 1e-8)).astype(np.float32)
 
 
-def _slopes(model: Attention, counts: Counts, tokenizer: str, end_id: int):
+def _slopes(model: Attention, counts: Broadcast[Counts], tokenizer: str, end_id: int):
     """Sums over a task's texts: slopes of all weights in a row, then the number of subwords."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = np.zeros(sum(x.size for x in model) + 1)
         for rows in slices(batches, "text"):
             tokens = tokens_of(rows.field("text"), tokenizer, end_id)
-            slopes = likelihood_slopes(model, counts, tokens.ids, tokens.pieces[tokens.words][:-1], end_id)
+            slopes = likelihood_slopes(model, counts.value, tokens.ids, tokens.pieces[tokens.words][:-1], end_id)
             sums += np.concatenate([*map(np.ravel, slopes), [len(tokens.ids)]])
         cells = np.flatnonzero(sums)
         yield pa.RecordBatch.from_arrays([pa.array(cells), pa.array(sums[cells])], names=["cell", "slope"])
@@ -199,7 +200,7 @@ def _slopes(model: Attention, counts: Counts, tokenizer: str, end_id: int):
     return run
 
 
-def fit_attention(training: DataFrame, counts: Counts, tokenizer: str, end_id: int, rounds: int = ROUNDS, rate: float = RATE) -> Attention:
+def fit_attention(training: DataFrame, counts: Broadcast[Counts], tokenizer: str, end_id: int, rounds: int = ROUNDS, rate: float = RATE) -> Attention:
     """Fit the attention weights to all training texts by Adam on their likelihood.
 
     Texts are dealt to rounds by their hash; the slopes of a round are summed over all tasks.
@@ -294,8 +295,9 @@ def score_documents(docs: DataFrame, held_out: str, tokenizer: str, end_id: int,
     ``docs`` is read more than once; input columns named like a result are replaced.
     """
     training = docs.where(~F.coalesce(F.col(held_out), F.lit(False))).select(F.struct(F.col(text).cast("string").alias("text")).alias("row"))
-    counts = learn_counts(training, frequent_classes(training, tokenizer, end_id), tokenizer, end_id)
-    model = fit_attention(training, counts, tokenizer, end_id)
+    # Sent once for all rounds and for scoring.
+    shared = docs.sparkSession.sparkContext.broadcast(learn_counts(training, frequent_classes(training, tokenizer, end_id), tokenizer, end_id))
+    model = fit_attention(training, shared, tokenizer, end_id)
 
     chunks, parts = exchange.chunked(docs, text)
 
@@ -315,10 +317,9 @@ def score_documents(docs: DataFrame, held_out: str, tokenizer: str, end_id: int,
     answers = chunks.groupBy("chunk").applyInArrow(send_words, exchange.SENT).groupBy("part").applyInArrow(_word_counts, "part int, chunk long, counts binary, total long, distinct long")
     answers = staged(answers, "word-counts")
     total, distinct = answers.groupBy("part").agg(F.first("total").alias("total"), F.first("distinct").alias("distinct")).agg(F.coalesce(F.sum("total"), F.lit(0)), F.coalesce(F.sum("distinct"), F.lit(0))).first()
-    shared = docs.sparkSession.sparkContext.broadcast((model, counts))
 
     def score(table: pa.Table, answers: pa.Table) -> pa.Table:
-        model, counts = shared.value
+        counts = shared.value
         rows = table["row"].combine_chunks()
         tokens = tokens_of(rows.field(text), tokenizer, end_id)
         values = exchange.distinct(np.append(tokens.hashes, END_HASH))[0]
