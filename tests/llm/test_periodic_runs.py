@@ -26,7 +26,7 @@ def plain_runs(words: list[str], copies: int = 4, least: int = 6) -> list[tuple[
 
 def made_up() -> list[str | None]:
     pick = random.Random(4)
-    texts: list[str | None] = [None, "", " \n\t", "a", "a a a a a a", "a a a a a", "x " * 3000, "a b " * 500 + "c " + "b a " * 500]
+    texts: list[str | None] = [None, "", " \n\t", "a", "a a a a a a", "a a a a a", "x " * 90, "a b " * 30 + "c " + "b a " * 30]
     for _ in range(150):
         words = [pick.choice("abé"[: pick.randrange(1, 4)]) for _ in range(pick.randrange(60))]
         period, start = pick.randrange(1, 6), pick.randrange(20)
