@@ -32,9 +32,9 @@ from tokenizers import Tokenizer
 from tabreport.llm.rows import packed, slices, unpacked
 from tabreport.llm.staging import staged
 
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 8 << 20
 BLOCK_DOCS = 1 << 16
-KNOWN_WORDS = 600_000
+KNOWN_WORDS = 250_000
 WORDS_AT_ONCE = 2000
 ROWS_AT_ONCE = 20_000
 # How byte-level vocabularies split a text into words before they merge.
