@@ -1,31 +1,36 @@
 """Byte-level BPE in Spark's own functions: texts to token ids and back to bytes.
 
-A text is split into words, and a word is encoded by a fold: it starts as the ids of its bytes, and
-each step joins the neighbours whose merge has the lowest rank, looked up in a constant map of
-ranks. The most frequent words of the corpus are encoded once and looked up by all texts; the rest
-are encoded where they stand. Decoding joins the byte pieces of the ids.
+A text is split into words, and a word is encoded by a fold: it starts as one symbol for each of its
+bytes, and every step joins the two neighbours whose merge has the lowest rank, found in a constant
+map of ranks. A symbol is a character whose code point stands for the id, so a word's state is a
+short string. The most frequent words of the corpus are encoded once and looked up by all texts;
+other words are encoded where they stand. Decoding joins the byte pieces of the ids.
 """
 
 from __future__ import annotations
 
 import base64
+import json
+import math
 from collections.abc import Callable, Iterable
+from zlib import crc32
 
 import numpy as np
-import pyarrow as pa
 import tiktoken
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabreport.llm.rows import packed, unpacked
 from tabreport.llm.staging import staged
 
-WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+# How a text is split into words; L and N stand for letters and numbers.
+WORDS = r"(?U)'s|'t|'re|'ve|'m|'ll|'d| ?[L]+| ?[N]+| ?[^\sLN]+|\s+(?!\S)|\s+"
 KNOWN_WORDS = 200_000
 KNOWN_BYTES = 64
-WORD_BUCKETS = 131_071
-PAIR_BUCKETS = 65_521
-EDGE = -1  # stands on both sides of a word and merges with nothing
+BUCKET_KEYS = 4
+FIRST = 0x10000  # the symbol of id 0; ids follow in order
+EDGE = "\x01"  # stands on both sides of a word and merges with nothing
+NO_MERGE = "\U0010ffff"  # greater than any symbol
 
 
 def read_ranks(path: str) -> list[bytes]:
@@ -35,59 +40,104 @@ def read_ranks(path: str) -> list[bytes]:
     return [ranks[i] for i in range(len(ranks))]
 
 
-def let(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)`` with ``value`` computed once."""
-    return F.transform(F.array(value), use)[0]
+def character_ranges(kind: str) -> str:
+    """All characters of a Unicode class as ranges, by the tables of the tiktoken library."""
+    every = "".join(chr(i) for i in range(0x110000) if not 0xD800 <= i < 0xE000)
+    found = tiktoken.Encoding(kind, pat_str=kind, mergeable_ranks={bytes([i]): i for i in range(256)}, special_tokens={}).encode_ordinary(every)
+    points = np.array([*map(ord, bytes(found).decode())])
+    cuts = np.flatnonzero(np.diff(points) > 1)
+    return "".join(f"\\x{{{a:X}}}-\\x{{{b:X}}}" for a, b in zip(points[[0, *(cuts + 1)]], points[[*cuts, -1]], strict=True))
 
 
-def constant(numbers: np.ndarray, kind: str = "int") -> Column:
-    """Whole numbers as a constant array; Spark parses the text once, when it plans the query."""
-    return F.split(F.lit(" ".join(map(str, numbers.tolist()))), " ").cast(f"array<{kind}>")
+def words_of(text: Column) -> Column:
+    """The words of a text; letters that are newer than the JVM's Unicode tables are named one by one."""
+    split = lambda letters, numbers: F.regexp_extract_all(text, F.lit(WORDS.replace("L", letters).replace("N", numbers)), F.lit(0))
+    newer = text.rlike(r"\p{Cn}")
+    return F.when(newer, split(character_ranges(r"\p{L}+"), character_ranges(r"\p{N}+"))).otherwise(split(r"\p{L}", r"\p{N}"))
 
 
-def constant_map(keys: np.ndarray, buckets: int) -> tuple[np.ndarray, Callable[[Column, Callable[[Column], Column]], Column]]:
-    """Order for the values of a constant map with whole numbers as keys, and its lookup.
-
-    Spark searches its own maps from the first entry on. Here keys are dealt to small buckets and
-    only one of them is searched. ``lookup(key, use)`` is ``use(place)``, or null without the key.
-    """
-    bucket = keys % buckets
-    order = np.argsort(bucket, kind="stable")
-    starts, stored = constant(np.searchsorted(bucket[order], np.arange(buckets + 1))), constant(keys[order], "long")
+def let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
 
-    def lookup(key: Column, use: Callable[[Column], Column]) -> Column:
-        def place(at: Column) -> Column:
-            first = F.get(starts, at)
-            return first + F.array_position(F.slice(stored, first + 1, F.get(starts, at + 1) - first), key).cast("int") - 1
 
-        return let(F.pmod(key, F.lit(buckets)).cast("int"), lambda at: let(place(at), lambda i: F.when(i >= F.get(starts, at), use(i))))
+def constant_map(items: Iterable[tuple[str, str]]) -> Callable[[Column], Column]:
+    """A lookup in a map that is part of the query; null without the key.
 
-    return order, lookup
+    Spark searches a map from its first entry on, so keys are dealt to many small maps.
+    """
+    found = [(crc32(key.encode()), key, value) for key, value in items]
+    maps: list[dict[str, str]] = [{} for _ in range(len(found) // BUCKET_KEYS + 1)]
+    for hashed, key, value in found:
+        maps[hashed % len(maps)][key] = value
+    table = F.from_json(F.lit(json.dumps(maps, ensure_ascii=False)), "array<map<string, string>>")
+    return lambda key: F.try_element_at(F.get(table, (F.crc32(key.cast("binary")) % len(maps)).cast("int")), key)
 
 
-def merge_ranks(tokens: list[bytes]) -> Callable[[Column, Column], Column]:
-    """A lookup of the id that two neighbouring ids merge to, or null."""
+def merges(tokens: list[bytes]) -> Iterable[tuple[str, str]]:
+    """Every two symbols that merge, and the symbol that they become."""
     ranks = {token: i for i, token in enumerate(tokens)}
-    pairs = [(ranks[t[:i]] << 32 | ranks[t[i:]], r) for t, r in ranks.items() for i in range(1, len(t)) if t[:i] in ranks and t[i:] in ranks]
-    keys, merged = np.array(pairs, np.int64).reshape(-1, 2).T
-    order, lookup = constant_map(keys, PAIR_BUCKETS)
-    values = constant(merged[order])
-    return lambda a, b: let(F.shiftleft(a.cast("long"), 32).bitwiseOR(b), lambda key: lookup(key, lambda i: F.get(values, i)))
-
-
-def folded(word: Column, byte_ids: Column, merged: Callable[[Column, Column], Column]) -> Column:
-    """The ids of a word (its bytes as Latin-1 characters) after all merges, lowest rank first."""
-    ids = F.concat(F.array(F.lit(EDGE)), F.transform(F.split(word, ""), lambda c: F.get(byte_ids, F.ascii(c))), F.array(F.lit(EDGE)))
-    first = let(ids, lambda x: F.struct(
-        x.alias("ids"), F.transform(F.sequence(F.lit(0), F.size(x) - 2), lambda i: F.when((F.get(x, i) >= 0) & (F.get(x, i + 1) >= 0), merged(F.get(x, i), F.get(x, i + 1)))).alias("next")))
-
-    def join(state: Column, least: Column) -> Column:
-        at = F.array_position(state["next"], least).cast("int")  # from 1; never the first or last place, which hold null
-        left, right = F.get(state["ids"], at - 2), F.get(state["ids"], at + 1)
-        return F.struct(
-            F.concat(F.slice(state["ids"], F.lit(1), at - 1), F.array(least), F.slice(state["ids"], at + 2, F.size(state["ids"]))).alias("ids"),
-            F.concat(F.slice(state["next"], F.lit(1), at - 2), F.array(F.when(left >= 0, merged(left, least)), F.when(right >= 0, merged(least, right))),
-                     F.slice(state["next"], at + 2, F.size(state["next"]))).alias("next"))
-
-    step = lambda state, _: let(F.array_min(state["next"]), lambda least: F.when(least.isNull(), state).otherwise(join(state, least)))
-    return F.aggregate(F.sequence(F.lit(1), F.length(word)), first, step, lambda x: F.slice(x["ids"], F.lit(2), F.size(x["ids"]) - 2))
+    for token, rank in ranks.items():
+        for i in range(1, len(token)):
+            if token[:i] in ranks and token[i:] in ranks:
+                yield chr(FIRST + ranks[token[:i]]) + chr(FIRST + ranks[token[i:]]), chr(FIRST + rank)
+
+
+def word_encoder(tokens: list[bytes]) -> Callable[[Column], Column]:
+    """Encode a word to symbols by merging neighbours, lowest rank first and from the left."""
+    lookup = constant_map(merges(tokens))
+    single = {token[0]: chr(FIRST + i) for i, token in enumerate(tokens) if len(token) == 1}
+    latin, symbols = "".join(map(chr, single)), "".join(single.values())
+    merged = lambda ids, at, n: F.array_join(F.transform(F.sequence(at, at + n), lambda i: F.coalesce(lookup(F.substring(ids, i, F.lit(2))), F.lit(NO_MERGE))), "")
+
+    def step(state: Column, _: Column) -> Column:
+        # ``next`` holds what each symbol and the one after it merge to.
+        def join(least: Column) -> Column:
+            at = F.instr(state["next"], least)
+            ids = F.overlay(state["ids"], least, at, F.lit(2))
+            return let(F.struct(ids.alias("ids"), at.alias("at")), lambda x: F.struct(
+                x["ids"].alias("ids"), F.overlay(state["next"], merged(x["ids"], x["at"] - 1, 1), x["at"] - 1, F.lit(3)).alias("next")))
+
+        return let(F.array_min(F.split(state["next"], "")), lambda least: F.when(least == NO_MERGE, state).otherwise(join(least)))
+
+    def encode(word: Column) -> Column:
+        size = F.octet_length(word)
+        ids = F.concat(F.lit(EDGE), F.translate(F.decode(F.encode(word, "UTF-8"), "ISO-8859-1"), latin, symbols), F.lit(EDGE))
+        first = let(ids, lambda x: F.struct(x.alias("ids"), merged(x, F.lit(1), size).alias("next")))
+        return F.aggregate(F.sequence(F.lit(1), size), first, step, lambda x: F.substring(x["ids"], F.lit(2), F.length(x["ids"]) - 2))
+
+    return encode
+
+
+def frequent_words(words: DataFrame, most: int = KNOWN_WORDS) -> DataFrame:
+    """At most ``most`` of the most frequent values of the column ``word``; ties at the border stay out together."""
+    counted = words.where(F.octet_length("word") <= KNOWN_BYTES).groupBy("word").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    counted = staged(counted.withColumn("level", F.floor(F.log2("n") * 8).cast("int")), "word-counts")
+    total, border = 0, math.inf
+    for level, n in sorted(counted.groupBy("level").count().collect(), reverse=True):  # a few hundred levels at most
+        total += n
+        if total > most:
+            break
+        border = level
+    return counted.where(F.col("level") >= F.lit(float(border))).select("word")
+
+
+def encode_texts(docs: DataFrame, ranks: str, text: str = "text") -> DataFrame:
+    """Add ``ids``: the tokens of every whole text by a file of byte-level ranks, without special tokens.
+
+    Each token must be what its own bytes merge to, as in every trained vocabulary. Null and empty
+    texts have no ids. An input column named ``ids`` is replaced.
+    """
+    encode = word_encoder(read_ranks(ranks))
+    split = docs.select(packed(docs)).withColumn("words", words_of(F.coalesce(F.col("row").getField(text), F.lit(""))))
+    frequent = frequent_words(split.select(F.explode("words").alias("word")))
+    known = constant_map([(r.word, r.symbols) for r in frequent.select("word", encode(F.col("word")).alias("symbols")).collect()])
+    symbols = F.array_join(F.transform("words", lambda w: F.coalesce(known(w), encode(w))), "")
+    ids = F.transform(F.filter(F.split("symbols", ""), lambda c: c != ""), lambda c: F.ascii(c) - FIRST)
+    return unpacked(split.select("row", symbols.alias("symbols")).withColumn("ids", ids), ["ids"])
+
+
+def decoded(ids: Column, ranks: str) -> Column:
+    """The bytes that a column of token ids stands for."""
+    pieces = F.from_json(F.lit(json.dumps([x.hex() for x in read_ranks(ranks)])), "array<string>")
+    return F.unhex(F.array_join(F.transform(ids, lambda i: F.get(pieces, i)), ""))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tabreport.llm.attention_model import score_documents
 from tabreport.llm.benchmark_overlap import find_benchmark_passages
+from tabreport.llm.byte_pairs import decoded, encode_texts
 from tabreport.llm.encoding import tokenizer_file
 from tabreport.llm.line_quality import judge_documents, learn_line_field
 from tabreport.llm.near_duplicates import near_duplicate_classes
@@ -91,3 +92,12 @@ def token_links(spark: SparkSession, tables_dir: str) -> DataFrame:
     index = index_links(texts(spark, tables_dir), tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model"), groups=digest)
     scored = score_documents(index, pair_counts(index))
     return scored.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", F.col("groups").alias("groups_sha256"))
+
+
+def byte_pair_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Encode all documents by byte-level merges, decode them again, and describe both results."""
+    ranks = tokenizer_file("byte_bpe_multi_50k.tiktoken")
+    encoded = encode_texts(texts(spark, tables_dir), ranks)
+    listed = F.array_join(F.col("ids").cast("array<string>"), ",")
+    return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(listed, 256).alias("ids_sha256"),
+                          F.sha2(decoded(F.col("ids"), ranks), 256).alias("decoded_sha256"))
