@@ -61,6 +61,18 @@ def marked_utf16(content: Column) -> Column:
     return F.hex(F.substring(content, 1, 2)).isin("FFFE", "FEFF")
 
 
+def text_in(content: Column, codec: str) -> Column:
+    """The bytes decoded as a named encoding; what is not valid in it becomes U+FFFD.
+
+    Spark's own ``decode`` fails the whole query for one damaged file.
+    """
+    @F.pandas_udf("string")
+    def decoded(contents: pd.Series) -> pd.Series:
+        return contents.map(lambda x: None if x is None else bytes(x).decode(codec, "replace"))
+
+    return decoded(content)
+
+
 def with_text(uploads: DataFrame, chosen: str | None = None) -> DataFrame:
     """Text uploads with ``encoding`` and decoded ``text``.
 
@@ -71,7 +83,7 @@ def with_text(uploads: DataFrame, chosen: str | None = None) -> DataFrame:
         whole = F.col("content")
         if chosen.lower().startswith("utf-16"):
             whole = F.substring(whole, F.lit(1), F.length(whole) - F.length(whole) % 2)
-        text = F.regexp_replace(F.decode(whole, chosen), r"^\x{FEFF}", "")
+        text = F.regexp_replace(text_in(whole, chosen), r"^\x{FEFF}", "")
         return text_uploads(uploads).withColumns({"encoding": F.lit(chosen.lower()), "text": text})
     t = text_uploads(uploads).withColumn("encoding", encoding(F.col("content")))
     return t.withColumn("text", decoded_text(F.col("content"), F.col("encoding")))
