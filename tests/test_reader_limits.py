@@ -68,8 +68,8 @@ def test_marked_utf16_files_are_read_as_such(spark, tmp_path, codec):
 
 def test_a_damaged_utf16_file_is_read_and_stops_no_other(spark, tmp_path):
     # An unpaired surrogate and half a unit at the end, both put in on purpose.
-    damaged = "﻿a;b\nx\ud800y;2\n".encode("utf-16-le", "surrogatepass") + b"\x41"
+    damaged = "\ufeffa;b\nx\ud800y;2\n".encode("utf-16-le", "surrogatepass") + b"\x41"
     files = [(1, "a.csv", None, 3, damaged), (2, "b.csv", None, 3, "a;b\n1;2\n".encode("utf-16"))]
     spark.createDataFrame(files, SCHEMA).write.parquet(str(tmp_path / "upload_files.parquet"))
     rows = {r["file_id"]: r["fields"] for r in utf16_upload_rows(spark, str(tmp_path)).collect()}
-    assert rows == {1: ["x�y", "2"], 2: ["1", "2"]}
+    assert rows == {1: ["x\ufffdy", "2"], 2: ["1", "2"]}
