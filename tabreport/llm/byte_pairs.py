@@ -25,7 +25,7 @@ from tabreport.llm.staging import staged
 
 # How a text is split into words; L and N stand for letters and numbers.
 WORDS = r"(?U)'s|'t|'re|'ve|'m|'ll|'d| ?[L]+| ?[N]+| ?[^\sLN]+|\s+(?!\S)|\s+"
-KNOWN_WORDS = 200_000
+KNOWN_WORDS = 100_000
 KNOWN_BYTES = 64
 BUCKET_KEYS = 4
 FIRST = 0x10000  # the symbol of id 0; ids follow in order
