@@ -25,7 +25,7 @@ from tabreport.llm.staging import staged
 
 # How a text is split into words; L and N stand for letters and numbers.
 WORDS = r"(?U)'s|'t|'re|'ve|'m|'ll|'d| ?[L]+| ?[N]+| ?[^\sLN]+|\s+(?!\S)|\s+"
-KNOWN_WORDS = 100_000
+KNOWN_WORDS = 150_000
 KNOWN_BYTES = 64
 BUCKET_KEYS = 4
 FIRST = 0x10000  # the symbol of id 0; ids follow in order
@@ -88,23 +88,27 @@ def word_encoder(tokens: list[bytes]) -> Callable[[Column], Column]:
     lookup = constant_map(merges(tokens))
     single = {token[0]: chr(FIRST + i) for i, token in enumerate(tokens) if len(token) == 1}
     latin, symbols = "".join(map(chr, single)), "".join(single.values())
-    merged = lambda ids, at, n: F.array_join(F.transform(F.sequence(at, at + n), lambda i: F.coalesce(lookup(F.substring(ids, i, F.lit(2))), F.lit(NO_MERGE))), "")
+
+    def merged(x: Column) -> Column:
+        """What the two pairs around a new symbol merge to, or all pairs of a word at its first step."""
+        last = F.when(x["old"] == 0, F.length(x["ids"]) - 1).otherwise(x["at"] + 1)
+        return F.array_join(F.transform(F.sequence(x["at"], last), lambda i: F.coalesce(lookup(F.substring(x["ids"], i, F.lit(2))), F.lit(NO_MERGE))), "")
 
     def step(state: Column, _: Column) -> Column:
-        # ``next`` holds what each symbol and the one after it merge to.
+        # ``next`` holds what each symbol and the one after it merge to; it is empty before the first step.
         def join(least: Column) -> Column:
-            at = F.instr(state["next"], least)
-            ids = F.overlay(state["ids"], least, at, F.lit(2))
-            return let(F.struct(ids.alias("ids"), at.alias("at")), lambda x: F.struct(
-                x["ids"].alias("ids"), F.overlay(state["next"], merged(x["ids"], x["at"] - 1, 1), x["at"] - 1, F.lit(3)).alias("next")))
+            new, at = least == "", F.instr(state["next"], least)
+            changed = F.struct(
+                F.when(new, state["ids"]).otherwise(F.overlay(state["ids"], least, at, F.lit(2))).alias("ids"),
+                F.when(new, 1).otherwise(at - 1).alias("at"), F.when(new, 0).otherwise(3).alias("old"))
+            return let(changed, lambda x: F.struct(x["ids"].alias("ids"), F.overlay(state["next"], merged(x), x["at"], x["old"]).alias("next")))
 
         return let(F.array_min(F.split(state["next"], "")), lambda least: F.when(least == NO_MERGE, state).otherwise(join(least)))
 
     def encode(word: Column) -> Column:
-        size = F.octet_length(word)
         ids = F.concat(F.lit(EDGE), F.translate(F.decode(F.encode(word, "UTF-8"), "ISO-8859-1"), latin, symbols), F.lit(EDGE))
-        first = let(ids, lambda x: F.struct(x.alias("ids"), merged(x, F.lit(1), size).alias("next")))
-        return F.aggregate(F.sequence(F.lit(1), size), first, step, lambda x: F.substring(x["ids"], F.lit(2), F.length(x["ids"]) - 2))
+        first = F.struct(ids.alias("ids"), F.lit("").alias("next"))
+        return F.aggregate(F.sequence(F.lit(0), F.octet_length(word)), first, step, lambda x: F.substring(x["ids"], F.lit(2), F.length(x["ids"]) - 2))
 
     return encode
 
