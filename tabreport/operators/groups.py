@@ -61,13 +61,13 @@ def category_stats(df: DataFrame, key: str = "Categoria", columns: Sequence[str]
     return group_stats(df, [key], columns, accuracy)
 
 
-def with_share(groups: DataFrame) -> DataFrame:
-    """Add ``share``: each group's rows over all rows, as a fraction.
+def with_share(groups: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    """Add ``share``: each group's rows over all rows (of the same ``within``), as a fraction.
 
     The total is a window over the grouped rows, one per category, so it is
     bounded by the number of groups, not by the table.
     """
-    total = F.sum("row_count").over(Window.partitionBy())
+    total = F.sum("row_count").over(Window.partitionBy(*within))
     return groups.withColumn("share", F.try_divide(F.col("row_count"), total).cast("double"))
 
 
@@ -76,20 +76,20 @@ def category_share(df: DataFrame, key: str = "Categoria") -> DataFrame:
     return with_share(groups)
 
 
-def _ordered(df: DataFrame, key: str) -> DataFrame:
-    first = [key, "is_total", "row_count", "share"]
+def _ordered(df: DataFrame, key: str, within: Sequence[str] = ()) -> DataFrame:
+    first = [*within, key, "is_total", "row_count", "share"]
     return df.select(*first, *[c for c in df.columns if c not in first])
 
 
-def with_total_row(stats: DataFrame, key: str = "Categoria") -> DataFrame:
+def with_total_row(stats: DataFrame, key: str = "Categoria", within: Sequence[str] = ()) -> DataFrame:
     """Group rows (``is_total`` false) plus a TOTAL row that sums every numeric
-    column over the groups, means and medians included."""
-    groups = with_share(stats).withColumn("is_total", F.lit(False))
-    numeric = [c for c in groups.columns if c not in (key, "is_total")]
-    sums = groups.agg(*[
+    column over the groups, means and medians included; one for each value of ``within``."""
+    groups = with_share(stats, within).withColumn("is_total", F.lit(False))
+    numeric = [c for c in groups.columns if c not in (key, "is_total", *within)]
+    sums = groups.groupBy(*within).agg(*[
         F.coalesce(F.sum(c), F.lit(0)).cast(groups.schema[c].dataType).alias(c) for c in numeric])
-    total = sums.select(F.lit(TOTAL_LABEL).alias(key), F.lit(True).alias("is_total"), *numeric)
-    return _ordered(groups.unionByName(total), key)
+    total = sums.select(*within, F.lit(TOTAL_LABEL).alias(key), F.lit(True).alias("is_total"), *numeric)
+    return _ordered(groups.unionByName(total), key, within)
 
 
 def pooled_total_row(df: DataFrame, key: str = "Categoria", columns: Sequence[str] | None = None,
@@ -103,11 +103,11 @@ def pooled_total_row(df: DataFrame, key: str = "Categoria", columns: Sequence[st
     return _ordered(groups.unionByName(total), key)
 
 
-def category_ranking(with_total: DataFrame, key: str = "Categoria") -> DataFrame:
+def category_ranking(with_total: DataFrame, key: str = "Categoria", within: Sequence[str] = ()) -> DataFrame:
     """Groups by row count descending (ties by key, null last), TOTAL last, with ``pos``.
 
     The window runs over the grouped rows only, one per category.
     """
     order = [F.col("is_total").asc(), F.col("row_count").desc(), F.col(key).asc_nulls_last()]
-    ranked = with_total.withColumn("pos", F.row_number().over(Window.orderBy(*order)).cast("int"))
+    ranked = with_total.withColumn("pos", F.row_number().over(Window.partitionBy(*within).orderBy(*order)).cast("int"))
     return ranked.select("pos", *with_total.columns)

@@ -12,7 +12,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     BooleanType,
@@ -23,7 +23,7 @@ from pyspark.sql.types import (
 )
 
 from tabreport.functions.dates import MICROS_PER_DAY, from_micros, to_micros
-from tabreport.operators.quantiles import exact_quantiles
+from tabreport.operators.quantiles import exact_quantiles, join_groups
 from tabreport.operators.repair import mean_micros
 
 QUARTILES = (0.25, 0.5, 0.75)
@@ -50,22 +50,24 @@ def kinds(df: DataFrame) -> dict[str, str]:
     return {f.name: column_kind(f.dataType) for f in df.schema.fields}
 
 
-def _quartiles(df: DataFrame, columns: Sequence[str], accuracy: int | None) -> DataFrame:
-    """``column_name`` and ``quantiles`` (p25, p50, p75) of each column that has a value."""
+def _quartiles(df: DataFrame, columns: Sequence[str], accuracy: int | None, by: Sequence[str] = (),
+               materialized: bool = False) -> DataFrame:
+    """``column_name`` and ``quantiles`` (p25, p50, p75) of each column that has a value, per group."""
     if not accuracy:
-        return exact_quantiles(df, columns, QUARTILES)
-    one = df.agg(*[F.percentile_approx(F.col(c).cast("double"), list(QUARTILES), accuracy).alias(f"q{i}")
+        return exact_quantiles(df, columns, QUARTILES, by, materialized)
+    one = df.groupBy(*by).agg(*[F.percentile_approx(F.col(c).cast("double"), list(QUARTILES), accuracy).alias(f"q{i}")
                    for i, c in enumerate(columns)])
     args = [x for i, c in enumerate(columns) for x in (F.lit(c), F.col(f"q{i}"))]
-    return one.select(F.stack(F.lit(len(columns)), *args).alias("column_name", "quantiles"))
+    return one.select(*by, F.stack(F.lit(len(columns)), *args).alias("column_name", "quantiles"))
 
 
 def profile_numeric(df: DataFrame, columns: Sequence[str] | None = None,
-                    accuracy: int | None = None) -> DataFrame:
-    """count, mean, std (sample), min, p25, p50, p75, max per numeric column.
+                    accuracy: int | None = None, quartiles: DataFrame | None = None,
+                    by: Sequence[str] = ()) -> DataFrame:
+    """count, mean, std (sample), min, p25, p50, p75, max per numeric column (and group of ``by``).
 
     Quartiles interpolate linearly between order statistics; ``accuracy``
-    switches them to ``percentile_approx``.
+    switches them to ``percentile_approx``. ``quartiles`` are those already known.
     """
     if columns is None:
         columns = [c for c, k in kinds(df).items() if k == "numeric"]
@@ -75,27 +77,32 @@ def profile_numeric(df: DataFrame, columns: Sequence[str] | None = None,
         aggs += [F.count(x).alias(f"c{i}"), F.avg(x).alias(f"m{i}"), F.stddev_samp(x).alias(f"s{i}"),
                  F.min(x).alias(f"lo{i}"), F.max(x).alias(f"hi{i}")]
         args += [F.lit(c), *[F.col(f"{name}{i}") for name in ("c", "m", "s", "lo", "hi")]]
-    rows = df.agg(*aggs).select(F.stack(*args).alias("column_name", "count", "mean", "std", "min", "max"))
+    rows = df.groupBy(*by).agg(*aggs).select(*by, F.stack(*args).alias("column_name", "count", "mean", "std", "min", "max"))
     q = F.col("quantiles")
-    return rows.join(_quartiles(df, columns, accuracy), "column_name", "left").withColumns(
-        {"p25": q[0], "p50": q[1], "p75": q[2]}).select("column_name", *NUMERIC_FIELDS)
+    quartiles = quartiles or _quartiles(df, columns, accuracy, by)
+    return join_groups(rows, quartiles, [*by, "column_name"]).withColumns(
+        {"p25": q[0], "p50": q[1], "p75": q[2]}).select(*by, "column_name", *NUMERIC_FIELDS)
 
 
-def profile_dispersion(numeric: DataFrame) -> DataFrame:
-    """iqr (p75 - p25) and signed cv (std / mean, null when mean is 0 or null)."""
+def _dispersion() -> dict[str, Column]:
     mean, std = F.col("mean"), F.col("std")
     cv = F.when((mean != 0) & std.isNotNull(), std / mean)
-    return numeric.select("column_name", (F.col("p75") - F.col("p25")).alias("iqr"), cv.alias("cv"))
+    return {"iqr": F.col("p75") - F.col("p25"), "cv": cv}
+
+
+def profile_dispersion(numeric: DataFrame) -> DataFrame:
+    """iqr (p75 - p25) and signed cv (std / mean, null when mean is 0 or null)."""
+    return numeric.select("column_name", *[c.alias(name) for name, c in _dispersion().items()])
 
 
-def profile_categorical(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
-    """count, unique, top (most frequent; ties to the smallest text) and freq per column."""
+def profile_categorical(df: DataFrame, columns: Sequence[str] | None = None, by: Sequence[str] = ()) -> DataFrame:
+    """count, unique, top (most frequent; ties to the smallest text) and freq per column (and group of ``by``)."""
     if columns is None:
         columns = [c for c, k in kinds(df).items() if k in ("text", "boolean")]
-    cells = df.select(*[F.col(c).cast("string").alias(c) for c in columns]).unpivot(
-        [], list(columns), "column_name", "value").filter(F.col("value").isNotNull())
-    pairs = cells.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
-    stats = pairs.groupBy("column_name").agg(
+    cells = df.select(*by, *[F.col(c).cast("string").alias(c) for c in columns]).unpivot(
+        list(by), list(columns), "column_name", "value").filter(F.col("value").isNotNull())
+    pairs = cells.groupBy(*by, "column_name", "value").agg(F.count(F.lit(1)).alias("n"))
+    stats = pairs.groupBy(*by, "column_name").agg(
         F.sum("n").cast("long").alias("count"),
         F.count(F.lit(1)).cast("long").alias("unique"),
         F.min_by(F.col("value"), F.struct(-F.col("n"), F.col("value"))).alias("top"),
@@ -103,14 +110,16 @@ def profile_categorical(df: DataFrame, columns: Sequence[str] | None = None) ->
     )
     names = df.sparkSession.createDataFrame([(c,) for c in columns], "column_name string")
     # Columns without any value still get a row (count 0, top and freq null).
-    out = names.join(stats, "column_name", "left")
+    names = df.select(*by).distinct().crossJoin(F.broadcast(names)) if by else names
+    out = join_groups(names, stats, [*by, "column_name"])
     return out.select(
-        "column_name", F.coalesce(F.col("count"), F.lit(0)).cast("long").alias("count"),
+        *by, "column_name", F.coalesce(F.col("count"), F.lit(0)).cast("long").alias("count"),
         F.coalesce(F.col("unique"), F.lit(0)).cast("long").alias("unique"), "top", "freq")
 
 
 def profile_temporal(df: DataFrame, as_of: dt.datetime, columns: Sequence[str] | None = None,
-                     accuracy: int | None = None) -> DataFrame:
+                     accuracy: int | None = None, quartiles: DataFrame | None = None,
+                    by: Sequence[str] = ()) -> DataFrame:
     """count, mean, min, quartiles, max and mean age in whole days per timestamp column.
 
     Instants are computed on epoch microseconds and rounded down; the age of a
@@ -119,7 +128,7 @@ def profile_temporal(df: DataFrame, as_of: dt.datetime, columns: Sequence[str] |
     if columns is None:
         columns = [c for c, k in kinds(df).items() if k == "timestamp"]
     as_of_us = to_micros(F.lit(as_of).cast("timestamp"))
-    micros = df.select(*[to_micros(F.col(c)).alias(c) for c in columns])
+    micros = df.select(*by, *[to_micros(F.col(c)).alias(c) for c in columns])
     aggs, args = [], [F.lit(len(columns))]
     for i, c in enumerate(columns):
         m = F.col(c)
@@ -128,46 +137,47 @@ def profile_temporal(df: DataFrame, as_of: dt.datetime, columns: Sequence[str] |
                  F.avg(F.floor((as_of_us - m) / F.lit(MICROS_PER_DAY))).cast("double").alias(f"age{i}")]
         args += [F.lit(c), F.col(f"c{i}"), *[from_micros(F.col(f"{name}{i}")) for name in ("mean", "lo", "hi")],
                  F.col(f"age{i}")]
-    rows = micros.agg(*aggs).select(F.stack(*args).alias(
+    rows = micros.groupBy(*by).agg(*aggs).select(*by, F.stack(*args).alias(
         "column_name", "count", "ts_mean", "ts_min", "ts_max", "mean_age_days"))
-    quartiles = _quartiles(micros, columns, accuracy)
-    return rows.join(quartiles, "column_name", "left").withColumns({
+    quartiles = quartiles or _quartiles(micros, columns, accuracy, by)
+    return join_groups(rows, quartiles, [*by, "column_name"]).withColumns({
         name: from_micros(F.floor(F.col("quantiles")[i])) for i, name in enumerate(("ts_p25", "ts_p50", "ts_p75"))
-    }).select("column_name", *TEMPORAL_FIELDS)
+    }).select(*by, "column_name", *TEMPORAL_FIELDS)
 
 
 def profile_table(df: DataFrame, as_of: dt.datetime, accuracy: int | None = None,
-                  materialize: bool = True) -> DataFrame:
+                  materialize: bool = True, by: Sequence[str] = ()) -> DataFrame:
     """One row per column in table order: kind and every statistic that applies.
 
-    The numeric, categorical and temporal statistics are three passes over the
-    input; with ``materialize`` the input is checkpointed to the shared folder
-    first, so an expensive input (parsed text) is computed once, not three times.
+    With ``by`` every group has its own profile of the other columns, as if it were a table.
+    The statistics take several passes over the input; with ``materialize`` it is checkpointed to
+    the shared folder first, so an expensive input (parsed text) is computed once.
     """
     if materialize:
         from tabreport.session import checkpoint_dir
 
         checkpoint_dir(df.sparkSession)
         df = df.checkpoint(eager=True)
-    kind = kinds(df)
-    numeric = [c for c in df.columns if kind[c] == "numeric"]
-    categorical = [c for c in df.columns if kind[c] in ("text", "boolean")]
-    temporal = [c for c in df.columns if kind[c] == "timestamp"]
+    kind = {c: k for c, k in kinds(df).items() if c not in by}
+    numeric = [c for c, k in kind.items() if k == "numeric"]
+    categorical = [c for c, k in kind.items() if k in ("text", "boolean")]
+    temporal = [c for c, k in kind.items() if k == "timestamp"]
     parts = []
+    measured = df.select(*by, *numeric, *[to_micros(F.col(c)).alias(c) for c in temporal])
+    quartiles = _quartiles(measured, [*numeric, *temporal], accuracy, by, materialize) if numeric or temporal else None
     if numeric:
-        num = profile_numeric(df, numeric, accuracy)
-        parts.append(num.join(profile_dispersion(num), "column_name"))
+        parts.append(profile_numeric(df, numeric, accuracy, quartiles, by).withColumns(_dispersion()))
     if categorical:
-        parts.append(profile_categorical(df, categorical))
+        parts.append(profile_categorical(df, categorical, by))
     if temporal:
-        parts.append(profile_temporal(df, as_of, temporal, accuracy))
-    spark = df.sparkSession
-    meta = spark.createDataFrame([(c, i + 1, kind[c]) for i, c in enumerate(df.columns)],
-                                 "column_name string, pos int, kind string")
+        parts.append(profile_temporal(df, as_of, temporal, accuracy, quartiles, by))
+    meta = df.sparkSession.createDataFrame([(c, i + 1, k) for i, (c, k) in enumerate(kind.items())],
+                                           "column_name string, pos int, kind string")
+    meta = df.select(*by).distinct().crossJoin(F.broadcast(meta)) if by else meta
     combined = parts[0]
     for p in parts[1:]:
         combined = combined.unionByName(p, allowMissingColumns=True)
-    out = meta.join(combined, "column_name", "left")
+    out = join_groups(meta, combined, [*by, "column_name"])
     typed = {
         "count": "long", "unique": "long", "top": "string", "freq": "long", "mean": "double",
         "std": "double", "min": "double", "p25": "double", "p50": "double", "p75": "double",
@@ -175,7 +185,5 @@ def profile_table(df: DataFrame, as_of: dt.datetime, accuracy: int | None = None
         "ts_min": "timestamp", "ts_p25": "timestamp", "ts_p50": "timestamp",
         "ts_p75": "timestamp", "ts_max": "timestamp", "mean_age_days": "double",
     }
-    cols = [F.col("column_name"), F.col("pos"), F.col("kind")]
-    for name, t in typed.items():
-        cols.append((F.col(name) if name in out.columns else F.lit(None)).cast(t).alias(name))
-    return out.select(*cols)
+    return out.select(*by, "column_name", "pos", "kind", *[
+        (F.col(name) if name in out.columns else F.lit(None)).cast(t).alias(name) for name, t in typed.items()])

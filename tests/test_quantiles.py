@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tabreport.functions.dates import MICROS_PER_DAY
+from tabreport.operators import quantiles
 from tabreport.operators.quantiles import exact_median_micros, exact_medians, exact_quantiles
 
 
@@ -54,11 +55,13 @@ def quantile(values, p):
     return v[low] + (v[min(low + 1, len(v) - 1)] - v[low]) * (place - low)
 
 
-def test_quantiles_per_group_equal_a_sorted_list(spark):
+@pytest.mark.parametrize("most", [2, 100_000])
+def test_quantiles_per_group_equal_a_sorted_list(spark, monkeypatch, most):
+    monkeypatch.setattr(quantiles, "SORTED_VALUES", most)
     rng = random.Random(4)
     rows = [("hot", float(rng.randint(0, 2000)), rng.random()) for _ in range(3000)]
     rows += [(None, float(i), None) for i in range(7)] + [("one", 5.0, 1.0), ("none", None, None)]
-    rows += [("same", 3.0, 3.0)] * 50
+    rows += [("same", 3.0, 3.0)] * 50 + [("ties", float(i % 2), -1.0 if i < 30 else i / 7) for i in range(60)]
     df = spark.createDataFrame(rows, "k string, a double, b double").repartition(5)
     got = {(r["k"], r["column_name"]): r["quantiles"]
            for r in exact_quantiles(df, ["a", "b"], [0.25, 0.5, 0.75], ["k"]).collect()}
