@@ -48,7 +48,8 @@ def latest_with_versions(lines: DataFrame) -> DataFrame:
     return latest.join(versions, "order_id").select(*LINE_COLUMNS, F.col("versions").cast("long"))
 
 
-def _snapshots(spark: SparkSession, target_dir: str) -> list[int]:
+def committed_batches(spark: SparkSession, target_dir: str) -> list[int]:
+    """Numbers of the ``batch_id=N`` folders under ``target_dir`` that were written to the end."""
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     path = jvm.org.apache.hadoop.fs.Path(target_dir)
@@ -66,7 +67,7 @@ def _snapshots(spark: SparkSession, target_dir: str) -> list[int]:
 
 def merge_batch(spark: SparkSession, batch: DataFrame, batch_id: int, out_dir: str) -> None:
     """Upsert one micro-batch into the target and record its contents."""
-    earlier = [i for i in _snapshots(spark, f"{out_dir}/target") if i < batch_id]
+    earlier = [i for i in committed_batches(spark, f"{out_dir}/target") if i < batch_id]
     lines = batch.select(*LINE_COLUMNS)
     if earlier:
         previous = spark.read.parquet(f"{out_dir}/target/batch_id={earlier[-1]}")
@@ -79,7 +80,7 @@ def merge_batch(spark: SparkSession, batch: DataFrame, batch_id: int, out_dir: s
 
 def read_merged(spark: SparkSession, out_dir: str) -> DataFrame:
     """The latest committed snapshot with each order's number of distinct versions."""
-    snaps = _snapshots(spark, f"{out_dir}/target")
+    snaps = committed_batches(spark, f"{out_dir}/target")
     if not snaps:
         raise ValueError(f"nothing has been merged into {out_dir}")
     target = spark.read.parquet(f"{out_dir}/target/batch_id={snaps[-1]}")
@@ -114,14 +115,14 @@ def merge_new_deliveries(spark: SparkSession, lines: DataFrame, out_dir: str) ->
     files hold the lines. A delivery is recorded last; after a stop it is merged again.
     """
     found = deliveries(lines)
-    recorded = _snapshots(spark, f"{out_dir}/merged")
+    recorded = committed_batches(spark, f"{out_dir}/merged")
     if recorded:
         merged = spark.read.parquet(*[f"{out_dir}/merged/batch_id={i}" for i in recorded])
         found = found.join(merged, [found[c].eqNullSafe(merged[c]) for c in found.columns],
                            "leftanti")
     checkpoint_dir(spark)
     new = found.checkpoint()
-    snapshots = _snapshots(spark, f"{out_dir}/target")
+    snapshots = committed_batches(spark, f"{out_dir}/target")
     if snapshots and new.isEmpty():
         return
     batch_id = max(snapshots, default=-1) + 1
