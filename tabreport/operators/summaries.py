@@ -12,6 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tabreport.operators.quantiles import materialize
+
 
 def revenue_measures(revenue: str = "revenue") -> list[Column]:
     """Lines, total of non-null revenue (0 when none) and its mean (null when none)."""
@@ -28,6 +30,23 @@ def revenue_by(df: DataFrame, keys: Sequence[str], revenue: str = "revenue") ->
     return df.groupBy(*keys).agg(*revenue_measures(revenue))
 
 
+def revenue_summaries(df: DataFrame, keys: Sequence[str], extra: Sequence[Column] = ()) -> dict[str, DataFrame]:
+    """Revenue measures by each of ``keys`` and over the whole table, from one pass over the lines.
+
+    The result for a key has its column, for ``overall`` none but always one row. ``extra``
+    aggregates follow the measures. The groups are stored once and shared by all results.
+    """
+    grouped = materialize(df.groupingSets([*[[F.col(k)] for k in keys], []], *keys).agg(
+        F.grouping_id().alias("__absent"), *revenue_measures(), *extra))
+    measures = [c for c in grouped.columns if c not in (*keys, "__absent")]
+    every = (1 << len(keys)) - 1
+    out = {k: grouped.where(F.col("__absent") == every - (1 << i)).select(k, *measures) for i, k in enumerate(reversed(keys))}
+    whole = grouped.where(F.col("__absent") == every).select(*measures)
+    # Without lines there is no group at all, so the row is put in.
+    out["overall"] = df.sparkSession.range(1).join(whole, how="left").select(*measures).fillna(0, [m for m in measures if m != "revenue_avg"])
+    return out
+
+
 def revenue_overall(df: DataFrame, revenue: str = "revenue") -> DataFrame:
     """Revenue measures over the whole table: exactly one row, even for empty input."""
     return df.agg(*revenue_measures(revenue))

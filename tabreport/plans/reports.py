@@ -38,7 +38,7 @@ from tabreport.operators.summaries import (
     product_totals,
     revenue_by,
     revenue_measures,
-    revenue_overall,
+    revenue_summaries,
     top_products,
 )
 from tabreport.plans.report_writer import write_manifest, write_tables
@@ -113,7 +113,8 @@ def write_sales_reports(spark: SparkSession, raw: DataFrame, out_dirs: Mapping[s
     if "order_date" not in lines.columns:
         raise ValueError("the table has no date column")
     day_first = decide_day_first(lines, "order_date")
-    typed = type_order_lines(lines, day_first=day_first)
+    # Lines without a valid date keep their original text, so that they are parsed once.
+    typed = type_order_lines(lines.withColumn("__stored", F.struct(*lines.columns)), day_first=day_first)
     has_revenue = "revenue" in lines.columns
     if not has_revenue and not {"unit_price", "quantity"} <= set(lines.columns):
         raise ValueError("the table has neither revenue nor unit_price and quantity")
@@ -124,10 +125,8 @@ def write_sales_reports(spark: SparkSession, raw: DataFrame, out_dirs: Mapping[s
     else:
         typed = derive_revenue(typed).withColumns(
             {"revenue_raw": F.lit(None).cast("double"), "backfilled": F.lit(True)})
-    keep = materialize if len(out_dirs) > 1 else lambda rows: rows  # a single policy reads them once
-    typed = keep(typed)
-    flagged = add_parsed_dates(lines, {"order_date": "__parsed"}, day_first=day_first)
-    invalid = keep(flagged.filter(F.col("__parsed").isNull()).select(*lines.columns))
+    both = materialize(typed.withColumn("__stored", F.when(F.col("order_date").isNull(), F.col("__stored"))))
+    typed, invalid = both.drop("__stored"), both.where("order_date is null").select("__stored.*")
     fills = materialize(date_fill_stats(typed, "order_date")) if {"median", "mean"} & set(out_dirs) else None
 
     results = {}
@@ -135,11 +134,13 @@ def write_sales_reports(spark: SparkSession, raw: DataFrame, out_dirs: Mapping[s
         clean = apply_date_policy(typed, "order_date", policy, const, flag_col="date_filled", stats=fills)
         first = write_tables(out_dir, [("clean_data", clean), ("invalid_dates", invalid)])
         kept = first["clean_data"]
-        tables = [(f"by_{key}", revenue_by(kept, [key])) for key in ("category", "region") if key in kept.columns]
-        tables.append(("overall", revenue_overall(kept)))
+        keys = [key for key in ("category", "region") if key in kept.columns]
+        sums = revenue_summaries(kept, keys, [F.count_if("backfilled").alias("revenue_recalc")])
+        tables = [(f"by_{key}", sums[key].drop("revenue_recalc")) for key in keys]
+        tables.append(("overall", sums["overall"].drop("revenue_recalc")))
         if {"product_id", "product_name"} <= set(kept.columns):
             tables.append(("top_products", top_products(product_totals(kept), 50)))
-        counts = kept.agg(F.count_if("backfilled").alias("revenue_recalc"), F.count(F.lit(1)).alias("rows_final"))
+        counts = sums["overall"].select("revenue_recalc", F.col("orders").alias("rows_final"))
         nat = first["invalid_dates"].agg(F.count(F.lit(1)).alias("nat_before"))
         label = {"none": F.lit("NONE"), "drop": F.when(F.col("nat_before") > 0, "DROP").otherwise("NONE")}
         used = F.lit(None).cast("timestamp")
