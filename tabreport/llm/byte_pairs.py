@@ -25,7 +25,7 @@ from tabreport.llm.staging import staged
 
 # How a text is split into words; L and N stand for letters and numbers.
 WORDS = r"(?U)'s|'t|'re|'ve|'m|'ll|'d| ?[L]+| ?[N]+| ?[^\sLN]+|\s+(?!\S)|\s+"
-KNOWN_WORDS = 150_000
+KNOWN_WORDS = 120_000
 KNOWN_BYTES = 64
 BUCKET_KEYS = 4
 FIRST = 0x10000  # the symbol of id 0; ids follow in order
@@ -66,10 +66,10 @@ def constant_map(items: Iterable[tuple[str, str]]) -> Callable[[Column], Column]
 
     Spark searches a map from its first entry on, so keys are dealt to many small maps.
     """
-    found = [(crc32(key.encode()), key, value) for key, value in items]
-    maps: list[dict[str, str]] = [{} for _ in range(len(found) // BUCKET_KEYS + 1)]
-    for hashed, key, value in found:
-        maps[hashed % len(maps)][key] = value
+    items = list(items)
+    maps: list[dict[str, str]] = [{} for _ in range(len(items) // BUCKET_KEYS + 1)]
+    for key, value in items:
+        maps[crc32(key.encode()) % len(maps)][key] = value
     table = F.from_json(F.lit(json.dumps(maps, ensure_ascii=False)), "array<map<string, string>>")
     return lambda key: F.try_element_at(F.get(table, (F.crc32(key.cast("binary")) % len(maps)).cast("int")), key)
 
@@ -135,7 +135,8 @@ def encode_texts(docs: DataFrame, ranks: str, text: str = "text") -> DataFrame:
     encode = word_encoder(read_ranks(ranks))
     split = docs.select(packed(docs)).withColumn("words", words_of(F.coalesce(F.col("row").getField(text), F.lit(""))))
     frequent = frequent_words(split.select(F.explode("words").alias("word")))
-    known = constant_map([(r.word, r.symbols) for r in frequent.select("word", encode(F.col("word")).alias("symbols")).collect()])
+    encoded = frequent.select("word", encode(F.col("word")).alias("symbols")).toArrow()
+    known = constant_map(zip(encoded["word"].to_pylist(), encoded["symbols"].to_pylist(), strict=True))
     symbols = F.array_join(F.transform("words", lambda w: F.coalesce(known(w), encode(w))), "")
     ids = F.transform(F.filter(F.split("symbols", ""), lambda c: c != ""), lambda c: F.ascii(c) - FIRST)
     return unpacked(split.select("row", symbols.alias("symbols")).withColumn("ids", ids), ["ids"])
