@@ -87,10 +87,10 @@ class TextEncoder:
         if self.lower_case:
             raw, lower = data.tobytes(), LOWER[data]
             small = lower.tobytes()
-            # Letters that a combining mark (U+0300 to U+033F) may join, and special strings, keep their case.
-            if any(x in small for x in (b"\xcc", *self.special)):
+            # Letters that a combining mark (U+0300 to U+033F, U+0344) may join, and special strings, keep their case.
+            if any(x in small for x in (b"\xcc", b"\xcd\x84", *self.special)):
                 for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist(), strict=True):
-                    if any(small.find(x, a, b) >= 0 for x in (b"\xcc", *self.special)):
+                    if any(small.find(x, a, b) >= 0 for x in (b"\xcc", b"\xcd\x84", *self.special)):
                         lower[a:b] = np.frombuffer(raw[a:b], np.uint8)
             data = lower
         starts, ends, counts = word_spans(data, bounds, NOT_SPACE)

@@ -25,9 +25,10 @@ REPEAT_WORDS = 8
 LEAST_WORDS = 20
 MOST_REPEATED = 30  # percent of words inside repeated windows
 CONTENT_SHARE = 0.5
-# The field is fitted to at most so many judged documents, of at most so many lines each.
+# The field is fitted to all lines of at most so many judged documents; longer ones are cut into
+# chains of so many lines, each with its share of the document's weight.
 TRAINING_DOCUMENTS = 2000
-TRAINING_LINES = 60
+CHAIN_LINES = 60
 
 NOT_LINE_END = np.ones(256, bool)
 NOT_LINE_END[0x0A] = False
@@ -128,11 +129,12 @@ def best_labels(field: Field, scores: np.ndarray, first: np.ndarray) -> np.ndarr
     return labels
 
 
-def fit_field(documents: list[np.ndarray], good: np.ndarray, rounds: int = 150, rate: float = 0.1, decay: float = 2e-3) -> Field:
+def fit_field(documents: list[np.ndarray], good: np.ndarray, weights: np.ndarray | None = None, rounds: int = 150, rate: float = 0.1, decay: float = 2e-3) -> Field:
     """Fit the field to documents (features of their lines) whose lines are all content or all boilerplate.
 
     Adam on the conditional likelihood, by forward and backward sums over all documents at once.
-    Both kinds weigh the same however many there are. With one kind only, everything is kept.
+    Both kinds weigh the same however many there are, and within a kind the documents do unless
+    ``weights`` says otherwise. With one kind only, everything is kept.
     """
     if not (good.any() and (~good).any()):
         return KEEP_ALL
@@ -143,7 +145,8 @@ def fit_field(documents: list[np.ndarray], good: np.ndarray, rounds: int = 150,
         x[i, : len(lines)], real[i, : len(lines)] = lines, 1
     truth = np.zeros((len(documents), 1, 2))
     truth[np.arange(len(documents)), 0, good.astype(int)] = 1
-    share = np.where(good, 0.5 / good.sum(), 0.5 / (~good).sum())[:, None, None]
+    weights = np.ones(len(documents)) if weights is None else weights
+    share = (weights * np.where(good, 0.5 / weights[good].sum(), 0.5 / weights[~good].sum()))[:, None, None]
     both = real[:, 1:] * real[:, :-1]
     parameters = np.zeros((width + 2, 2))
     mean, square = np.zeros_like(parameters), np.zeros_like(parameters)
@@ -170,22 +173,25 @@ def _line_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     for batch in batches:
         for rows in slices(iter([batch]), "text"):
             lines = described(rows.field("text"))
-            found = [lines.features[a : min(b, a + TRAINING_LINES)].tobytes() for a, b in zip(lines.first[:-1], lines.first[1:], strict=True)]
-            yield pa.RecordBatch.from_arrays([rows.field("good"), pa.array(found, pa.binary())], names=["good", "lines"])
+            chains = [(good, lines.features[i : min(i + CHAIN_LINES, b)].tobytes(), 1 / -(-(b - a) // CHAIN_LINES))
+                      for good, a, b in zip(rows.field("good").to_pylist(), lines.first[:-1].tolist(), lines.first[1:].tolist(), strict=True)
+                      for i in range(a, b, CHAIN_LINES)]
+            good, features, weights = zip(*chains, strict=True) if chains else ((), (), ())
+            yield pa.RecordBatch.from_arrays([pa.array(good, pa.bool_()), pa.array(features, pa.binary()), pa.array(weights, pa.float64())], names=["good", "lines", "weight"])
 
 
 def learn_line_field(docs: DataFrame, labels: DataFrame, text: str = "text", key: str = "doc_id", good: str = "quality", sample: int = TRAINING_DOCUMENTS) -> Field:
-    """Fit the field to at most ``sample`` judged documents, picked by a hash of their key.
+    """Fit the field to at most ``sample`` judged documents of the table, picked by a hash of their key.
 
     Rows of ``labels`` without key or judgement are passed over. Without documents of both
     kinds the field calls every line content.
     """
     judged = labels.select(F.col(key).alias("key"), (F.col(good) > 0).alias("good")).where("key is not null and good is not null")
-    judged = judged.orderBy(F.xxhash64("key"), "key", "good").limit(sample)
+    judged = judged.join(docs.select(F.col(key).alias("key")), "key", "leftsemi").orderBy(F.xxhash64("key"), "key", "good").limit(sample)
     texts = docs.select(F.col(key).alias("key"), F.col(text).cast("string").alias("text")).join(F.broadcast(judged), "key").limit(2 * sample)
-    found = texts.select(F.struct("good", "text").alias("row")).mapInArrow(_line_features, "good boolean, lines binary").where("length(lines) > 0").toPandas()
+    found = texts.select(F.struct("good", "text").alias("row")).mapInArrow(_line_features, "good boolean, lines binary, weight double").toPandas()
     width = KEEP_ALL.weights.shape[0]
-    return fit_field([np.frombuffer(x).reshape(-1, width) for x in found["lines"]], found["good"].to_numpy(bool))
+    return fit_field([np.frombuffer(x).reshape(-1, width) for x in found["lines"]], found["good"].to_numpy(bool), found["weight"].to_numpy())
 
 
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]

@@ -138,8 +138,8 @@ class MergeCounter:
         out = []
         for text in texts:
             lower = text.lower()
-            # Letters that a combining mark (U+0300 to U+033F) may join, and special strings, keep their case.
-            out.append(text if b"\xcc" in lower or any(x in lower for x in self.special_bytes) else lower)
+            # Letters that a combining mark (U+0300 to U+033F, U+0344) may join, and special strings, keep their case.
+            out.append(text if b"\xcc" in lower or b"\xcd\x84" in lower or any(x in lower for x in self.special_bytes) else lower)
         known = self.known
         parts = [list(segments(x)) for x in out]
         if new := {w for pieces in parts for x in pieces for w in x.split() if w not in known}:

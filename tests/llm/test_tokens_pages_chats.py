@@ -19,7 +19,7 @@ from tabreport.llm.sequence_packing import pack_pieces, token_pieces
 from tabreport.llm.token_counts import count_tokens
 from tabreport.session import work_dir
 
-TEXTS = ["Plain words, here.", None, "", " \n", "a<|endoftext|>B <|ENDOFTEXT|>", "J̌ ẖ", "x y\x1cz", "ΣΑΣ İi", "m\x01n \x01", "don't we'll 12345 ...,!!", "日本語 テスト", "aaaaaaaaaaaa " * 3 + "a" * 500, "Plain words, here."]
+TEXTS = ["Plain words, here.", None, "", " \n", "a<|endoftext|>B <|ENDOFTEXT|>", "J̌ ẖ", "x y\x1cz", "YT\u0344 T\u0344", "ΣΑΣ İi", "m\x01n \x01", "don't we'll 12345 ...,!!", "日本語 テスト", "aaaaaaaaaaaa " * 3 + "a" * 500, "Plain words, here."]
 
 
 @pytest.fixture(scope="module")
