@@ -50,11 +50,10 @@ def kinds(df: DataFrame) -> dict[str, str]:
     return {f.name: column_kind(f.dataType) for f in df.schema.fields}
 
 
-def _quartiles(df: DataFrame, columns: Sequence[str], accuracy: int | None, by: Sequence[str] = (),
-               materialized: bool = False) -> DataFrame:
+def _quartiles(df: DataFrame, columns: Sequence[str], accuracy: int | None, by: Sequence[str] = ()) -> DataFrame:
     """``column_name`` and ``quantiles`` (p25, p50, p75) of each column that has a value, per group."""
     if not accuracy:
-        return exact_quantiles(df, columns, QUARTILES, by, materialized)
+        return exact_quantiles(df, columns, QUARTILES, by)
     one = df.groupBy(*by).agg(*[F.percentile_approx(F.col(c).cast("double"), list(QUARTILES), accuracy).alias(f"q{i}")
                    for i, c in enumerate(columns)])
     args = [x for i, c in enumerate(columns) for x in (F.lit(c), F.col(f"q{i}"))]
@@ -164,7 +163,7 @@ def profile_table(df: DataFrame, as_of: dt.datetime, accuracy: int | None = None
     temporal = [c for c, k in kind.items() if k == "timestamp"]
     parts = []
     measured = df.select(*by, *numeric, *[to_micros(F.col(c)).alias(c) for c in temporal])
-    quartiles = _quartiles(measured, [*numeric, *temporal], accuracy, by, materialize) if numeric or temporal else None
+    quartiles = _quartiles(measured, [*numeric, *temporal], accuracy, by) if numeric or temporal else None
     if numeric:
         parts.append(profile_numeric(df, numeric, accuracy, quartiles, by).withColumns(_dispersion()))
     if categorical:

@@ -78,99 +78,74 @@ def median_of_materialized(narrow: DataFrame, micros: Column) -> DataFrame:
     return exact_median_micros(narrow, micros, materialized=True)
 
 
-# A round cuts the values that are still in question at this many places, by a sketch whose ranks
-# are off by at most a 20th of the distance between two cuts.
-CUTS = 200
-ACCURACY = 20 * CUTS
-# Values between the cuts around a quantile that one task may sort; more are cut again.
+# Cut points that split the distinct values of a group into buckets of similar size.
+CUTS = tuple(i / 64 for i in range(1, 64))
+# Distinct values of a bucket that one task may sort; larger buckets are cut again.
 SORTED_VALUES = 100_000
 
 
 def exact_quantiles(df: DataFrame, columns: Sequence[str], probabilities: Sequence[float],
-                    by: Sequence[str] = (), materialized: bool = False) -> DataFrame:
+                    by: Sequence[str] = ()) -> DataFrame:
     """Exact quantiles with linear interpolation, per group and column.
 
     One row per group of ``by`` and column with a non-null value: the group keys (null is a
     group), ``column_name`` and ``quantiles`` (one double per probability).
 
-    Each quantile is narrowed down: a sketch gives two values around it, exact counts tell how many
-    values lie below and between them, and this is repeated until at most ``SORTED_VALUES`` lie
-    between. Only those leave their rows and are sorted. The values are read several times, so
-    they are checkpointed first unless ``df`` is ``materialized``.
+    Equal values are counted first. A sketch then cuts each group's distinct values into
+    buckets, and exact bucket counts tell which buckets hold the wanted ranks. Those are cut
+    again until none has more than ``SORTED_VALUES`` distinct values, and only then sorted. The
+    cuts decide how even the buckets are, not the result.
     """
-    keys = [f"__by{i}" for i in range(len(by))]
-    values = df.select(*[F.col(b).alias(k) for b, k in zip(by, keys)],
-                       *[F.col(c).cast("double").alias(f"__v{i}") for i, c in enumerate(columns)])
-    if not materialized:
-        values = materialize(values)
-    # A slot is a column and a probability. Its state: the cuts ``lo`` and ``hi`` around the quantile
-    # (null: none), and how many values are at most ``lo`` and less than ``hi``.
-    slots = [(F.col(f"__v{i}"), i, p) for i in range(len(columns)) for p in probabilities]
-
-    def between(k: int) -> Column:
-        slot = F.col("__slots")[k]
-        return (slot["lo"].isNull() | (slots[k][0] > slot["lo"])) & (slot["hi"].isNull() | (slots[k][0] < slot["hi"]))
-
-    def ranks(k: int, slot: Column) -> tuple[Column, Column]:
-        place = (slot["n"] - 1) * F.lit(float(slots[k][2]))
-        return F.floor(place), F.ceil(place)
-
-    def cut(k: int, slot: Column, cuts: Column) -> Column:
-        """The slot with cuts next to its ranks; one more on each side makes up for the sketch's error."""
-        size = slot["upto"] - slot["below"]
-        first, last = ((rank - slot["below"]) * CUTS / size for rank in ranks(k, slot))
-        low, high = (F.floor(first) - 1).cast("int"), (F.ceil(last) + 1).cast("int")
-        return F.when(size > 0, F.struct(
-            slot["n"].alias("n"), F.coalesce(F.when(low >= 0, F.get(cuts, low)), slot["lo"]).alias("lo"),
-            F.coalesce(F.when(high >= 0, F.get(cuts, high)), slot["hi"]).alias("hi"))).otherwise(
-                F.struct(slot["n"], slot["lo"], slot["hi"]))
-
-    grid = [i / CUTS for i in range(CUTS + 1)]
-    start = [F.struct(F.count(x).alias("n"), F.lit(None).cast("double").alias("lo"), F.lit(None).cast("double").alias("hi"),
-                      F.lit(0).cast("long").alias("below"), F.count(x).alias("upto")) for x, _, _ in slots]
-    state = values.groupBy(*keys).agg(F.array(*start).alias("__slots"),
-                                      *[F.percentile_approx(f"__v{i}", grid, ACCURACY).alias(f"__cuts{i}") for i in range(len(columns))])
-    places = [f"__cuts{i}" for _, i, _ in slots]
+    keys = F.struct(*[F.col(b) for b in by], F.col("__column"))
+    cells = df.select(*by, *[F.col(c).cast("double").alias(f"__v{i}") for i, c in enumerate(columns)])
+    pairs = F.explode(F.array(*[
+        F.struct(F.lit(c).alias("name"), F.col(f"__v{i}").alias("x")) for i, c in enumerate(columns)]))
+    cells = cells.select(*by, pairs.alias("__pair")).where("__pair.x is not null").withColumn(
+        "__column", F.col("__pair.name"))
+    # ``part`` tells a group's buckets apart, and ``start`` is how many values come before them.
+    values = materialize(cells.groupBy(keys.alias("g"), F.col("__pair.x").alias("x")).agg(F.count(F.lit(1)).alias("n")).withColumns(
+        {"part": F.lit(0).cast("long"), "start": F.lit(0).cast("long")}))
+    totals = values.groupBy("g").agg(F.sum("n").alias("total"))
+
+    places = [(F.col("total") - 1) * F.lit(float(p)) for p in probabilities]
+    ranks = [r for place in places for r in (F.floor(place), F.ceil(place))]
+
+    def holds(rank: Column) -> Column:
+        return (F.col("before") <= rank) & (rank < F.col("before") + F.col("n"))
+
+    def holds_any() -> Column:
+        return F.exists(F.array(*ranks), holds)
+
     while True:
-        cuts = materialize(state.select(*keys, F.array(*[cut(k, F.col("__slots")[k], F.col(c)) for k, c in enumerate(places)]).alias("__slots")))
-        counted = [F.struct(
-            F.any_value(F.col("__slots")[k]["n"]).alias("n"), F.any_value(F.col("__slots")[k]["lo"]).alias("lo"),
-            F.any_value(F.col("__slots")[k]["hi"]).alias("hi"), F.count_if(x <= F.col("__slots")[k]["lo"]).alias("below"),
-            F.count_if(F.col("__slots")[k]["hi"].isNull() & x.isNotNull() | (x < F.col("__slots")[k]["hi"])).alias("upto"))
-            for k, (x, _, _) in enumerate(slots)]
-        state = materialize(join_groups(values, cuts, keys).groupBy(*keys).agg(F.array(*counted).alias("__slots")))
-        open_values = F.array_max(F.transform("__slots", lambda s: s["upto"] - s["below"]))
-        if (state.agg(F.max(open_values)).first()[0] or 0) <= SORTED_VALUES:
+        # The sketch may differ when it is computed again, so its cuts are kept.
+        cuts = values.groupBy("g", "part").agg(F.percentile_approx("x", list(CUTS), 1000).alias("cuts"))
+        cuts = materialize(cuts.join(totals.withColumnRenamed("g", "of"), F.col("g") == F.col("of")).select(
+            F.col("g").alias("of"), F.col("part").alias("of_part"), "cuts", "total"))
+        dealt = values.join(cuts, (F.col("g") == F.col("of")) & (F.col("part") == F.col("of_part"))).select(
+            "g", "x", "n", "start", "total", "part", F.size(F.filter("cuts", lambda c: c < F.col("x"))).alias("bucket"))
+        earlier = Window.partitionBy("g", "part").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
+        buckets = dealt.groupBy("g", "part", "bucket", "total", "start").agg(
+            F.sum("n").alias("n"), F.count(F.lit(1)).alias("size")).withColumn(
+            "before", F.col("start") + F.coalesce(F.sum("n").over(earlier), F.lit(0)))
+        wanted = materialize(buckets.where(holds_any()).select(
+            F.col("g").alias("of"), F.col("part").alias("p"), F.col("bucket").alias("b"), F.col("before").alias("first"), "size"))
+        same = (F.col("g") == F.col("of")) & (F.col("part") == F.col("p")) & (F.col("bucket") == F.col("b"))
+        near = dealt.join(wanted, same).select(
+            "g", "x", "n", "total", (F.col("part") * (len(CUTS) + 1) + F.col("bucket")).alias("part"), F.col("first").alias("start"))
+        if (wanted.agg(F.max("size")).first()[0] or 0) <= SORTED_VALUES:
             break
-        places = [f"__cuts{k}" for k in range(len(slots))]
-        again = [F.percentile_approx(F.when(between(k), x), grid, ACCURACY).alias(c) for k, ((x, _, _), c) in enumerate(zip(slots, places))]
-        state = join_groups(values, state, keys).groupBy(*keys).agg(F.any_value("__slots").alias("__slots"), *again)
-
-    near = F.filter(F.array(*[F.when(between(k), F.struct(F.lit(k).alias("k"), x.alias("x"))) for k, (x, _, _) in enumerate(slots)]),
-                    lambda s: s["x"].isNotNull())
-    near = join_groups(values, state, keys).select(*keys, F.explode(near).alias("__s")).groupBy(*keys, "__s").agg(F.count(F.lit(1)).alias("__n"))
-    order = Window.partitionBy(*keys, "__s.k").orderBy("__s.x").rowsBetween(Window.unboundedPreceding, -1)
-    near = join_groups(near.withColumn("__before", F.coalesce(F.sum("__n").over(order), F.lit(0))), state, keys)
-    slot = F.get("__slots", F.col("__s.k"))
-    start_rank = F.col("__before") + slot["below"]
-    place = (slot["n"] - 1) * F.get(F.array(*[F.lit(float(p)) for _, _, p in slots]), F.col("__s.k"))
-    at = [F.when((start_rank <= r) & (r < start_rank + F.col("__n")), F.col("__s.x")) for r in (F.floor(place), F.ceil(place))]
-    found = near.groupBy(*keys, F.col("__s.k").alias("__k")).agg(F.max(at[0]).alias("low"), F.max(at[1]).alias("high")).groupBy(*keys).agg(
-        F.map_from_entries(F.collect_list(F.struct("__k", F.struct("low", "high")))).alias("__found"))  # one entry per slot
-
-    def quantile(k: int) -> Column:
-        slot, sorted_values = F.col("__slots")[k], F.col("__found")[k]
-        pair = [F.when(r < slot["below"], slot["lo"]).when(r >= slot["upto"], slot["hi"]).otherwise(sorted_values[name])
-                for r, name in zip(ranks(k, slot), ("low", "high"))]
-        place = (slot["n"] - 1) * F.lit(float(slots[k][2]))
+        values = materialize(near.drop("total"))
+    below = Window.partitionBy("g", "part").orderBy("x").rowsBetween(Window.unboundedPreceding, -1)
+    near = near.withColumn("before", F.col("start") + F.coalesce(F.sum("n").over(below), F.lit(0)))
+    found = near.where(holds_any()).groupBy("g", "total").agg(
+        *[F.max(F.when(holds(r), F.col("x"))).alias(f"r{i}") for i, r in enumerate(ranks)])
+    results = []
+    for i, place in enumerate(places):
+        low, high = F.col(f"r{2 * i}"), F.col(f"r{2 * i + 1}")
         part = place - F.floor(place)
-        return F.when(pair[0] == pair[1], pair[0]).otherwise(pair[0] * (1 - part) + pair[1] * part)
-
-    size = len(probabilities)
-    rows = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col("__slots")[i * size]["n"].alias("n"),
-                              F.array(*[quantile(i * size + j) for j in range(size)]).alias("quantiles")) for i, c in enumerate(columns)])
-    out = join_groups(state, found, keys).select(*keys, F.explode(rows).alias("__row")).where("__row.n > 0")
-    return out.select(*[F.col(k).alias(b) for b, k in zip(by, keys)], "__row.column_name", "__row.quantiles")
+        results.append(F.when(low == high, low).otherwise(low * (1 - part) + high * part))
+    return found.select(*[F.col("g")[b].alias(b) for b in by], F.col("g")["__column"].alias("column_name"),
+                        F.array(*results).alias("quantiles"))
 
 
 def exact_medians(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:

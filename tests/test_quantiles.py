@@ -55,7 +55,7 @@ def quantile(values, p):
     return v[low] + (v[min(low + 1, len(v) - 1)] - v[low]) * (place - low)
 
 
-@pytest.mark.parametrize("most", [2, 100_000])
+@pytest.mark.parametrize("most", [10, 100_000])
 def test_quantiles_per_group_equal_a_sorted_list(spark, monkeypatch, most):
     monkeypatch.setattr(quantiles, "SORTED_VALUES", most)
     rng = random.Random(4)
