@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import zlib
 from collections import Counter
 
 import numpy as np
@@ -10,7 +11,7 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from tabreport.llm import attention_model, token_files
+from tabreport.llm import attention_model, queries, token_files
 from tabreport.llm.attention_model import score_documents
 from tabreport.llm.encoding import tokenizer_file
 from tabreport.llm.page_text import extract_text, visible_text
@@ -86,6 +87,15 @@ def test_base_scores_and_a_model_that_beats_them_on_held_out_texts(spark):
     assert sum(r.score - r.base_score for r in rows if r.held_out) > 0
 
 
+def test_scores_of_a_stored_table(spark, tmp_path):
+    texts = [None, "", "the cat sat on the mat", "the dog sat"]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    rows = {r.doc_id: r for r in queries.model_scores(spark, str(tmp_path)).collect()}
+    assert {i: (r.held_out, r.n_tokens) for i, r in rows.items()} == {
+        i: (zlib.crc32(str(i).encode()) % 5 == 1, len((t or "").split()) + 1) for i, t in enumerate(texts)}
+    assert all(r.score < 0 and r.base_score < 0 for r in rows.values())
+
+
 def test_frequent_subwords_late_in_a_long_text_have_their_own_class(spark):
     training = spark.createDataFrame([(("the " * 3000 + "zebra " * 500,),)], "row struct<text: string>")
     classes = attention_model.frequent_classes(training, tokenizer_file(), 1)
