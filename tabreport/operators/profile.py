@@ -23,6 +23,7 @@ from pyspark.sql.types import (
 )
 
 from tabreport.functions.dates import MICROS_PER_DAY, from_micros, to_micros
+from tabreport.operators import quantiles
 from tabreport.operators.quantiles import exact_quantiles, join_groups
 from tabreport.operators.repair import mean_micros
 
@@ -149,14 +150,11 @@ def profile_table(df: DataFrame, as_of: dt.datetime, accuracy: int | None = None
     """One row per column in table order: kind and every statistic that applies.
 
     With ``by`` every group has its own profile of the other columns, as if it were a table.
-    The statistics take several passes over the input; with ``materialize`` it is checkpointed to
+    The statistics take several passes over the input; with ``materialize`` it is written to
     the shared folder first, so an expensive input (parsed text) is computed once.
     """
     if materialize:
-        from tabreport.session import checkpoint_dir
-
-        checkpoint_dir(df.sparkSession)
-        df = df.checkpoint(eager=True)
+        df = quantiles.materialize(df)
     kind = {c: k for c, k in kinds(df).items() if c not in by}
     numeric = [c for c, k in kind.items() if k == "numeric"]
     categorical = [c for c, k in kind.items() if k in ("text", "boolean")]
