@@ -4,10 +4,11 @@ The newest line of an order wins (latest ``loaded_at``; among lines loaded
 together, the greatest content compared column by column as text, nulls
 first). Merging is a max per key, so re-merging a file changes nothing.
 
-Each micro-batch writes a new snapshot of the target (``target/batch_id=N``),
-read from the previous snapshot plus the batch, and appends the batch's
-distinct contents to ``contents``; the number of distinct contents per order
-is its ``versions``. A batch re-run after a stop overwrites its own snapshot,
+Each micro-batch appends its contents to ``contents`` and writes a new snapshot
+of the target (``target/batch_id=N``) from the previous snapshot, the earlier
+contents and the batch; the number of distinct contents per order is its
+``versions``. All of it is dealt by order once, and latest lines and versions
+come from the same pass. A batch re-run after a stop overwrites its own snapshot,
 and the file source's log makes the restart resume with the next unmerged file.
 """
 
@@ -17,7 +18,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tabreport.session import checkpoint_dir, output_dir
+from tabreport.operators.partitions import spread
+from tabreport.operators.quantiles import materialize
+from tabreport.session import output_dir
 from tabreport.streaming.sources import read_parquet_stream
 
 DATA_COLUMNS = ("order_id", "order_date", "customer_id", "region", "product_id", "product_name",
@@ -25,27 +28,17 @@ DATA_COLUMNS = ("order_id", "order_date", "customer_id", "region", "product_id",
 LINE_COLUMNS = (*DATA_COLUMNS, "source_file", "loaded_at")
 
 
-def latest_per_order(lines: DataFrame) -> DataFrame:
-    """One row per order id: the line with the greatest (loaded_at, content)."""
-    rank = F.struct(F.col("loaded_at"), *[F.col(c) for c in DATA_COLUMNS], F.col("source_file"))
-    row = F.struct(*[F.col(c) for c in LINE_COLUMNS])
-    best = lines.groupBy("order_id").agg(F.max_by(row, rank).alias("r"))
-    return best.select(*[F.col("r")[c].alias(c) for c in LINE_COLUMNS])
-
-
-def distinct_contents(lines: DataFrame) -> DataFrame:
-    return lines.select(*DATA_COLUMNS).distinct()
-
-
-def versions_per_order(contents: DataFrame) -> DataFrame:
-    return contents.distinct().groupBy("order_id").agg(F.count(F.lit(1)).alias("versions"))
-
-
 def latest_with_versions(lines: DataFrame) -> DataFrame:
-    """The merged table computed in one pass (what the incremental merge converges to)."""
-    latest = latest_per_order(lines)
-    versions = versions_per_order(distinct_contents(lines))
-    return latest.join(versions, "order_id").select(*LINE_COLUMNS, F.col("versions").cast("long"))
+    """One row per order id: the line with the greatest (loaded_at, content), and ``versions``,
+    the number of distinct contents.
+
+    Lines without ``loaded_at`` and ``source_file`` count as contents of lines merged earlier.
+    """
+    last = F.max(F.struct("loaded_at", "source_file")).alias("last")
+    contents = spread(lines.select(*LINE_COLUMNS), "order_id").groupBy(*DATA_COLUMNS).agg(last)
+    line = F.struct("last.loaded_at", *DATA_COLUMNS, "last.source_file")
+    best = contents.groupBy("order_id").agg(F.max(line).alias("r"), F.count(F.lit(1)).alias("versions"))
+    return best.select(*[F.col("r")[c].alias(c) for c in LINE_COLUMNS], "versions")
 
 
 def committed_batches(spark: SparkSession, target_dir: str) -> list[int]:
@@ -66,16 +59,16 @@ def committed_batches(spark: SparkSession, target_dir: str) -> list[int]:
 
 
 def merge_batch(spark: SparkSession, batch: DataFrame, batch_id: int, out_dir: str) -> None:
-    """Upsert one micro-batch into the target and record its contents."""
+    """Record the contents of one micro-batch and upsert it into the target."""
+    batch.select(*DATA_COLUMNS).write.mode("overwrite").parquet(f"{out_dir}/contents/batch_id={batch_id}")
     earlier = [i for i in committed_batches(spark, f"{out_dir}/target") if i < batch_id]
     lines = batch.select(*LINE_COLUMNS)
     if earlier:
         previous = spark.read.parquet(f"{out_dir}/target/batch_id={earlier[-1]}")
-        lines = previous.select(*LINE_COLUMNS).unionByName(lines)
-    latest_per_order(lines).write.mode("overwrite").parquet(
-        f"{out_dir}/target/batch_id={batch_id}")
-    distinct_contents(batch).write.mode("overwrite").parquet(
-        f"{out_dir}/contents/batch_id={batch_id}")
+        contents = spark.read.parquet(f"{out_dir}/contents").where(F.col("batch_id") < batch_id)
+        lines = lines.unionByName(previous.select(*LINE_COLUMNS)).unionByName(
+            contents.select(*DATA_COLUMNS), allowMissingColumns=True)
+    latest_with_versions(lines).write.mode("overwrite").parquet(f"{out_dir}/target/batch_id={batch_id}")
 
 
 def read_merged(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -83,11 +76,7 @@ def read_merged(spark: SparkSession, out_dir: str) -> DataFrame:
     snaps = committed_batches(spark, f"{out_dir}/target")
     if not snaps:
         raise ValueError(f"nothing has been merged into {out_dir}")
-    target = spark.read.parquet(f"{out_dir}/target/batch_id={snaps[-1]}")
-    contents = spark.read.parquet(f"{out_dir}/contents").filter(F.col("batch_id") <= snaps[-1])
-    versions = versions_per_order(contents.select(*DATA_COLUMNS))
-    return target.join(versions, "order_id").select(*LINE_COLUMNS,
-                                                    F.col("versions").cast("long"))
+    return spark.read.parquet(f"{out_dir}/target/batch_id={snaps[-1]}")
 
 
 def start_merge(spark: SparkSession, source: str, schema, out_dir: str, checkpoint: str,
@@ -120,8 +109,7 @@ def merge_new_deliveries(spark: SparkSession, lines: DataFrame, out_dir: str) ->
         merged = spark.read.parquet(*[f"{out_dir}/merged/batch_id={i}" for i in recorded])
         found = found.join(merged, [found[c].eqNullSafe(merged[c]) for c in found.columns],
                            "leftanti")
-    checkpoint_dir(spark)
-    new = found.checkpoint()
+    new = materialize(found)
     snapshots = committed_batches(spark, f"{out_dir}/target")
     if snapshots and new.isEmpty():
         return

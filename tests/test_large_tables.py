@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from tabreport.operators.coerce import ORDER_LINE_COLUMNS, type_order_lines
+from tabreport.streaming.merge import latest_with_versions
 
 
 def made_up_lines(spark, rows):
@@ -36,3 +37,8 @@ def test_lines_stay_where_they_are_when_dates_are_read_by_file(spark, tmp_path):
         assert typed.where("order_date = '2024-03-05'").count() == 140_000
     finally:
         spark.conf.set(limit, before)
+def test_latest_lines_and_versions_come_from_one_move(spark):
+    latest = latest_with_versions(made_up_lines(spark, LINES))
+    assert moves(latest) == 1
+    assert sorted((r.order_id, r.status, r.source_file, r.versions) for r in latest.collect()) == [
+        ("a", "new", "f2", 2), ("b", "new", "f1", 1), ("c", "x", "f1", 1)]
