@@ -6,7 +6,7 @@ lines are parsed as in :func:`order_lines_typed`.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tabreport.functions.dates import from_micros, to_micros
@@ -17,6 +17,7 @@ from tabreport.operators.coerce import (
     add_parsed_dates,
     type_order_lines,
 )
+from tabreport.operators.partitions import spread
 from tabreport.operators.repair import (
     SALES_CONST_FILL,
     apply_date_policy,
@@ -191,15 +192,16 @@ def line_revenue_mismatches(spark: SparkSession, tables_dir: str,
 def order_id_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Order ids on more than one line, with their lines, files and distinct contents.
 
-    Contents are counted as distinct structs, so nulls compare equal.
+    Lines of an order are ranked by content and by file; equal ones share a rank, nulls are equal.
     """
-    raw = raw_lines(spark, tables_dir)
-    content = F.struct(*[F.col(c) for c in DATA_COLUMNS])
-    per = raw.groupBy("order_id").agg(
-        F.count(F.lit(1)).alias("lines"),
-        F.count_distinct(F.col("source_file")).alias("files"),
-        F.count_distinct(content).alias("versions"),
-    )
+    rows = spread(raw_lines(spark, tables_dir), "order_id")
+    order = Window.partitionBy("order_id")
+    ranked = rows.select(
+        "order_id", F.col("source_file").isNull().cast("long").alias("unnamed"),
+        F.dense_rank().over(order.orderBy("source_file")).cast("long").alias("file"),
+        F.dense_rank().over(order.orderBy(*DATA_COLUMNS)).cast("long").alias("version"))
+    per = ranked.groupBy("order_id").agg(
+        F.count(F.lit(1)).alias("lines"), (F.max("file") - F.max("unnamed")).alias("files"), F.max("version").alias("versions"))
     return per.filter(F.col("lines") > 1)
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from tabreport.operators.coerce import ORDER_LINE_COLUMNS, type_order_lines
+from tabreport.plans import sales
 from tabreport.streaming.merge import latest_with_versions
 
 
@@ -42,3 +43,10 @@ def test_latest_lines_and_versions_come_from_one_move(spark):
     assert moves(latest) == 1
     assert sorted((r.order_id, r.status, r.source_file, r.versions) for r in latest.collect()) == [
         ("a", "new", "f2", 2), ("b", "new", "f1", 1), ("c", "x", "f1", 1)]
+
+
+def test_repeated_orders_are_counted_after_one_move(spark, tmp_path):
+    made_up_lines(spark, LINES).write.parquet(f"{tmp_path}/order_lines.parquet")
+    found = sales.order_id_duplicates(spark, str(tmp_path))
+    assert moves(found) == 1
+    assert sorted(map(tuple, found.collect())) == [("a", 4, 2, 2), ("c", 2, 1, 1)]
