@@ -208,7 +208,7 @@ def order_id_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
 def order_lines_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per distinct raw line (all 14 columns, nulls equal) with its copy count."""
     raw = raw_lines(spark, tables_dir)
-    return raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("copies"))
+    return spread(raw, *raw.columns).groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("copies"))
 
 
 def revenue_derived(spark: SparkSession, tables_dir: str) -> DataFrame:

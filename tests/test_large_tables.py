@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from tabreport.operators import partitions
 from tabreport.operators.coerce import ORDER_LINE_COLUMNS, type_order_lines
 from tabreport.plans import sales
 from tabreport.streaming.merge import latest_with_versions
@@ -50,3 +51,12 @@ def test_repeated_orders_are_counted_after_one_move(spark, tmp_path):
     found = sales.order_id_duplicates(spark, str(tmp_path))
     assert moves(found) == 1
     assert sorted(map(tuple, found.collect())) == [("a", 4, 2, 2), ("c", 2, 1, 1)]
+
+
+def test_more_rows_are_dealt_to_more_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(partitions, "ROWS_PER_TASK", 10)
+    made_up_lines(spark, LINES * 30).write.parquet(f"{tmp_path}/order_lines.parquet")
+    once = sales.order_lines_dedup(spark, str(tmp_path))
+    assert "REPARTITION_BY_NUM" in once._jdf.queryExecution().executedPlan().toString() and moves(once) == 1
+    assert partitions.spread(made_up_lines(spark, LINES * 30), "order_id").rdd.getNumPartitions() == 21
+    assert sorted(r.copies for r in once.collect()) == [30, 30, 30, 60, 60]
