@@ -311,6 +311,9 @@ def profile_report(spark: SparkSession, tables_dir: str, out_dir: str | None = N
     return last["metrics"]
 
 
+CSV_FILE_LINES = 500_000
+
+
 def clean_orders_csv_export(spark: SparkSession, tables_dir: str,
                             out_dir: str | None = None) -> DataFrame:
     """Write the clean, repaired sales lines as UTF-8 comma-separated text with a header
@@ -320,7 +323,8 @@ def clean_orders_csv_export(spark: SparkSession, tables_dir: str,
     out_dir = out_dir or output_dir(spark, "clean_orders_csv", tables_dir)
     rows = revenue_backfill(spark, tables_dir).drop("revenue_raw", "backfilled")
     path = f"{out_dir}/clean_orders"
-    (rows.write.mode("overwrite")
+    # A file with quoted line breaks is read by one task, so files have an upper size.
+    (rows.write.mode("overwrite").option("maxRecordsPerFile", CSV_FILE_LINES)
      .option("header", True).option("encoding", "UTF-8").option("quote", '"')
      .option("escape", '"').option("nullValue", "").option("emptyValue", '""')
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from tabreport.operators import partitions
 from tabreport.operators.coerce import ORDER_LINE_COLUMNS, type_order_lines
-from tabreport.plans import sales
+from tabreport.plans import reports, sales
 from tabreport.streaming.merge import latest_with_versions
 
 
@@ -60,3 +60,10 @@ def test_more_rows_are_dealt_to_more_tasks(spark, tmp_path, monkeypatch):
     assert "REPARTITION_BY_NUM" in once._jdf.queryExecution().executedPlan().toString() and moves(once) == 1
     assert partitions.spread(made_up_lines(spark, LINES * 30), "order_id").rdd.getNumPartitions() == 21
     assert sorted(r.copies for r in once.collect()) == [30, 30, 30, 60, 60]
+
+
+def test_exported_files_have_an_upper_size(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(reports, "CSV_FILE_LINES", 10)
+    made_up_lines(spark, LINES * 30).coalesce(1).write.parquet(f"{tmp_path}/order_lines.parquet")
+    assert reports.clean_orders_csv_export(spark, str(tmp_path), f"{tmp_path}/out").first().rows_written == 210
+    assert len(list((tmp_path / "out/clean_orders").glob("*.csv"))) == 21
