@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from tabreport.operators import groups, ordering, profile, validate
 from tabreport.operators.coerce import (
-    add_parsed_dates,
     date_order_stats,
     type_order_lines,
     type_subscribers,
@@ -218,10 +217,11 @@ def sales_report_per_file(spark: SparkSession, tables_dir: str,
     out_dir = out_dir or output_dir(spark, "sales_report_per_file", tables_dir)
     raw = read_table(spark, tables_dir, "order_lines")
     by = ["source_file"]
-    typed = type_order_lines(raw, by=by)
-    clean = backfill_revenue(typed.filter(F.col("order_date").isNotNull()))
-    flagged = add_parsed_dates(raw, {"order_date": "__parsed"}, by=by)
-    invalid = flagged.filter(F.col("__parsed").isNull()).select(*raw.columns)
+    # Lines without a valid date keep their original text, so that they are parsed once.
+    typed = type_order_lines(raw.withColumn("__stored", F.struct(*raw.columns)), by=by)
+    both = materialize(typed.withColumn("__stored", F.when(F.col("order_date").isNull(), F.col("__stored"))))
+    clean = backfill_revenue(both.where("order_date is not null").drop("__stored"))
+    invalid = both.where("order_date is null").select("__stored.*")
     first = write_tables(f"{out_dir}/_staging", [("clean_data", clean),
                                                  ("invalid_dates", invalid)])
     kept, quarantined = first["clean_data"], first["invalid_dates"]

@@ -39,6 +39,8 @@ def test_lines_stay_where_they_are_when_dates_are_read_by_file(spark, tmp_path):
         assert typed.where("order_date = '2024-03-05'").count() == 140_000
     finally:
         spark.conf.set(limit, before)
+
+
 def test_latest_lines_and_versions_come_from_one_move(spark):
     latest = latest_with_versions(made_up_lines(spark, LINES))
     assert moves(latest) == 1
