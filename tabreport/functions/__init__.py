@@ -4,10 +4,8 @@ from tabreport.functions.booleans import FALSE_WORDS, TRUE_WORDS, parse_flag
 from tabreport.functions.dates import (
     DATE_FORMS_NOTE,
     age_days,
-    date_text,
     from_micros,
     parse_date,
-    parse_date_text,
     to_micros,
 )
 from tabreport.functions.numbers import NUMBER_PATTERN, parse_amount, parse_whole
@@ -15,7 +13,7 @@ from tabreport.functions.text import NULL_TOKENS, latin1_safe, non_latin1_count,
 
 __all__ = [
     "DATE_FORMS_NOTE", "FALSE_WORDS", "NULL_TOKENS", "NUMBER_PATTERN", "TRUE_WORDS",
-    "age_days", "date_text", "from_micros", "latin1_safe", "non_latin1_count",
-    "null_if_token", "parse_amount", "parse_date", "parse_date_text", "parse_flag", "parse_whole",
+    "age_days", "from_micros", "latin1_safe", "non_latin1_count",
+    "null_if_token", "parse_amount", "parse_date", "parse_flag", "parse_whole",
     "strip_ws", "to_micros",
 ]

@@ -6,6 +6,8 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from tabreport.functions.dates import parse_date
+from tabreport.functions.numbers import parse_amount
 from tabreport.operators.coerce import add_parsed_dates, date_order_stats
 
 
@@ -38,3 +40,11 @@ def test_blank_column_and_no_valid_dates(spark):
     assert parsed == [None, None, None]
     s = date_order_stats(df, ["d"]).first()
     assert s["month_first_ratio"] == 1.0 and not s["day_first"]
+
+
+def test_a_cell_is_taken_apart_once(spark):
+    # A cell that an expression names several times is parsed several times.
+    assert str(parse_amount(F.col("cell"))).count("cell") == 1 and str(parse_date(F.col("cell"))).count("cell") == 1
+    cells = [("\t13/01/2024 9:05\n", " 1,5 "), ("20240230", "1.2.3"), ("2024-1/2", "5.")]
+    rows = spark.createDataFrame(cells, "d string, n string").select(parse_date(F.col("d"), True), parse_amount(F.col("n"))).collect()
+    assert [tuple(r) for r in rows] == [(dt.datetime(2024, 1, 13, 9, 5), 1.5), (None, None), (None, None)]
