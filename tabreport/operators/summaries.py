@@ -30,21 +30,22 @@ def revenue_by(df: DataFrame, keys: Sequence[str], revenue: str = "revenue") ->
     return df.groupBy(*keys).agg(*revenue_measures(revenue))
 
 
-def revenue_summaries(df: DataFrame, keys: Sequence[str], extra: Sequence[Column] = ()) -> dict[str, DataFrame]:
-    """Revenue measures by each of ``keys`` and over the whole table, from one pass over the lines.
+def revenue_subtotals(df: DataFrame, keys: Sequence[str], extra: Sequence[Column] = ()) -> DataFrame:
+    """Sums per distinct combination of ``keys``, stored once, from which :func:`subtotals_by` takes summaries.
 
-    The result for a key has its column, for ``overall`` none but always one row. ``extra``
-    aggregates follow the measures. The groups are stored once and shared by all results.
+    ``extra`` aggregates follow; ``quantity_sum`` is there if the lines have a quantity.
     """
-    grouped = materialize(df.groupingSets([*[[F.col(k)] for k in keys], []], *keys).agg(
-        F.grouping_id().alias("__absent"), *revenue_measures(), *extra))
-    measures = [c for c in grouped.columns if c not in (*keys, "__absent")]
-    every = (1 << len(keys)) - 1
-    out = {k: grouped.where(F.col("__absent") == every - (1 << i)).select(k, *measures) for i, k in enumerate(reversed(keys))}
-    whole = grouped.where(F.col("__absent") == every).select(*measures)
-    # Without lines there is no group at all, so the row is put in.
-    out["overall"] = df.sparkSession.range(1).join(whole, how="left").select(*measures).fillna(0, [m for m in measures if m != "revenue_avg"])
-    return out
+    quantity = [F.sum("quantity").alias("quantity_sum")] if "quantity" in df.columns else []
+    return materialize(df.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("lines"), F.sum("revenue").alias("revenue_sum"), F.count("revenue").alias("valued"), *quantity, *extra))
+
+
+def subtotals_by(subtotals: DataFrame, keys: Sequence[str] = (), extra: Sequence[Column] = ()) -> DataFrame:
+    """The measures of :func:`revenue_by`, added up from subtotals; without ``keys`` always one row."""
+    total = F.sum("revenue_sum")
+    return subtotals.groupBy(*keys).agg(
+        F.coalesce(F.sum("lines"), F.lit(0)).alias("orders"), F.coalesce(total, F.lit(0.0)).cast("double").alias("revenue_total"),
+        F.try_divide(total, F.sum("valued")).alias("revenue_avg"), *extra)
 
 
 def revenue_overall(df: DataFrame, revenue: str = "revenue") -> DataFrame:

@@ -2,8 +2,8 @@
 
 Outputs go under ``out_dir`` (by default one folder per job and input folder,
 see :func:`tabreport.session.output_dir`); running a job again replaces them.
-The clean table is written first and every summary reads it back, so the raw
-input is parsed once per output rather than once per summary.
+The parsed lines are stored first and every table is made from them, so the raw
+input is parsed once per job rather than once per table.
 """
 
 from __future__ import annotations
@@ -36,8 +36,8 @@ from tabreport.operators.repair import (
 from tabreport.operators.summaries import (
     product_totals,
     revenue_by,
-    revenue_measures,
-    revenue_summaries,
+    revenue_subtotals,
+    subtotals_by,
     top_products,
 )
 from tabreport.plans.report_writer import write_manifest, write_tables
@@ -101,12 +101,19 @@ def bind_sales_columns(raw: DataFrame, names: Mapping[str, str]) -> DataFrame:
 def write_sales_reports(spark: SparkSession, raw: DataFrame, out_dirs: Mapping[str, str],
                         columns: Mapping[str, str] | None = None,
                         const: dt.datetime = SALES_CONST_FILL) -> dict[str, dict[str, DataFrame]]:
+    """The written tables of :func:`sales_reports` by policy."""
+    return {policy: tables for policy, (tables, _) in sales_reports(spark, raw, out_dirs, columns, const).items()}
+
+
+def sales_reports(spark: SparkSession, raw: DataFrame, out_dirs: Mapping[str, str], columns: Mapping[str, str] | None = None,
+                  const: dt.datetime = SALES_CONST_FILL) -> dict[str, tuple[dict[str, DataFrame], DataFrame]]:
     """Run the sales job once for each date policy in ``out_dirs`` and write its tables there.
 
-    The lines are parsed once for all policies. Revenue is repaired, or derived where the table
+    The lines are parsed once and added up once for all policies. Revenue is repaired, or derived where the table
     has no such column. Summaries by category, region or product are left out where the table
     lacks their columns. Every policy gets the same ``invalid_dates``, with their original text.
-    Returns the written tables by policy.
+    Returns by policy the written tables, and all revenue measures in one table with the number
+    of dates that were filled in each group.
     """
     lines = bind_sales_columns(raw, columns or {})
     if "order_date" not in lines.columns:
@@ -127,35 +134,42 @@ def write_sales_reports(spark: SparkSession, raw: DataFrame, out_dirs: Mapping[s
     both = materialize(typed.withColumn("__stored", F.when(F.col("order_date").isNull(), F.col("__stored"))))
     typed, invalid = both.drop("__stored"), both.where("order_date is null").select("__stored.*")
     fills = materialize(date_fill_stats(typed, "order_date")) if {"median", "mean"} & set(out_dirs) else None
+    keys = [key for key in ("category", "region") if key in typed.columns]
+    products = [key for key in ("product_id", "product_name") if {"product_id", "product_name"} <= set(typed.columns)]
+    # A policy changes dates and which lines stay, never revenue, so the same subtotals serve all.
+    undated = F.col("order_date").isNull().alias("undated")
+    subtotals = revenue_subtotals(typed.withColumn("undated", undated), [*keys, *products, "undated"], [F.count_if("backfilled").alias("repaired")])
 
     results = {}
     for policy, out_dir in out_dirs.items():
         clean = apply_date_policy(typed, "order_date", policy, const, flag_col="date_filled", stats=fills)
-        first = write_tables(out_dir, [("clean_data", clean), ("invalid_dates", invalid)])
-        kept = first["clean_data"]
-        keys = [key for key in ("category", "region") if key in kept.columns]
-        sums = revenue_summaries(kept, keys, [F.count_if("backfilled").alias("revenue_recalc")])
-        tables = [(f"by_{key}", sums[key].drop("revenue_recalc")) for key in keys]
-        tables.append(("overall", sums["overall"].drop("revenue_recalc")))
-        if {"product_id", "product_name"} <= set(kept.columns):
-            tables.append(("top_products", top_products(product_totals(kept), 50)))
-        counts = sums["overall"].select("revenue_recalc", F.col("orders").alias("rows_final"))
-        nat = first["invalid_dates"].agg(F.count(F.lit(1)).alias("nat_before"))
-        label = {"none": F.lit("NONE"), "drop": F.when(F.col("nat_before") > 0, "DROP").otherwise("NONE")}
+        tables = [("clean_data", clean), ("invalid_dates", invalid)]
         used = F.lit(None).cast("timestamp")
-        metrics = counts.crossJoin(nat)
         if policy in FILL_MODES:
-            if policy != "const":
-                metrics = metrics.crossJoin(fills.select("median_fill", "mean_fill"))
-            used = fill_value_column(policy, const)
-        rows_in = F.col("rows_final") + (F.col("nat_before") if policy == "drop" else F.lit(0))
-        tables.append(("metrics", metrics.select(
-            rows_in.alias("rows_original"), "nat_before",
+            fill = fill_value_column(policy, const)
+            used = fill if policy == "const" else fills.select(fill).scalar()
+        kept = subtotals.where("not undated") if policy == "drop" else subtotals
+        filled = F.coalesce(F.sum(F.when(F.col("undated") & used.isNotNull(), F.col("lines"))), F.lit(0)).alias("dates_filled")
+        sums = {key: subtotals_by(kept, [key], [filled]) for key in keys} | {"overall": subtotals_by(kept, extra=[filled])}
+        tables += [(f"by_{key}", sums[key].drop("dates_filled")) for key in keys]
+        tables.append(("overall", sums["overall"].drop("dates_filled")))
+        if products:
+            quantity = [F.coalesce(F.sum("quantity_sum"), F.lit(0.0)).cast("double").alias("quantity_total")] if "quantity" in typed.columns else []
+            tables.append(("top_products", top_products(subtotals_by(kept, products, quantity).drop("revenue_avg"), 50)))
+        lines = lambda which: F.coalesce(F.sum(F.when(which, F.col("lines"))), F.lit(0))
+        stays = ~F.col("undated") if policy == "drop" else F.lit(True)
+        nat = lines(F.col("undated"))
+        label = {"none": F.lit("NONE"), "drop": F.when(nat > 0, "DROP").otherwise("NONE")}
+        tables.append(("metrics", subtotals.agg(
+            lines(F.lit(True)).alias("rows_original"), nat.alias("nat_before"),
             label.get(policy, F.lit(f"IMPUTE({policy})")).alias("policy"),
-            used.alias("impute_value_used"), "revenue_recalc", "rows_final")))
-        rest = write_tables(out_dir, tables)
-        write_manifest(spark, out_dir, [*first.items(), *rest.items()])
-        results[policy] = first | rest
+            F.coalesce(F.sum(F.when(stays, F.col("repaired"))), F.lit(0)).alias("revenue_recalc"), lines(stays).alias("rows_final")).select(
+            "rows_original", "nat_before", "policy", used.alias("impute_value_used"), "revenue_recalc", "rows_final")))
+        written = write_tables(out_dir, tables)
+        write_manifest(spark, out_dir, [*written.items()])
+        summaries = [table.select(F.lit(name).alias("summary"), (F.col(name) if name in keys else F.lit(None)).cast("string").alias("group_key"),
+                                  "orders", "revenue_total", "revenue_avg", "dates_filled") for name, table in sums.items()]
+        results[policy] = written, reduce(DataFrame.unionByName, summaries)
     return results
 
 
@@ -176,18 +190,9 @@ def sales_report_by_policy(spark: SparkSession, tables_dir: str, out_dir: str |
     """
     out_dir = out_dir or output_dir(spark, "sales_report_by_policy", tables_dir)
     raw = read_table(spark, tables_dir, "order_lines")
-    reports = write_sales_reports(spark, raw, {p: f"{out_dir}/policy={p}" for p in POLICIES})
-    parts = []
-    for policy, tables in reports.items():
-        kept = tables["clean_data"]
-        for summary in ("category", "region", "overall"):
-            by = [summary] if summary in kept.columns else []
-            groups = kept.groupBy(*by).agg(*revenue_measures(), F.count_if("date_filled").alias("dates_filled"))
-            parts.append(groups.select(
-                F.lit(policy).alias("policy"), F.lit(summary).alias("summary"),
-                (F.col(summary) if by else F.lit(None).cast("string")).alias("group_key"),
-                "orders", "revenue_total", "revenue_avg", "dates_filled"))
-    return reduce(DataFrame.unionByName, parts)
+    reports = sales_reports(spark, raw, {p: f"{out_dir}/policy={p}" for p in POLICIES})
+    return reduce(DataFrame.unionByName, [
+        summaries.select(F.lit(policy).alias("policy"), "*") for policy, (_, summaries) in reports.items()])
 
 
 def top_products_per(kept: DataFrame, by: list[str], k: int = 50) -> DataFrame:

@@ -8,6 +8,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from tabreport.operators.summaries import revenue_by, revenue_subtotals, subtotals_by
 from tabreport.plans import registrations, registrations_sql, reports, sales, sales_sql
 from tabreport.plans.report_writer import read_manifest
 from tabreport.session import output_dir
@@ -115,6 +116,15 @@ def test_sales_report_binds_columns_and_leaves_out_absent_summaries(spark, tmp_p
     assert (metrics["policy"], metrics["nat_before"], metrics["rows_final"]) == ("IMPUTE(median)", 1, 2)
 
 
+def test_summaries_of_all_policies_come_from_one_set_of_subtotals(spark):
+    lines = spark.createDataFrame([("A", "x", 1.0), ("A", "y", None), (None, "x", 3.0), (None, "x", 4.0), ("B", "y", None)],
+                                  "category string, region string, revenue double")
+    subtotals = revenue_subtotals(lines, ["category", "region"])
+    for keys in (["category"], ["region"], []):
+        assert set(subtotals_by(subtotals, keys).collect()) == set(revenue_by(lines, keys).collect())
+    assert tuple(subtotals_by(subtotals.where("false")).first()) == (0, 0.0, None)
+
+
 def test_each_job_and_input_folder_has_one_output_folder(spark):
     assert output_dir(spark, "job", "/data/a/") == output_dir(spark, "job", "/data/a")
     assert output_dir(spark, "job", "/data/a") != output_dir(spark, "job", "/data/b")
