@@ -109,7 +109,7 @@ def typed_sales(rows: DataFrame) -> DataFrame:
 def upload_sales_report(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """The sales job on every uploaded text file, as far as its columns allow.
 
-    Every table that is written holds the rows of all files, in one folder per file. Files
+    Every table that is written holds the rows of all files, those of a file side by side. Files
     without a category, region or product column have no summary by it; ``overall`` is for
     those without regions. Returns one row per file; files without a date column are only named.
     """

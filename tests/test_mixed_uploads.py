@@ -55,6 +55,8 @@ def test_sales_job_uses_the_columns_that_a_file_has(spark, tables_dir, tmp_path)
         ("upload_files", 3, *nothing), ("upload_files", 4, *nothing),
         ("partner_files", 2, "OK", 2, 1, 0, 10.0, 5.0, None, 1)}
     assert spark.read.parquet(f"{tmp_path}/overall").count() == 2
+    # Many uploads don't make many folders.
+    assert not [x for x in (tmp_path / "clean_data").iterdir() if x.is_dir()]
 
 
 def test_one_job_over_all_sales_files_counts_a_repeated_upload_once(spark, tables_dir, tmp_path):
