@@ -82,7 +82,7 @@ def column_profiles(clean: DataFrame, files: DataFrame) -> DataFrame:
 def upload_profile_report(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Coerce, validate, clean, order, profile and group every uploaded subscriber file.
 
-    Each table is written in one folder per file: ``clean_data`` in priority order, ``profile``,
+    Each table holds the reports of all files, the rows of a file side by side: ``clean_data`` in priority order, ``profile``,
     ``category_stats`` with its TOTAL row (``category_notes`` says which files have no plans),
     ``validations``, ``validation_rows`` and ``parameters``. Returns one row of metrics per file.
     """

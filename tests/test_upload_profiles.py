@@ -29,7 +29,7 @@ def report(spark, tmp_path_factory):
         spark.createDataFrame(rows, SCHEMA).write.parquet(f"{tables}/{name}.parquet")
     metrics = {tuple(r) for r in upload_profile_report(spark, str(tables), str(out)).collect()}
     table = lambda name, file=1, source="upload_files": spark.read.parquet(f"{out}/{name}").where((F.col("file_id") == file) & (F.col("source") == source))
-    return metrics, table
+    return metrics, table, out
 
 
 def test_each_file_is_its_own_run(report):
@@ -37,6 +37,10 @@ def test_each_file_is_its_own_run(report):
         ("upload_files", 1, 5, 1, 1, 3, True, 2, 4), ("upload_files", 2, 0, 0, 0, 0, False, 0, 0), ("partner_files", 1, 1, 0, 0, 1, False, 0, 0)}
 
 
+def test_many_uploads_do_not_make_many_folders(report):
+    assert not [x for name in ("clean_data", "profile") for x in (report[2] / name).iterdir() if x.is_dir()]
+
+
 def test_clean_rows_are_placed_by_plan_and_score(report):
     assert [r["Nombre"] for r in report[1]("clean_data").orderBy("pos").collect()] == ["Bo", "Ana", "Cy"]
 
