@@ -11,7 +11,7 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from tabreport.llm import attention_model, queries, token_files
+from tabreport.llm import attention_model, encoding, queries, token_files
 from tabreport.llm.attention_model import score_documents
 from tabreport.llm.encoding import tokenizer_file
 from tabreport.llm.page_text import extract_text, visible_text
@@ -140,3 +140,31 @@ def test_replies_are_linked_to_what_they_quote(spark):
     found = {(r.conv_id, r.turn, r.text, r.reply_to, r.thread, r.depth) for r in link_replies(messages).collect()}
     assert found == {(1, 0, "Hello there\nsecond line", None, 0, 0), (1, 1, "sure", 0, 0, 1), (1, 2, "other", None, 2, 0), (1, 3, "ok", 1, 0, 2), (1, 3, None, 1, 0, 2), (None, 1, "", None, 1, 0), (2, 2, "z", None, 2, 0)}
     assert link_replies(messages.limit(0)).count() == 0
+
+
+def test_frequent_words_outlast_a_full_memory(monkeypatch):
+    monkeypatch.setattr(encoding, "KNOWN_WORDS", 50)
+    pick, encoder = np.random.default_rng(5), encoding.TextEncoder(tokenizer_file())
+    asked, lines = [], encoder._encoded_words
+    monkeypatch.setattr(encoder, "_encoded_words", lambda words: asked.extend(words) or lines(words))
+    for _ in range(6):
+        rare = ["".join(pick.choice([*"abcdefgh1,é"], 7)) for _ in range(40)]
+        text = " ".join(x for word in rare for x in ("often", word, "it's"))
+        ids, _ = encoder.encode(pa.array([text]), 1)
+        assert ids.tolist() == [*encoder.tokenizer.encode(text, add_special_tokens=False).ids, 1]
+    assert asked.count("often") == asked.count("it's") == 1
+
+
+def test_training_texts_are_read_once_for_the_model(spark, tmp_path):
+    spark.createDataFrame([(i, f"word{i} and more", False) for i in range(8)], "doc_id long, text string, held_out boolean").write.parquet(f"{tmp_path}/docs")
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    docs = spark.read.parquet(f"{tmp_path}/docs")
+    assert score_documents(docs.mapInArrow(counted, docs.schema), "held_out", tokenizer_file(), end_id=49407).count() == 8
+    # For the size of all texts, for the model, for the words of each chunk and for the scores.
+    assert read.value <= 4 * 8
